@@ -35,6 +35,11 @@ def collect_in_order(value: Column | str, position: Column | str) -> Column:
     return F.sort_array(F.collect_list(entry))["value"]
 
 
+def mean_vector(vectors: str, size: int) -> Column:
+    """Aggregate: the element-wise mean of float arrays of one `size`."""
+    return F.expr(f"array({', '.join(f'float(avg({vectors}[{axis}]))' for axis in range(size))})")
+
+
 def pair_up(names: Column, amounts: Column) -> Column:
     """Pair two lists up to the shorter one, as a struct of `names` and `amounts`.
 

@@ -32,7 +32,7 @@ class _Points:
     """Rows of a distinct `point` and its `weight`, stored in an order that depends on the data alone."""
 
     def __init__(self, weighted: DataFrame, features: Column, count: int):
-        partitions = fitting_partitions(count, smallest=2_000)
+        partitions = fitting_partitions(count, smallest=2_000, largest=2_000_000)
         ordered = weighted.repartition(partitions, "point").sortWithinPartitions("point")
         self.rows = materialize(ordered.select("point", "weight", features.alias("features")))
         self.count = count

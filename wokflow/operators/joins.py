@@ -32,10 +32,10 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if estimated_bytes < cores * _SMALL_INPUT_BYTES_PER_CORE else frame
 
 
-def fitting_partitions(rows: int, smallest: int) -> int:
-    """How many partitions an iterative fit should use, given the `smallest` number of rows worth one.
+def fitting_partitions(rows: int, smallest: int, largest: int) -> int:
+    """How many partitions an iterative fit should use, given the `smallest` and `largest` number of rows for one.
 
     Each iteration scans every partition and then exchanges a model's worth of numbers per partition.
     The square root balances the two, and does not depend on the cluster, so fits are repeatable.
     """
-    return max(2, math.ceil(math.sqrt(rows / smallest)))
+    return max(2, math.ceil(math.sqrt(rows / smallest)), math.ceil(rows / largest))

@@ -1,95 +1,135 @@
-"""Splitting unspaced Chinese text into its most probable sequence of dictionary words."""
+"""Splitting unspaced Chinese text into its most probable sequence of dictionary words.
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+A place in a text that no dictionary word spans is a cut in every split. Such places are frequent, so a
+batch of texts falls into many short stretches, and NumPy finds the best split of all of them at once.
+"""
+
+from collections.abc import Sequence
 from decimal import Context
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wokflow.functions.arrays import or_empty
 from wokflow.operators.joins import lookup
 from wokflow.session import materialize
 
 # Word lists of up to this many characters in all, some two million words, are sent to every executor.
 MAX_BROADCAST_CHARACTERS = 5_000_000
 
-# Costs are logarithms held as integers with 40 decimals. Equal probabilities then differ by far less
-# than _TIE in a text of any length, where floating point would decide such ties by accident.
-_DECIMALS = 40
-_TIE = 10**10
-
-
-def _word_tables(entries: Iterable[tuple[str, int | None, bool]], total: int, logs: dict[int, int]) -> tuple:
-    """Word costs, the word lengths to try after each two characters, an unlisted character's cost, stop words."""
-    context = Context(prec=_DECIMALS + 3)
-
-    def log(number: int) -> int:
-        if number not in logs:
-            logs[number] = int(context.scaleb(context.ln(number), _DECIMALS))
-        return logs[number]
-
-    costs, lengths, stop_words = {}, defaultdict(set), set()
-    for word, frequency, is_stop_word in entries:
-        if is_stop_word:
-            stop_words.add(word)
-        if frequency:
-            costs[word] = log(total) - log(frequency)
-            lengths[word[:2]].add(len(word))
-    return costs, {start: sorted(sizes) for start, sizes in lengths.items()}, log(total), stop_words
-
-
-def _cheapest_split(text: str, costs: dict[str, int], lengths: dict[str, list[int]], unlisted: int) -> list[str]:
-    """Dynamic programming from the right; at equal cost the longer word wins."""
-    size = len(text)
-    rest, ends = [0] * (size + 1), list(range(1, size + 1))
-    for start in range(size - 1, -1, -1):
-        least = costs.get(text[start], unlisted) + rest[start + 1]
-        for length in lengths.get(text[start : start + 2], ()):
-            end = start + length
-            cost = costs.get(text[start:end]) if end <= size else None
-            if cost is not None and cost + rest[end] <= least + _TIE:
-                least, ends[start] = cost + rest[end], end
-        rest[start] = least
-    pieces, start = [], 0
-    while start < size:
-        pieces.append(text[start : ends[start]])
-        start = ends[start]
-    return pieces
-
-
-def _segment_batch(texts: pa.Array, tables: Iterable[tuple], with_pieces: bool) -> pa.Array:
-    all_pieces, all_tokens = [], []
-    for text, (*dictionary, stop_words) in zip(texts.to_pylist(), tables):
-        pieces = [piece for stretch in (text or "").split(" ") for piece in _cheapest_split(stretch, *dictionary)]
-        all_pieces.append(pieces if with_pieces else None)
-        all_tokens.append([piece for piece in pieces if piece not in stop_words])
-    columns = [pa.array(lists, pa.list_(pa.string())) for lists in (all_pieces, all_tokens)]
-    return pa.StructArray.from_arrays(columns, ["pieces", "tokens"])
+_BYTES_AT_ONCE = 4 << 20
+
+# A cost is a negative log-probability, held to 20 decimals as a coarse and a fine integer. Sums are then
+# exact, and equally probable splits tie, where floating point would choose between them by accident.
+_COARSE, _FINE = 2**30, 2**36
+
+
+def _costs(frequencies: np.ndarray, total: int) -> np.ndarray:
+    exact, (distinct, places) = Context(prec=30), np.unique(frequencies, return_inverse=True)
+    logs = (exact.ln(exact.divide(total, frequency)) for frequency in distinct.tolist())
+    parts = [divmod(round(exact.multiply(log, _COARSE * _FINE)), _FINE) for log in logs]
+    return np.array(parts, np.int64).reshape(-1, 2)[places]
+
+
+def _cut(text: bytes, offsets: np.ndarray) -> pa.Array:
+    """The strings between consecutive byte `offsets`, without copying them."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.copy()), pa.py_buffer(text))
+
+
+def _cheapest_cuts(size: int, starts: np.ndarray, lengths: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Which of the places 0 to `size` the cheapest chain of the given pieces cuts at; longer pieces win ties."""
+    spans = np.bincount(starts + 1, minlength=size + 1) - np.bincount(starts + lengths, minlength=size + 1)
+    is_cut = spans.cumsum() == 0
+    cuts = np.flatnonzero(is_cut)
+    remaining = cuts[is_cut.cumsum()[starts]] - starts
+
+    # Working back from the end of every stretch, find the cheapest way to finish it from each place.
+    least, first_length = np.zeros((size, 2), np.int64), np.ones(size, np.int64)
+    turns = remaining * (lengths.max() + 1) + lengths
+    order = np.argsort(turns.astype(np.min_scalar_type(turns.max())), kind="stable")
+    for group in np.split(order, np.flatnonzero(np.diff(turns[order])) + 1):
+        places, length, left = starts[group], lengths[group[0]], remaining[group[0]]
+        totals = costs.take(group, axis=0) + (least.take(places + length, axis=0) if length < left else 0)
+        if length > 1:
+            # Rounding adds at most one fine unit per character that is left.
+            no_worse = (totals - least.take(places, axis=0)) @ [float(_FINE), 1.0] <= left
+            places, totals = places[no_worse], totals[no_worse]
+        least[places], first_length[places] = totals, length
+
+    places = cuts[:-1]
+    while len(places):
+        places = places + first_length[places]
+        places = places[~is_cut[places]]
+        is_cut[places] = True
+    return is_cut
+
+
+class _Lexicon:
+    """`(word, freq)` entries, in which a null frequency marks a stop word, arranged for splitting."""
+
+    def __init__(self, entries: pa.Table, total: int | None = None):
+        self._unwanted = entries["word"].filter(entries["freq"].is_null()).to_pylist() + [" "]
+        words, frequencies = entries.drop_null().group_by("word").aggregate([("freq", "max")]).columns
+        total = total or sum(frequencies.to_pylist()) or 1
+        lengths, costs = pc.utf8_length(words).to_numpy(), _costs(frequencies.to_numpy(), total)
+        # The last cost of each list is that of a character that the dictionary lacks.
+        self._by_length = {
+            length: (words.filter(lengths == length), np.vstack([costs[lengths == length], _costs([1], total)]))
+            for length in {1, *np.unique(lengths).tolist()}
+        }
+
+    def split(self, texts: pa.Array, with_pieces: bool) -> pa.Array:
+        """A struct of `tokens`, and of `pieces` if wanted, for each text."""
+        dropped = ({"pieces": [" "]} if with_pieces else {}) | {"tokens": self._unwanted}
+        spaced = np.array([f"{text or ''} ".encode() for text in texts.to_pylist()], object)
+        shares = np.cumsum(list(map(len, spaced))) // _BYTES_AT_ONCE
+        groups = np.split(spaced, np.flatnonzero(np.diff(shares)) + 1)
+        return pa.concat_arrays([self._split_together(group, dropped) for group in groups])
+
+    def _split_together(self, texts: Sequence[bytes], dropped: dict[str, list[str]]) -> pa.Array:
+        text, text_offsets = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        offsets = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80), len(text))
+        offsets = offsets[_cheapest_cuts(len(offsets) - 1, *self._possible_pieces(text, offsets))]
+        pieces, lists = _cut(text, offsets).cast(pa.string()), []
+        for words in dropped.values():
+            kept = ~pc.is_in(pieces, pa.array(words)).to_numpy(zero_copy_only=False)
+            lists.append(pa.ListArray.from_arrays(offsets[:-1][kept].searchsorted(text_offsets), pieces.filter(kept)))
+        return pa.StructArray.from_arrays(lists, list(dropped))
+
+    def _possible_pieces(self, text: bytes, offsets: np.ndarray) -> list[np.ndarray]:
+        """The start, length and cost of every character and of every occurrence of a word."""
+        found = []
+        for length, (words, costs) in self._by_length.items():
+            strides = [np.arange(first, len(offsets), length) for first in range(min(length, len(offsets)))]
+            substrings = pa.chunked_array([_cut(text, offsets[places]) for places in strides])
+            entries = pc.index_in(substrings, words.cast(pa.large_string())).fill_null(-1).to_numpy()
+            possible = (entries >= 0) | (length == 1)
+            starts = np.concatenate([places[:-1] for places in strides])[possible]
+            found.append((starts, np.full(len(starts), length), costs.take(entries[possible], axis=0)))
+        return list(map(np.concatenate, zip(*found)))
 
 
 class Segmenter:
     """Splits texts with a `(word, freq)` dictionary and drops the words of a `(word)` stop list.
 
-    A word's probability is its frequency over the sum of all frequencies, and a character that the
-    dictionary lacks counts once. Word lists within the size limit are broadcast, and splitting needs
-    no shuffle. Larger ones are joined to each text's substrings instead, with the same result.
+    A word's probability is its greatest listed frequency over the sum of all those, and a character
+    that the dictionary lacks counts once. Word lists within the size limit are broadcast, and splitting
+    needs no shuffle. Larger ones are joined to each text's substrings instead, with the same result.
     """
 
     def __init__(self, dictionary: DataFrame, stop_words: DataFrame, max_broadcast: int = MAX_BROADCAST_CHARACTERS):
-        listed = dictionary.where(F.col("freq") > 0).withColumn("stop", F.lit(False))
-        listed = listed.unionByName(stop_words.withColumn("stop", F.lit(True)), allowMissingColumns=True)
-        words = listed.where(F.col("word") != "").groupBy("word")
-        self._entries = materialize(words.agg(F.max("freq").alias("freq"), F.bool_or("stop").alias("stop")))
-        characters, total, self._lengths = self._entries.agg(
-            F.sum(F.length("word")), F.sum(F.col("freq").cast("decimal(38,0)")), F.collect_set(F.length("word"))
-        ).first()
-        self._total = int(total or 1)
-        self._broadcast = None
+        entries = dictionary.where(F.col("freq") > 0).unionByName(stop_words, allowMissingColumns=True)
+        entries = entries.where(F.col("word").rlike(r"\A[^ ]+\z")).select("word", "freq")
+        characters, self._lengths = entries.agg(F.sum(F.length("word")), F.collect_set(F.length("word"))).first()
+        self._broadcast = self._entries = self._total = None
         if (characters or 0) <= max_broadcast:
-            tables = _word_tables(zip(*self._entries.toArrow().to_pydict().values()), self._total, {})
-            self._broadcast = dictionary.sparkSession.sparkContext.broadcast(tables)
+            self._broadcast = entries.sparkSession.sparkContext.broadcast(_Lexicon(entries.toArrow()))
+        else:
+            distinct = entries.groupBy("word", F.col("freq").isNull()).agg(F.max("freq").alias("freq"))
+            self._entries = materialize(distinct.select("word", "freq"))
+            self._total = int(self._entries.agg(F.sum(F.col("freq").cast("decimal(38,0)"))).first()[0] or 1)
 
     def segment(self, rows: DataFrame, keys: Sequence[str], text: Column, with_pieces: bool = False) -> DataFrame:
         """Add the `tokens` of `text`, and on request its `pieces`, which still hold the stop words.
@@ -99,21 +139,19 @@ class Segmenter:
         broadcast, total = self._broadcast, self._total
 
         def split(texts: pa.Array) -> pa.Array:
-            return _segment_batch(texts, [broadcast.value] * len(texts), with_pieces)
+            return broadcast.value.split(texts, with_pieces)
 
         def split_with_entries(texts: pa.Array, entries: pa.Array) -> pa.Array:
-            logs = {}
-            tables = (_word_tables(map(dict.values, found), total, logs) for found in entries.to_pylist())
-            return _segment_batch(texts, tables, with_pieces)
+            return _Lexicon(pa.Table.from_struct_array(entries.flatten()), total).split(texts, with_pieces)
 
-        result_type = "struct<pieces array<string>, tokens array<string>>"
         if broadcast is None:
             source, function, arguments = self._with_entries(rows, keys, text), split_with_entries, [text, "_entries"]
         else:
             source, function, arguments = rows, split, [text]
+        result_type = ("pieces array<string>, " if with_pieces else "") + "tokens array<string>"
         # Marked non-deterministic only so that Spark does not copy the call into filters and run it twice.
         words = source.withColumn("_words", F.arrow_udf(function, result_type).asNondeterministic()(*arguments))
-        return words.select(*rows.columns, *(["_words.pieces"] if with_pieces else []), "_words.tokens")
+        return words.select(*rows.columns, "_words.*")
 
     def _with_entries(self, rows: DataFrame, keys: Sequence[str], text: Column) -> DataFrame:
         """Give each row the list entries that occur in its text."""
@@ -122,5 +160,4 @@ class Segmenter:
             *keys, F.explode(F.array_distinct(F.concat(*substrings))).alias("word")
         )
         found = lookup(candidates, self._entries, ["word"]).groupBy(*keys)
-        found = found.agg(F.collect_list(F.struct("word", "freq", "stop")).alias("_entries"))
-        return rows.join(found, list(keys), "left").withColumn("_entries", or_empty("_entries"))
+        return rows.join(found.agg(F.collect_list(F.struct("word", "freq")).alias("_entries")), list(keys), "left")

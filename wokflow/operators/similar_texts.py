@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wokflow.operators.joins import lookup
 from wokflow.operators.ranking import number_rows, sample_exactly, top_k
-from wokflow.operators.tiles import by_tile, flattened, keep_best, match_in_cells, match_schema, match_tile
+from wokflow.operators.tiles import TileScores, by_tile, flattened, keep_best, match_in_cells, match_schema, match_tile
 from wokflow.session import materialize
 
 BLOCK_ROWS = 2_048
@@ -28,8 +28,8 @@ _PASSES_PER_CHECK = 4
 _SIGNATURE_TERMS = 3
 
 
-def _shared_term_products(queries: pa.Table, candidates: pa.Table):
-    """Scores through an inverted index of the tile. Documents of one `owner`, or without a shared term, never match."""
+def _shared_term_products(queries: pa.Table, candidates: pa.Table) -> TileScores:
+    """Scores through an inverted index of the tile. Documents of one `owner`, or with no shared term, never match."""
     holders, terms = flattened(candidates["terms"])
     encoded = terms.dictionary_encode()
     codes = encoded.indices.to_numpy()
@@ -55,7 +55,7 @@ def _shared_term_products(queries: pa.Table, candidates: pa.Table):
         scores = np.array([products(query) for query in range(rows.start, rows.stop)], float)
         return np.where((scores > 0) & (query_owners[rows, None] != owners), np.minimum(scores, 1), -np.inf)
 
-    return score, None
+    return TileScores(score)
 
 
 def _sorted_passes(vectors: DataFrame, passes: range, k: int, block_rows: int) -> DataFrame:
@@ -94,17 +94,20 @@ def _completed(found: DataFrame, vectors: DataFrame, k: int, block_rows: int) ->
 
 def _search(vectors: DataFrame, k: int, quality: float, block_rows: int) -> DataFrame:
     """Run passes until a sample has `quality` of its best possible cosines, or an exact search would cost no more."""
-    sample = sample_exactly(vectors, "id", CALIBRATION_SAMPLE).drop("draw")
-    best = _merged(k, _against_all(sample, vectors, k, block_rows)).groupBy("id").agg(F.sum("score").alias("best"))
+    n_blocks = math.ceil(vectors.count() / block_rows)
+    if n_blocks <= _PASSES_PER_CHECK:
+        return keep_best(_against_all(vectors, vectors, k, block_rows), k)
+    sample = materialize(sample_exactly(vectors, "id", CALIBRATION_SAMPLE).drop("draw"))
+    best = keep_best(_against_all(sample, vectors, k, block_rows), k).groupBy("id").agg(F.sum("score").alias("best"))
     best, found = materialize(best), []
-    for first_pass in range(0, math.ceil(vectors.count() / block_rows), _PASSES_PER_CHECK):
+    for first_pass in range(0, n_blocks, _PASSES_PER_CHECK):
         passes = range(first_pass, first_pass + _PASSES_PER_CHECK)
         found = [materialize(_merged(k, *found, _sorted_passes(vectors, passes, k, block_rows)))]
         reached = best.join(found[0], "id", "left").groupBy("id", "best").agg(F.sum("score").alias("reached"))
         surplus = F.coalesce("reached", F.lit(0.0)) - quality * F.col("best")
         if (reached.agg(F.sum(surplus)).first()[0] or 0.0) >= 0:
             return _completed(found[0], vectors, k, block_rows)
-    return _merged(k, _against_all(vectors, vectors, k, block_rows))
+    return keep_best(_against_all(vectors, vectors, k, block_rows), k)
 
 
 def similar_documents(weights: DataFrame, k: int = 5, quality: float = 0.95, block_rows: int = BLOCK_ROWS) -> DataFrame:

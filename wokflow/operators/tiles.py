@@ -5,7 +5,8 @@ its sides into parts, and a task scores one pair of parts with NumPy. Only the b
 query leave a tile, so no table of all pairs ever exists.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,23 @@ from wokflow.operators.ranking import top_k
 TILE_ROWS = 16_384
 
 # A tile's queries are scored a few at a time, so that the score matrix stays this small.
-_SCORES_AT_ONCE = 1 << 20
+_SCORES_AT_ONCE = 1 << 21
 _FEWEST_QUERIES_PER_TILE = 256
 
-# Given a tile's queries and candidates, a scorer returns two functions. The first scores a slice of the
-# queries against all candidates, with -inf for pairs that must not match. The second, if there is one,
-# gives the final score of chosen (query row, candidate row) pairs.
-Scorer = Callable[[pa.Table, pa.Table], tuple[Callable, Callable | None]]
+
+class TileScores(NamedTuple):
+    """How the queries of a tile score against its candidates.
+
+    `of_queries` scores a slice of the queries against all candidates, with -inf for pairs that must not
+    match. Those scores may be off by up to `error`, if `of_pairs` gives the true score of chosen pairs.
+    """
+
+    of_queries: Callable[[slice], np.ndarray]
+    of_pairs: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+    error: float = 0.0
+
+
+Scorer = Callable[[pa.Table, pa.Table], TileScores]
 
 
 def flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
@@ -34,32 +45,39 @@ def flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     return pc.list_parent_indices(whole).to_numpy(), whole.flatten()
 
 
-def _best_in_rows(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each row's `k` greatest finite scores are; on a tie the lower column wins."""
+def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists, one per row."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def _contenders(scores: np.ndarray, k: int, error: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a few finite scores that surely include each row's `k` greatest."""
     # The k-th greatest among the maxima of column groups is a cheap lower bound for the k-th greatest score.
-    groups = np.arange(0, scores.shape[1], max(1, scores.shape[1] // (8 * k)))
-    floor = np.sort(np.maximum.reduceat(scores, groups, axis=1), axis=1)[:, [max(0, len(groups) - k)]]
-    rows, columns = np.nonzero(scores >= np.maximum(floor, -np.finfo(float).max))
-    order = np.lexsort((columns, -scores[rows, columns], rows))
-    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return rows[kept], columns[kept]
+    n_rows, n_columns = scores.shape
+    n_groups = min(n_columns, max(128, 8 * k))
+    maxima = scores[:, : n_columns - n_columns % n_groups].reshape(n_rows, -1, n_groups).max(axis=1)
+    floor = np.sort(maxima, axis=1)[:, [max(0, n_groups - k)]] - 2 * error
+    return np.divmod(np.flatnonzero(scores >= np.maximum(floor, np.finfo(scores.dtype).min)), n_columns)
+
+
+def best_pairs(queries: pa.Table, candidates: pa.Table, scorer: Scorer, k: int) -> list[np.ndarray]:
+    """The query row, candidate row and score of each query's best `k` pairs, in order; the earlier row wins a tie."""
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    if len(queries) and len(candidates):
+        scores, step = scorer(queries, candidates), max(1, _SCORES_AT_ONCE // len(candidates))
+        for start in range(0, len(queries), step):
+            rough = scores.of_queries(slice(start, min(start + step, len(queries))))
+            rows, columns = _contenders(rough, k, scores.error)
+            exact = scores.of_pairs(rows + start, columns) if scores.of_pairs else rough[rows, columns]
+            kept = np.lexsort((columns, -exact, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+            found.append((rows[kept] + start, columns[kept], exact[kept]))
+    return list(map(np.concatenate, zip(*found)))
 
 
 def match_tile(queries: pa.Table, candidates: pa.Table, scorer: Scorer, k: int) -> pa.Table:
     """The best `k` candidates of each query within one tile, ties going to the lower id."""
     candidates = candidates.sort_by("id")
-
-    def best_of_slices() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        yield np.empty(0, int), np.empty(0, int), np.empty(0)
-        if len(queries) and len(candidates):
-            score, rescore = scorer(queries, candidates)
-            step = max(1, _SCORES_AT_ONCE // len(candidates))
-            for start in range(0, len(queries), step):
-                scores = score(slice(start, min(start + step, len(queries))))
-                rows, columns = _best_in_rows(scores, k)
-                yield rows + start, columns, rescore(rows + start, columns) if rescore else scores[rows, columns]
-
-    rows, columns, scores = map(np.concatenate, zip(*best_of_slices()))
+    rows, columns, scores = best_pairs(queries, candidates, scorer, k)
     chosen = queries.select(["cell", "id"]).take(rows)
     return chosen.append_column("match", candidates["id"].take(columns)).append_column("score", pa.array(scores))
 
@@ -70,9 +88,9 @@ def match_schema(queries: DataFrame, candidates: DataFrame) -> str:
 
 
 def by_tile(rows: DataFrame, *tile: str) -> GroupedData:
-    """Group by tile over a fixed number of partitions: tiles are small to shuffle but slow to score."""
+    """Group by tile over many partitions that Spark will not merge: tiles are small to shuffle but slow to score."""
     spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     return rows.toDF(*rows.columns).repartition(partitions, *tile).groupBy(*tile)
 
 

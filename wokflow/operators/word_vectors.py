@@ -1,53 +1,136 @@
-"""Skip-gram word vectors over a token corpus."""
+"""Skip-gram word vectors with negative sampling (Mikolov et al., 2013), learned from counted word pairs.
+
+Skip-gram sees a corpus only through how often two words stand near each other. So the corpus is read
+once, to count pairs, and the passes run over those counts, which grow far more slowly than the text.
+MLlib's Word2Vec would read all text in every pass, and gather the whole model on one machine each time.
+
+Every word has two vectors, one as a centre and one as a context. As in alternating least squares,
+one kind is held fixed while the other is fitted. That makes words independent of each other, so Spark
+deals them out to shards, and the model is a table from start to end. A word's final vector is the sum
+of its two (Levy, Goldberg and Dagan, 2015).
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wokflow.operators.joins import fitting_partitions
+from wokflow.functions.arrays import mean_vector
+from wokflow.operators.joins import fitting_partitions, lookup
+from wokflow.operators.tiles import as_matrix
+from wokflow.session import materialize
+
+NEGATIVES_PER_PAIR = 5
+
+_ALTERNATIONS = 6
+_FIRST_STEP = 0.1
+_NOISE_WORDS_PER_PASS = 128
+
 
-# MLlib sends the whole model to every executor; this many values make 800 MB for its two layers.
-MAX_MODEL_VALUES = 100_000_000
+def _is_real(products: np.ndarray) -> np.ndarray:
+    """The model's belief that a pair with this inner product comes from the corpus and not from noise."""
+    return 1 / (1 + NEGATIVES_PER_PAIR * np.exp(-products))
+
+
+def _fit_shard(pairs: pa.Table, words: pa.Table, steps: np.ndarray, chance: np.random.Generator) -> pa.Table:
+    """One pass over the shard per step: each centre word moves towards its contexts and away from noise words."""
+    pairs, words = pairs.sort_by([("word", "ascending"), ("context", "ascending")]), words.sort_by("word")
+    centres, contexts = (pc.index_in(pairs[side], words["word"]).to_numpy() for side in ("word", "context"))
+    centres, starts, sizes = np.unique(centres, return_index=True, return_counts=True)
+    fixed, moving = as_matrix(words["fixed"]), as_matrix(words["moving"])[centres].T
+    neighbours, weights = fixed[contexts].T.copy(), pairs["weight"].to_numpy().astype(np.float32)
+    noise_weights = np.add.reduceat(weights, starts) * NEGATIVES_PER_PAIR / _NOISE_WORDS_PER_PASS
+    noise_odds = words["occurrences"].to_numpy() ** 0.75
+    noise_words = chance.choice(fixed, (len(steps), _NOISE_WORDS_PER_PASS), p=noise_odds / noise_odds.sum())
+
+    for step, noise in zip(steps, noise_words):
+        doubt = 1 - _is_real(np.einsum("dp,dp->p", moving.repeat(sizes, axis=1), neighbours))
+        pull = np.add.reduceat(neighbours * (weights * doubt), starts, axis=1)
+        gradient = pull - noise_weights * (noise.T @ _is_real(noise @ moving))
+        # Steps of equal length let rare words learn as fast as frequent ones.
+        moving = moving + step * gradient / np.maximum(np.linalg.norm(gradient, axis=0), 1e-20)
+
+    fitted = pa.array(list(moving.T.copy()), pa.list_(pa.float32()))
+    return words.select(["word", "occurrences", "fixed"]).take(centres).append_column("moving", fitted)
 
 
 @dataclass(frozen=True)
 class SkipGram:
-    """Training settings."""
+    """Training settings. `shard_pairs` is about the most pairs that one task holds."""
 
     dimensions: int = 20
     window: int = 3
     min_count: int = 10
     passes: int = 100
     seed: int = 1
+    shard_pairs: int = 1_000_000
 
-    def frequent_words(self, corpus: DataFrame) -> DataFrame:
-        """The words that get a vector, with their `occurrences`."""
-        words = corpus.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
-        return words.where(F.col("occurrences") >= self.min_count)
-
-    def fit(self, corpus: DataFrame) -> Word2VecModel | None:
-        """Train on all sentences, spread over partitions; None if no word is frequent enough."""
-        n_words, n_tokens = self.frequent_words(corpus).agg(F.count("*"), F.sum("occurrences")).first()
-        if n_words == 0:
-            return None
-        if n_words * self.dimensions > MAX_MODEL_VALUES:
-            raise ValueError(f"{n_words} words make too large a model; raise min_count")
-        estimator = Word2Vec(
-            inputCol="tokens",
-            outputCol="vector",
-            vectorSize=self.dimensions,
-            windowSize=self.window,
-            minCount=self.min_count,
-            maxIter=self.passes,
-            seed=self.seed,
-            numPartitions=fitting_partitions(n_tokens, smallest=4_000),
-            maxSentenceLength=2**31 - 1,
-        )
-        return estimator.fit(corpus)
+    def fit(self, corpus: DataFrame) -> DataFrame:
+        """`(word, occurrences, vector)` for every word that the `tokens` of `corpus` hold `min_count` times."""
+        counts = materialize(self._count(corpus))
+        is_frequent_word = F.col("context").isNull() & (F.col("weight") >= self.min_count)
+        n_words, n_counts = counts.agg(F.count_if(is_frequent_word), F.count("*")).first()
+        n_shards = fitting_partitions(min(2 * n_counts, n_words**2), smallest=2_000, largest=self.shard_pairs)
+        words = counts.where(is_frequent_word).select("word", F.col("weight").alias("occurrences"))
+        pairs = materialize(self._deal(counts.dropna(), words, n_words, n_shards))
 
+        model = words.withColumns({"fixed": self._random_vector("fixed"), "moving": self._random_vector("moving")})
+        steps = np.linspace(_FIRST_STEP, 0, self.passes, endpoint=False, dtype=np.float32)
+        for turn, own_steps in enumerate(np.array_split(steps, _ALTERNATIONS)):
+            model = self._alternate(model, pairs, n_shards, turn, own_steps)
+        return model.select("word", "occurrences", F.zip_with("fixed", "moving", lambda a, b: a + b).alias("vector"))
 
-def model_vectors(model: Word2VecModel) -> DataFrame:
-    return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
+    def _count(self, corpus: DataFrame) -> DataFrame:
+        """The `weight` of each unordered pair, nearer words weighing more; with a null `context`, a word's count."""
+        distances, word = range(1, self.window + 1), F.col("tokens")
+        shifted = [F.slice("tokens", distance + 1, F.array_size("tokens")).alias(str(distance)) for distance in distances]
+        windows = corpus.select(F.inline(F.arrays_zip("tokens", *shifted)))
+        entries = [word, F.lit(None), F.lit(1)]
+        for distance in distances:
+            other = F.col(str(distance))
+            weight = F.when(other.isNotNull(), self.window + 1 - distance)
+            entries += [F.least(word, other), F.greatest(word, other), weight]
+        found = windows.select(F.stack(F.lit(self.window + 1), *entries).alias("word", "context", "weight"))
+        return found.dropna(subset="weight").groupBy("word", "context").agg(F.sum("weight").alias("weight"))
+
+    def _deal(self, counts: DataFrame, words: DataFrame, n_words: int, n_shards: int) -> DataFrame:
+        """The pairs of frequent words in both directions, each with the `shard` of its centre word.
+
+        A word that may have more contexts than one shard holds is cut into parts. A weightless pair
+        with itself keeps a word that has no frequent neighbour in the model.
+        """
+        mirrored = counts.select(F.col("context").alias("word"), F.col("word").alias("context"), "weight")
+        alone = words.select("word", F.col("word").alias("context"), F.lit(0).alias("weight"))
+        pairs = lookup(counts.union(mirrored).union(alone), words, ["word"])
+        pairs = lookup(pairs, words.select(F.col("word").alias("context")), ["context"], "left_semi")
+        parts = F.ceil(F.least(2 * self.window * F.col("occurrences"), F.lit(n_words)) / self.shard_pairs)
+        shard = F.pmod(F.xxhash64("word", F.pmod(F.xxhash64("context"), parts)), F.lit(n_shards)).cast("int")
+        return pairs.select(shard.alias("shard"), "word", "context", "weight")
+
+    def _random_vector(self, kind: str) -> Column:
+        def value(axis: Column) -> Column:
+            return (F.xxhash64("word", F.lit(f"{kind}:{self.seed}"), axis) / float(2**66)).cast("float")
+
+        return F.transform(F.sequence(F.lit(1), F.lit(self.dimensions)), value)
+
+    def _alternate(self, model: DataFrame, pairs: DataFrame, n_shards: int, turn: int, steps: np.ndarray) -> DataFrame:
+        """Send each shard the words it mentions, fit their `moving` vectors, and swap the two kinds."""
+        seed = self.seed
+
+        def by_shard(rows: DataFrame) -> GroupedData:
+            return rows.toDF(*rows.columns).repartitionById(n_shards, "shard").groupBy("shard")
+
+        def fit_shard(key: tuple, own_pairs: pa.Table, own_words: pa.Table) -> pa.Table:
+            return _fit_shard(own_pairs, own_words, steps, np.random.default_rng([seed, turn, key[0].as_py()]))
+
+        mentions = pairs.select("shard", F.explode(F.array("word", "context")).alias("word")).distinct()
+        shards = by_shard(pairs).cogroup(by_shard(mentions.join(model, "word")))
+        parts = shards.applyInArrow(fit_shard, "word string, occurrences bigint, fixed array<float>, moving array<float>")
+        return parts.groupBy("word").agg(
+            F.first("occurrences").alias("occurrences"),
+            mean_vector("moving", self.dimensions).alias("fixed"),
+            F.first("fixed").alias("moving"),
+        )
