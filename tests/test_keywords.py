@@ -140,11 +140,12 @@ def test_elbow_falls_and_is_repeatable(spark, tables, expected_keywords, keyword
 
 def test_planted_keyword_groups_are_found(spark):
     rows = [(group, [f"{group}a", f"{group}b", f"{group}-{own}"]) for group in range(4) for own in range(30)]
-    documents = spark.createDataFrame(rows + [(4, [])] * 60, "planted int, keywords array<string>")
-    clusters = grouped(clustering.cluster_keywords(documents, k=5), "cluster")
+    rows = [(key, *row) for key, row in enumerate(rows + [(4, [])] * 60)]
+    documents = spark.createDataFrame(rows, "id int, planted int, keywords array<string>")
+    clusters = grouped(clustering.cluster_keywords(documents, "id", k=5), "cluster")
     assert sorted(sorted({row["planted"] for row in members}) for members in clusters.values()) == [[0], [1], [2], [3], [4]]
 
 
 def test_elbow_skips_sizes_above_the_number_of_distinct_points(spark):
-    documents = spark.createDataFrame([(["a", "b"],), (["b", "a"],), (["c"],), ([],)], "keywords array<string>")
-    assert {row.k: row.sse for row in clustering.keyword_elbow(documents, sizes=[3, 4]).collect()} == {3: 0}
+    documents = spark.createDataFrame(enumerate([["a", "b"], ["b", "a"], ["c"], []]), "id int, keywords array<string>")
+    assert {row.k: row.sse for row in clustering.keyword_elbow(documents, "id", sizes=[3, 4]).collect()} == {3: 0}

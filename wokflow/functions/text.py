@@ -47,10 +47,12 @@ def tidy(text: Column | str) -> Column:
     return trim_white_space(delete_characters(text, "\n"))
 
 
-def clean_ingredient_name(name: Column | str) -> Column:
+def clean_ingredient_name(name: Column) -> Column:
     """A typed ingredient name without notes in brackets, symbols, ASCII letters and digits; null if that is all."""
     bare = strip_characters(strip_brackets(strip_brackets(to_half_width(name)), "【】"))
-    return F.get(F.array_remove(F.array(bare), ""), 0)
+    # Most names are plain ideographs already, which one match tells far sooner than the four rewrites.
+    is_plain = name.rlike(r"\A[\u4e00-\u9fa5]++\z")
+    return F.when(is_plain, name).otherwise(F.get(F.array_remove(F.array(bare), ""), 0))
 
 
 def number_steps(steps: Column | str) -> Column:

@@ -1,80 +1,81 @@
-"""Repeatable k-means over nutrient totals and keyword vectors.
-
-MLlib fits the distinct points, each weighted by its number of copies. That is the same optimisation
-as over all rows, and a point that a third of the recipes share costs no more than any other.
-"""
+"""Repeatable k-means over nutrient totals and keyword vectors. MLlib fits all rows; nothing is sampled."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wokflow.functions.arrays import sorted_set
 from wokflow.operators.joins import fitting_partitions, lookup
 from wokflow.operators.ranking import top_rows
 from wokflow.operators.tfidf import keyword_vectors
-from wokflow.session import materialize
+from wokflow.session import materialize, side_by_side
 
 MAX_ITERATIONS = 300
 ELBOW_SIZES = tuple(range(10, 101, 10))
 
-_CONCURRENT_FITS = 5
-_STARTS = 10
+# MLlib sends dense centres to every executor. Beyond this many keywords, 200 MB for a hundred centres,
+# keywords share coordinates, as in feature hashing.
+MAX_DIMENSIONS = 250_000
+
+# A misplaced centre does most harm where there are few, so a small fit is started until this many were tried.
+_CENTRES_TRIED = 20
+_ATTEMPTS = 10
 
 
 class _Points:
-    """Rows of a distinct `point` and its `weight`, stored in an order that depends on the data alone."""
+    """Rows with a `point` and its MLlib `features`, stored in an order that depends on their `key` alone."""
 
-    def __init__(self, weighted: DataFrame, features: Column, count: int):
+    def __init__(self, rows: DataFrame, key: str, count: int):
         partitions = fitting_partitions(count, smallest=2_000, largest=2_000_000)
-        ordered = weighted.repartition(partitions, "point").sortWithinPartitions("point")
-        self.rows = materialize(ordered.select("point", "weight", features.alias("features")))
-        self.count = count
-
-    def cluster(self, k: int, seed: int) -> DataFrame:
-        """Add a `cluster` below `k`. A start that leaves a cluster empty is replaced by the next."""
-        if self.count <= k:
-            alone = top_rows(self.rows.drop("features"), ["point"], k, rank="cluster")
-            return alone.withColumn("cluster", F.col("cluster") - 1)
-        estimator = KMeans(k=k, weightCol="weight", predictionCol="cluster", maxIter=MAX_ITERATIONS, tol=1e-9)
-        for start in range(_STARTS):
-            model = estimator.setSeed(seed + start).setInitSteps(2 + start).fit(self.rows)
-            if sum(size > 0 for size in model.summary.clusterSizes) == k:
+        self.rows = materialize(rows.repartition(partitions, key).sortWithinPartitions(key))
+        self.n_distinct = self.rows.select("point").distinct().count()
+
+    def cluster(self, k: int, seed: int, fill_all: bool = True) -> DataFrame:
+        """Add a `cluster` below `k`. With `fill_all`, a fit that leaves a cluster empty is tried again."""
+        if self.n_distinct <= k:
+            alone = top_rows(self.rows.select("point").distinct(), ["point"], k, rank="cluster")
+            return lookup(self.rows.drop("features"), alone.withColumn("cluster", F.col("cluster") - 1), ["point"])
+        for attempt in range(_ATTEMPTS):
+            model = self._best_fit(k, seed + attempt * _CENTRES_TRIED, seeding_steps=2 + attempt)
+            if not fill_all or sum(size > 0 for size in model.summary.clusterSizes) == k:
                 break
         return model.transform(self.rows).drop("features")
 
+    def _best_fit(self, k: int, seed: int, seeding_steps: int) -> KMeansModel:
+        def fit(start: int) -> KMeansModel:
+            estimator = KMeans(k=k, predictionCol="cluster", maxIter=MAX_ITERATIONS, initSteps=seeding_steps)
+            return estimator.setSeed(seed + start).fit(self.rows)
+
+        models = side_by_side(self.rows.sparkSession, fit, range(max(1, _CENTRES_TRIED // k)))
+        # The last digits of a cost depend on the order in which tasks finish, and must not decide.
+        return min(models, key=lambda model: float(f"{model.summary.trainingCost:.8e}"))
 
-def standardize(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Scale `columns` to mean 0 and population deviation 1; a constant one becomes 0. Reads `frame` twice."""
+
+def standardized(frame: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """`columns` scaled to mean 0 and population deviation 1 over `frame`; a constant one becomes 0."""
     moments = [F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in columns]
-    scaled = {
-        name: (F.col(name) - mean) / deviation if varies and deviation else F.col(name) * 0.0
+    return [
+        ((F.col(name) - mean) / deviation if varies and deviation else F.col(name) * 0.0).alias(name)
         for name, (mean, deviation, varies) in zip(columns, frame.agg(*moments).first())
-    }
-    return frame.withColumns(scaled)
+    ]
 
 
 def cluster_measures(rows: DataFrame, key: str, measures: Sequence[str], k: int, seed: int = 1) -> DataFrame:
     """Cluster rows by their standardised, non-null `measures`; `distance` is squared, to the cluster's mean."""
-    located = standardize(materialize(rows), measures).select(key, F.array(*measures).alias("point"))
-    weighted = located.groupBy("point").agg(F.count("*").alias("weight"))
-    clustered = _Points(weighted, array_to_vector("point"), weighted.count()).cluster(k, seed)
+    rows, point, axes = materialize(rows), F.col("point"), range(len(measures))
+    located = rows.select(key, F.array(*standardized(rows, measures)).alias("point"))
+    clustered = _Points(located.withColumn("features", array_to_vector(point)), key, rows.count()).cluster(k, seed)
 
-    point, weight, axes = F.col("point"), F.col("weight"), range(len(measures))
-    mean = F.array(*[F.sum(point[axis] * weight) / F.sum(weight) for axis in axes])
-    centred = lookup(clustered, clustered.groupBy("cluster").agg(mean.alias("mean")), ["cluster"])
+    means = clustered.groupBy("cluster").agg(F.array(*[F.avg(point[axis]) for axis in axes]).alias("mean"))
     distance = sum((point[axis] - F.col("mean")[axis]) ** 2 for axis in axes)
-    return lookup(located, centred.select("point", "cluster", distance.alias("distance")), ["point"]).drop("point")
-
-
-def _keyword_set() -> Column:
-    return F.sort_array(F.array_distinct("keywords"))
+    # There are at most k means.
+    return clustered.join(F.broadcast(means), "cluster").select(key, "cluster", distance.alias("distance"))
 
 
 def _ones_at(size: Column, indices: Column) -> Column:
@@ -84,16 +85,16 @@ def _ones_at(size: Column, indices: Column) -> Column:
     return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
-def _keyword_points(documents: DataFrame) -> _Points:
-    sets = materialize(documents.groupBy(_keyword_set().alias("keywords")).agg(F.count("*").alias("weight")))
-    vectors = keyword_vectors(sets.withColumn("point", F.col("keywords")), ["point", "weight"])
-    return _Points(vectors, _ones_at(F.col("dimension"), F.col("indices")), sets.count())
+def _keyword_points(documents: DataFrame, key: str) -> _Points:
+    located = materialize(documents.withColumn("point", sorted_set("keywords")))
+    indices = sorted_set(F.transform("indices", lambda index: index % MAX_DIMENSIONS))
+    features = _ones_at(F.least("dimension", F.lit(MAX_DIMENSIONS)), indices).alias("features")
+    return _Points(keyword_vectors(located, located.columns).select(*located.columns, features), key, located.count())
 
 
-def cluster_keywords(documents: DataFrame, k: int = 100, seed: int = 1) -> DataFrame:
-    """Add the `cluster` of each document's bag of `keywords`. Reads `documents` twice."""
-    clusters = _keyword_points(documents).cluster(k, seed).drop("weight")
-    return lookup(documents.withColumn("point", _keyword_set()), clusters, ["point"]).drop("point")
+def cluster_keywords(documents: DataFrame, key: str, k: int = 100, seed: int = 1) -> DataFrame:
+    """Add the `cluster` of each document's bag of `keywords`."""
+    return _keyword_points(documents, key).cluster(k, seed).drop("point")
 
 
 def _squared_errors(clusterings: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def _squared_errors(clusterings: DataFrame) -> DataFrame:
     # The added null stands for the point itself, so one aggregation gives both c and n.
     keyword = F.explode(F.array_append("point", F.lit(None).cast("string")))
     counts = clusterings.withColumn("keyword", keyword).groupBy("k", "cluster", "keyword")
-    counts = counts.agg(F.sum("weight").cast("decimal(18,0)").alias("c"))
+    counts = counts.agg(F.count("*").cast("decimal(18,0)").alias("c"))
     c, real = F.col("c"), F.col("keyword").isNotNull()
     clusters = counts.groupBy("k", "cluster").agg(
         F.max(c).alias("n"), F.sum(F.when(real, c)).alias("ones"), F.sum(F.when(real, c * c)).alias("squares")
@@ -116,21 +117,19 @@ def _squared_errors(clusterings: DataFrame) -> DataFrame:
     )
 
 
-def keyword_elbow(documents: DataFrame, sizes: Sequence[int] = ELBOW_SIZES, seed: int = 1) -> DataFrame:
+def keyword_elbow(documents: DataFrame, key: str, sizes: Sequence[int] = ELBOW_SIZES, seed: int = 1) -> DataFrame:
     """The error `sse` of a fit for each k in `sizes`, beside the error `total_ss` of no clustering at all.
 
-    A k above the number of distinct keyword sets is skipped. Fits run side by side, since one alone
-    leaves the cluster idle between its iterations.
+    A k above the number of distinct keyword sets is skipped.
     """
-    points = _keyword_points(documents)
+    points = _keyword_points(documents.select(key, "keywords"), key)
 
-    @inheritable_thread_target(documents.sparkSession)
     def fit(k: int) -> DataFrame:
-        return points.cluster(k, seed).withColumn("k", F.lit(k))
+        return points.cluster(k, seed, fill_all=False).select("point", "cluster", F.lit(k).alias("k"))
 
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        fits = list(pool.map(fit, sorted((k for k in sizes if k <= points.count), reverse=True)))
-    unclustered = points.rows.select("point", "weight", F.lit(0).alias("cluster"), F.lit(1).alias("k"))
+    slowest_first = sorted((k for k in sizes if 1 < k <= points.n_distinct), reverse=True)
+    fits = side_by_side(documents.sparkSession, fit, slowest_first)
+    unclustered = points.rows.select("point", F.lit(0).alias("cluster"), F.lit(1).alias("k"))
     errors = materialize(_squared_errors(reduce(DataFrame.unionByName, fits, unclustered)))
     total = errors.where(F.col("k") == 1).select("sse").scalar()
     return errors.where(F.col("k") > 1).select("k", "n_documents", total.alias("total_ss"), "sse")

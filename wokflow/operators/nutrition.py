@@ -23,7 +23,7 @@ def _lines(documents: DataFrame) -> DataFrame:
         "doc_id",
         (F.col("index") + 1).alias("pos"),
         "recipe_id",
-        clean_ingredient_name("line.ingredient").alias("ingredient"),
+        clean_ingredient_name(F.col("line.ingredient")).alias("ingredient"),
         parse_amount("line.amount").alias("amount"),
     )
     return cleaned.select("doc_id", "pos", "recipe_id", "ingredient", "amount.quantity", "amount.unit")

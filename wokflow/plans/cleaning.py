@@ -46,7 +46,7 @@ def clean_ingredient_names(spark: SparkSession, inputs: Source) -> DataFrame:
     """Every ingredient name as typed, with its cleaned form and how often it is used."""
     names = read_table(spark, inputs, "recipes_keyed").select(F.explode("ingredients.ingredient").alias("raw_name"))
     uses = names.dropna().groupBy("raw_name").agg(F.count("*").alias("n_uses"))
-    return uses.select("raw_name", clean_ingredient_name("raw_name").alias("ingredient"), "n_uses")
+    return uses.select("raw_name", clean_ingredient_name(F.col("raw_name")).alias("ingredient"), "n_uses")
 
 
 def normalize_descriptions(spark: SparkSession, inputs: Source) -> DataFrame:

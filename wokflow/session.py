@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wokflow.sources import files
@@ -11,6 +13,7 @@ from wokflow.sources import files
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,6 +25,8 @@ SETTINGS = {
     ),
 }
 
+_CONCURRENT_ACTIONS = 5
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs; without `master`, spark-submit decides where it runs."""
@@ -49,6 +54,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Run independent Spark actions at once, since one alone leaves the cluster idle between its stages."""
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        # Each thread needs its own copy of the caller's job group and other local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in running]
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """`out_dir`, or else a new folder in shared storage that lasts until the application ends."""
     if out_dir is not None:
