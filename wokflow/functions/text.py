@@ -55,6 +55,13 @@ def clean_ingredient_name(name: Column) -> Column:
     return F.when(is_plain, name).otherwise(F.get(F.array_remove(F.array(bare), ""), 0))
 
 
+def split_amount_and_name(line: Column | str) -> Column:
+    """A line such as `2 g 鹽(細)` as a struct: without notes in brackets, its last word `name` and the rest `amount`."""
+    words = F.trim(F.regexp_replace(strip_brackets(to_half_width(line), greedy=False), f"{WHITE_SPACE}+", " "))
+    name = F.substring_index(words, " ", -1)
+    return F.struct(F.regexp_extract(words, r"\A(.*) ", 1).alias("amount"), name.alias("name"))
+
+
 def number_steps(steps: Column | str) -> Column:
     """Prefix each step with its position: `1. `, `2. ` and so on."""
     return F.transform(steps, lambda step, index: F.concat((index + 1).cast("string"), F.lit(". "), step))

@@ -7,7 +7,7 @@ from wokflow.functions.arrays import sorted_set
 from wokflow.functions.counts import popularity
 from wokflow.functions.text import clean_ingredient_name
 from wokflow.operators.joins import lookup
-from wokflow.operators.ranking import rank_all, top_rows
+from wokflow.operators.ranking import rank_all, top_k, top_rows
 
 DOCUMENT_COLUMNS = "doc_id recipe_id subcategory_id recipe_name ingredients likes_text views_text image_url".split()
 CATALOG_COLUMNS = ["recipe_id", "recipe_name", "image_url", "total", "ingredients", "food_codes", "subcategory_ids"]
@@ -92,6 +92,12 @@ def most_popular(documents: DataFrame, n: int) -> DataFrame:
     return top_rows(totals, popular_first(), n).select("rank", "recipe_id", "total")
 
 
+def narrow_to_ingredient(catalog: DataFrame, codes: DataFrame, ingredient: str) -> DataFrame:
+    """Keep only those of each recipe's `food_codes` that the spelling `ingredient` has."""
+    wanted = codes.where(F.col("ingredient") == ingredient).agg(F.collect_set("food_code")).scalar()
+    return catalog.withColumn("food_codes", F.array_intersect("food_codes", wanted))
+
+
 def rank_recipes_by_food(catalog: DataFrame) -> DataFrame:
     """Every food's complete ranking, a recipe coming once per subcategory."""
     entries = catalog.withColumn("food_code", F.explode("food_codes")).select(
@@ -115,3 +121,18 @@ def uncoded_ingredients(catalog: DataFrame, codes: DataFrame) -> DataFrame:
     vocabulary = codes.groupBy("ingredient").agg(F.count("food_code").alias("n_codes"))
     uncoded = names.join(vocabulary, "ingredient", "left").where(F.coalesce("n_codes", F.lit(0)) == 0)
     return uncoded.select("ingredient", F.col("n_codes").isNotNull().alias("listed"), "n_recipes", "top_recipe_id")
+
+
+def suggest_codes(uncoded: DataFrame, codes: DataFrame) -> DataFrame:
+    """Give each uncoded name the longest coded `spelling` that it ends with, if any, and that one's `food_codes`.
+
+    A Chinese compound names the thing itself last: 冷凍蝦 is a shrimp, but 蝦醬 is a sauce. Endings are
+    joined by equality, so no name is compared with the whole vocabulary.
+    """
+    spellings = coded_spellings(codes).groupBy(F.col("ingredient").alias("spelling"))
+    spellings = spellings.agg(F.sort_array(F.collect_set("food_code")).alias("food_codes"))
+    longest = F.least(F.length("ingredient"), codes.agg(F.max(F.length("ingredient"))).scalar())
+    endings = uncoded.withColumn("longest", longest).withColumn("size", F.explode(F.sequence(F.lit(0), "longest")))
+    endings = endings.where(F.col("size") > 0).withColumn("spelling", F.right("ingredient", "size"))
+    best = top_k(lookup(endings, spellings, ["spelling"]), ["ingredient"], [F.desc("size")], 1)
+    return best.select("ingredient", "n_recipes", "spelling", "food_codes")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wokflow.functions.numerals import parse_amount
-from wokflow.functions.text import clean_ingredient_name
+from wokflow.functions.text import clean_ingredient_name, split_amount_and_name
 from wokflow.operators.joins import lookup, spread
 from wokflow.operators.ranking import newest
 
@@ -34,6 +34,14 @@ def ingredient_lines(documents: DataFrame) -> DataFrame:
     return _lines(spread(documents.select("doc_id", "recipe_id", "ingredients"))).where(F.col("pos").isNotNull())
 
 
+def split_lines(recipes: DataFrame) -> DataFrame:
+    """Every unsplit line of `ingredients`, such as `3/4小匙 鹽`, as a clean name, `quantity` and `unit`."""
+    lines = recipes.select("url", F.posexplode("ingredients").alias("index", "line"))
+    parts = lines.select("*", F.inline(F.array(split_amount_and_name("line"))))
+    parts = parts.withColumns({"ingredient": clean_ingredient_name(F.col("name")), "amount": parse_amount("amount")})
+    return parts.select("url", (F.col("index") + 1).alias("pos"), "line", "ingredient", "amount.*")
+
+
 def nutrient_totals(documents: DataFrame, codes: DataFrame, facts: DataFrame) -> DataFrame:
     """Weight and nutrients of each recipe's newest document, summed over the lines that can be weighed.
 

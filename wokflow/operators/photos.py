@@ -74,3 +74,11 @@ def best_detections(detected: DataFrame) -> DataFrame:
     """Each photo's most confident label and its `ingredient`; an unknown label does not yield to the second best."""
     best = detected.select("photo_id", "user_id", F.inline_outer(F.array(most_confident(F.col("detections")))))
     return best.withColumn("ingredient", label_ingredient(F.col("label")))
+
+
+def agreement(logged: DataFrame, detected: DataFrame) -> DataFrame:
+    """How many photos have each pair of best labels from two detectors; a null label means nothing was found."""
+    old, new = (best_detections(side).select("photo_id", "label") for side in (logged, detected))
+    both = old.toDF("photo_id", "logged_label").join(new.toDF("photo_id", "detected_label"), "photo_id")
+    counts = both.groupBy("logged_label", "detected_label").agg(F.count("*").alias("n_photos"))
+    return counts.withColumn("agree", F.col("logged_label").eqNullSafe(F.col("detected_label")))

@@ -1,5 +1,5 @@
 """Whole jobs: each reads its inputs, writes its outputs and returns its main result.
 
-Every job takes `(spark, inputs)`, where `inputs` is a folder of Parquet tables or an
-`Inputs` value. Jobs that write also take `out_dir`.
+Every job takes `(spark, inputs)`, where `inputs` is a folder of Parquet tables or an `Inputs` value.
+Jobs that write also take `out_dir`. A module named `*_sql` states its neighbour's results in SQL.
 """

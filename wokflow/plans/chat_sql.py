@@ -37,6 +37,20 @@ BEST_DETECTIONS = f"""
     QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY confidence DESC, pos) = 1
 """
 
+USER_FAVORITES = """
+    WITH taps AS (
+        SELECT user_id, split_part(payload, '_', 1)::BIGINT AS recipe_id, ends_with(payload, '5') AS loved, ts, event_id
+        FROM bot_events
+        WHERE kind = 'postback' AND user_id IS NOT NULL AND regexp_full_match(payload, '[0-9]{1,18}_[1-5]')
+    )
+    SELECT user_id, recipe_id, recipe_name, ts
+    FROM taps
+    LEFT JOIN (
+        SELECT recipe_id, arg_max(recipe_name, doc_id) AS recipe_name FROM recipes_keyed GROUP BY recipe_id
+    ) USING (recipe_id)
+    QUALIFY row_number() OVER (PARTITION BY user_id, recipe_id ORDER BY ts DESC, event_id DESC) = 1 AND loved
+"""
+
 
 def style_ids(answers: str) -> str:
     """The SQL expression for the distinct subcategory ids among a list of answers, ascending."""

@@ -5,16 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wokflow.functions.arrays import length_or_zero
 from wokflow.operators import crawl, pages, recipe_store
 from wokflow.operators.sites import FLAT, KEYED, SITES
+from wokflow.plans.shared import current_pages
 from wokflow.session import materialize, output_folder
 from wokflow.sources import documents as stores
 from wokflow.sources.tables import Source, read_table, write_table
 from wokflow.sources.versions import read_snapshot, write_snapshot
 
 
-def _pages(spark: SparkSession, inputs: Source, kind: str, *sites: str) -> DataFrame:
-    return pages.parse_current_pages(read_table(spark, inputs, "crawl_pages"), [kind], sites or SITES)
-
-
 def _navigation(spark: SparkSession, inputs: Source, *sites: str) -> DataFrame:
     fetches = read_table(spark, inputs, "crawl_pages")
     return materialize(pages.parse_current_pages(fetches, ["index", "listing"], sites or SITES))
@@ -22,7 +19,7 @@ def _navigation(spark: SparkSession, inputs: Source, *sites: str) -> DataFrame:
 
 def _documents(spark: SparkSession, inputs: Source, navigation: DataFrame, site: str) -> DataFrame:
     assemble = crawl.keyed_documents if site == KEYED else crawl.flat_documents
-    return assemble(navigation, _pages(spark, inputs, "recipe", site))
+    return assemble(navigation, current_pages(spark, inputs, "recipe", site))
 
 
 def _wanted_images(spark: SparkSession, inputs: Source, navigation: DataFrame) -> DataFrame:
@@ -32,17 +29,17 @@ def _wanted_images(spark: SparkSession, inputs: Source, navigation: DataFrame) -
 
 def category_tree(spark: SparkSession, inputs: Source) -> DataFrame:
     """The keyed site's two-level category index as one row per category and subcategory."""
-    return crawl.category_tree(_pages(spark, inputs, "index", KEYED))
+    return crawl.category_tree(current_pages(spark, inputs, "index", KEYED))
 
 
 def category_links(spark: SparkSession, inputs: Source) -> DataFrame:
     """The flat site's category names with their addresses."""
-    return crawl.category_links(_pages(spark, inputs, "index", FLAT))
+    return crawl.category_links(current_pages(spark, inputs, "index", FLAT))
 
 
 def listing_cards(spark: SparkSession, inputs: Source) -> DataFrame:
     """The recipe cards on both sites' listing pages, with their positions."""
-    return crawl.listing_cards(materialize(_pages(spark, inputs, "listing")))
+    return crawl.listing_cards(materialize(current_pages(spark, inputs, "listing")))
 
 
 def listing_frontier(spark: SparkSession, inputs: Source) -> DataFrame:
@@ -52,17 +49,17 @@ def listing_frontier(spark: SparkSession, inputs: Source) -> DataFrame:
 
 def keyed_page_fields(spark: SparkSession, inputs: Source) -> DataFrame:
     """The fields of every complete recipe page of the keyed site."""
-    return pages.keyed_recipes(_pages(spark, inputs, "recipe", KEYED)).drop("fetch_id")
+    return pages.keyed_recipes(current_pages(spark, inputs, "recipe", KEYED)).drop("fetch_id")
 
 
 def flat_page_fields(spark: SparkSession, inputs: Source) -> DataFrame:
     """The fields of every complete recipe page of the flat site."""
-    return pages.flat_recipes(_pages(spark, inputs, "recipe", FLAT)).drop("fetch_id")
+    return pages.flat_recipes(current_pages(spark, inputs, "recipe", FLAT)).drop("fetch_id")
 
 
 def rejected_recipe_pages(spark: SparkSession, inputs: Source, out_dir: str | None = None) -> DataFrame:
     """Quarantine the adverts and incomplete pages that ingestion drops, with the fields each lacks."""
-    rejected = pages.rejected_pages(_pages(spark, inputs, "recipe"))
+    rejected = pages.rejected_pages(current_pages(spark, inputs, "recipe"))
     return write_table(rejected, output_folder(spark, out_dir), "quarantined_pages")
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wokflow.operators import nutrition, themes
+from wokflow.operators import nutrition, pages, themes
 from wokflow.operators.clustering import cluster_measures
 from wokflow.operators.nutrition import NUTRIENTS, finite
 from wokflow.operators.ranking import newest
+from wokflow.operators.sites import FLAT
+from wokflow.plans.shared import current_pages
 from wokflow.session import output_folder
 from wokflow.sources.tables import Source, read_table, write_table
 
@@ -22,6 +24,12 @@ def clean_ingredient_lines(spark: SparkSession, inputs: Source, out_dir: str | N
     return write_table(lines, output_folder(spark, out_dir), "ingredient_lines")
 
 
+def split_flat_ingredient_lines(spark: SparkSession, inputs: Source, out_dir: str | None = None) -> DataFrame:
+    """Replace the table of the flat site's ingredient lines, split into name, quantity and unit like the others."""
+    lines = nutrition.split_lines(pages.flat_recipes(current_pages(spark, inputs, "recipe", FLAT)))
+    return write_table(lines, output_folder(spark, out_dir), "flat_ingredient_lines")
+
+
 def recipe_nutrients(spark: SparkSession, inputs: Source, out_dir: str | None = None) -> DataFrame:
     """Replace the table of each recipe's total weight, energy and nutrients."""
     return write_table(_totals(spark, inputs), output_folder(spark, out_dir), "recipe_nutrients")

@@ -2,36 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wokflow.operators import catalog, chat, photos, profiles, records, search, themes
+from wokflow.operators import catalog, chat, photos, records, search, themes
+from wokflow.plans.shared import answer, derive_catalog, load_catalog, routed_texts
 from wokflow.session import materialize, output_folder
 from wokflow.sources import serving
 from wokflow.sources.schemas import SCHEMAS
-from wokflow.sources.tables import Inputs, Source, read_table
-
-
-def _derived_catalog(spark: SparkSession, inputs: Source) -> DataFrame:
-    documents, codes = read_table(spark, inputs, "recipes_keyed"), read_table(spark, inputs, "ingredient_codes")
-    return catalog.build_catalog(documents, codes)
-
-
-def load_catalog(spark: SparkSession, inputs: Source) -> DataFrame:
-    """The serving catalogue that `inputs` names, or else one derived from the recipe store."""
-    folder = Inputs.of(inputs).catalog
-    return serving.read_catalog(spark, folder) if folder else _derived_catalog(spark, inputs)
-
-
-def routed_texts(spark: SparkSession, inputs: Source) -> DataFrame:
-    return chat.route_texts(read_table(spark, inputs, "bot_events"), read_table(spark, inputs, "ingredient_codes"))
-
-
-def answer(spark: SparkSession, inputs: Source, requests: DataFrame) -> DataFrame:
-    """Add `recipes` to any table of `(user_id, ingredient)` requests."""
-    return search.answer_requests(
-        requests,
-        search.shortlists(load_catalog(spark, inputs)),
-        read_table(spark, inputs, "ingredient_codes"),
-        profiles.current_profiles(read_table(spark, inputs, "user_profiles")),
-    )
+from wokflow.sources.tables import Source, read_table
 
 
 def _answered_texts(spark: SparkSession, inputs: Source) -> DataFrame:
@@ -41,13 +17,16 @@ def _answered_texts(spark: SparkSession, inputs: Source) -> DataFrame:
 def build_search_catalog(spark: SparkSession, inputs: Source, out_dir: str | None = None) -> DataFrame:
     """Replace the serving tables that searches read: each recipe's name, foods, subcategories, popularity and image."""
     folder = f"{output_folder(spark, out_dir)}/catalog"
-    serving.write_catalog(_derived_catalog(spark, inputs), folder)
+    serving.write_catalog(derive_catalog(spark, inputs), folder)
     return serving.read_catalog(spark, folder)
 
 
-def ingredient_search(spark: SparkSession, inputs: Source) -> DataFrame:
-    """For every food, all recipes that contain it under any spelling, most popular first."""
-    return catalog.rank_recipes_by_food(load_catalog(spark, inputs))
+def ingredient_search(spark: SparkSession, inputs: Source, ingredient: str | None = None) -> DataFrame:
+    """For every food, or that of one `ingredient`, all recipes that have it under any spelling, most popular first."""
+    recipes = load_catalog(spark, inputs)
+    if ingredient is not None:
+        recipes = catalog.narrow_to_ingredient(recipes, read_table(spark, inputs, "ingredient_codes"), ingredient)
+    return catalog.rank_recipes_by_food(recipes)
 
 
 def uncoded_ingredients(spark: SparkSession, inputs: Source) -> DataFrame:
@@ -55,6 +34,11 @@ def uncoded_ingredients(spark: SparkSession, inputs: Source) -> DataFrame:
     return catalog.uncoded_ingredients(load_catalog(spark, inputs), read_table(spark, inputs, "ingredient_codes"))
 
 
+def suggest_food_codes(spark: SparkSession, inputs: Source) -> DataFrame:
+    """Propose food codes for uncoded names such as 新鮮番茄, so that an editor only has to confirm them."""
+    return catalog.suggest_codes(uncoded_ingredients(spark, inputs), read_table(spark, inputs, "ingredient_codes"))
+
+
 def recommend_by_ingredient(spark: SparkSession, inputs: Source) -> DataFrame:
     """Five recipes for every typed ingredient: the user's styles first, then the most popular others."""
     rows = search.answer_rows(_answered_texts(spark, inputs))

@@ -46,6 +46,16 @@ UNCODED_INGREDIENTS = f"""
     GROUP BY ingredient
 """
 
+SUGGESTED_FOOD_CODES = f"""
+    SELECT uncoded.ingredient, n_recipes, codes.ingredient AS spelling,
+           list_sort(list(DISTINCT food_code)) AS food_codes
+    FROM ({UNCODED_INGREDIENTS}) uncoded
+    JOIN ingredient_codes codes ON ends_with(uncoded.ingredient, codes.ingredient)
+    WHERE food_code IS NOT NULL AND codes.ingredient <> ''
+    GROUP BY uncoded.ingredient, n_recipes, codes.ingredient
+    QUALIFY length(spelling) = max(length(spelling)) OVER (PARTITION BY uncoded.ingredient)
+"""
+
 
 def answers_to(requests: str) -> str:
     """The SQL for the five best recipes of each `(request_id, user_id, ingredient)` row of the query `requests`."""

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from wokflow.operators import records, search
 from wokflow.plans.chat import current_profiles
-from wokflow.plans.keywords import load_segmenter
-from wokflow.plans.search import load_catalog
+from wokflow.plans.shared import load_catalog, load_segmenter
 from wokflow.session import output_folder
-from wokflow.sources.tables import Source, read_table, stream_table
+from wokflow.sources.tables import Inputs, Source, read_table, stream_table
 from wokflow.streaming import answers, upserts
 from wokflow.streaming.ratings import log_feedback
-from wokflow.streaming.sinks import to_table
+from wokflow.streaming.sinks import to_kafka, to_table
+
+# Where under their `out_dir` the two publishing jobs leave records for the topics.
+OUTBOXES = {"events": "event_outbox", "results": "result_outbox/batch-*"}
 
 _PUBLISHED_RESULT = (
     "request_id bigint, recipes array<struct<"
@@ -108,3 +110,15 @@ def stream_daily_searches(spark: SparkSession, inputs: Source, out_dir: str | No
     """Count searches per food and day; a late record still counts on its own day."""
     topic_records, codes = stream_table(spark, inputs, "topic_records"), read_table(spark, inputs, "ingredient_codes")
     return upserts.keep_search_counts_current(topic_records, codes, _path(spark, out_dir, "daily_searches"))
+
+
+def relay_outbox(spark: SparkSession, inputs: Source, out_dir: str, outbox: str = "events") -> DataFrame:
+    """Send the records that a publishing job left in `out_dir` on to Kafka, at least once, and count them by topic."""
+    servers = Inputs.of(inputs).kafka_servers
+    if servers is None:
+        raise ValueError("name the brokers to send to as kafka_servers")
+    path = f"{out_dir}/{OUTBOXES[outbox]}"
+    # A replayed batch replaces its files with new ones, which are then sent in their place.
+    unsent = spark.readStream.schema(answers.RECORD_SCHEMA).option("ignoreMissingFiles", "true").parquet(path)
+    to_kafka(unsent, servers, f"{out_dir}/{outbox}_relay")
+    return spark.read.schema(answers.RECORD_SCHEMA).parquet(path).groupBy("topic").count()

@@ -1,11 +1,14 @@
 """Tables in a relational database, through Spark's JDBC source. Values travel as bound parameters."""
 
+import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wokflow.session import materialize
+
 _SETTINGS_PREFIX = "spark.wokflow.database."
 
 # Appended rows are dealt evenly over this many shards, so that readers can split a table that has no numeric key.
@@ -34,13 +37,19 @@ class Database:
         return cls(url, settings, connections)
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add `rows` to `table`, creating it if need be. Each connection commits its share as one transaction."""
-        sharded = rows.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_SHARDS)))
-        sharded.repartition(self.connections).write.jdbc(self.url, table, "append", dict(self.properties))
+        """Add `rows` to `table`, creating it if need be. Each connection commits its share as one transaction.
+
+        A task that is lost just after its commit writes its share again. So every row first gets a
+        lasting `append_id` and `line`, by which `read` tells such copies from rows that are merely equal.
+        """
+        marks = {"append_id": F.lit(secrets.randbits(63)).cast("bigint"), "line": F.monotonically_increasing_id()}
+        marked = materialize(rows.withColumns(marks)).withColumn("shard", F.pmod(F.xxhash64("line"), F.lit(_SHARDS)))
+        marked.repartition(self.connections, "line").write.jdbc(self.url, table, "append", dict(self.properties))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A table that `append` wrote, read over all connections."""
-        return self.scan(spark, table, "shard", 0, _SHARDS).drop("shard")
+        marks = ["append_id", "line", "shard"]
+        return self.scan(spark, table, "shard", 0, _SHARDS).dropDuplicates(marks).drop(*marks)
 
     def scan(self, spark: SparkSession, table: str, column: str, low: int, high: int) -> DataFrame:
         """Any whole table, read in parallel ranges of a numeric `column` that mostly lies from `low` to `high`."""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from wokflow.sources import files
 from wokflow.sources.csv_files import read_csv_columns
+from wokflow.sources.database import Database
+from wokflow.sources.photo_files import read_photo_files
 from wokflow.sources.rating_files import KEEP_LATE_FILES, read_rating_files, stream_rating_files
 from wokflow.sources.schemas import SCHEMAS
 from wokflow.sources.text_files import read_dictionary, read_word_list
@@ -17,35 +19,33 @@ from wokflow.sources.topics import stream_kafka
 _BATCH_BYTES_PER_CORE = 512 << 20
 
 
+_IN_DATABASE = "database:"
+
+
+def _location(purpose: str):
+    return field(default=None, metadata={"help": purpose})
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The locations a job reads. Whatever is not named comes from `<folder>/<table>.parquet`.
 
-    Attributes:
-        folder: folder of Parquet tables.
-        tables: paths of single Parquet tables that lie elsewhere, by table name.
-        export_csv: the recipe export as headed CSV, instead of the `recipes_csv` table.
-        dictionary: segmentation dictionary as text, instead of that part of `word_lists`.
-        stop_list: stop words as text, instead of that part of `word_lists`.
-        rating_files: folder of daily rating CSV files, instead of the `rating_log` table.
-        kafka_servers: Kafka brokers to consume, instead of the `topic_records` table.
-        keywords_csv: keywords written by an earlier run, so that they are not computed again.
-        catalog: serving catalogue written by an earlier run, so that it is not built again.
-        rating_model: rating model saved by an earlier run, so that it is not trained again.
-        word_model: word vectors saved by an earlier run, so that they are not trained again.
+    `tables` maps table names to other Parquet paths, or to `database:<name>` for a table in the
+    relational database of the session's settings.
     """
 
     folder: str | None = None
     tables: Mapping[str, str] = field(default_factory=dict)
-    export_csv: str | None = None
-    dictionary: str | None = None
-    stop_list: str | None = None
-    rating_files: str | None = None
-    kafka_servers: str | None = None
-    keywords_csv: str | None = None
-    catalog: str | None = None
-    rating_model: str | None = None
-    word_model: str | None = None
+    export_csv: str | None = _location("the recipe export as headed CSV, instead of the table recipes_csv")
+    dictionary: str | None = _location("the segmentation dictionary as text, instead of that part of word_lists")
+    stop_list: str | None = _location("the stop words as text, instead of that part of word_lists")
+    rating_files: str | None = _location("a folder of daily rating CSV files, instead of the table rating_log")
+    photo_files: str | None = _location("a folder of <user id>/<name> images, instead of the table photo_messages")
+    kafka_servers: str | None = _location("Kafka brokers for streams to consume, instead of the table topic_records")
+    keywords_csv: str | None = _location("keywords written by an earlier run, so that they are not computed again")
+    catalog: str | None = _location("a search catalogue written by an earlier run, so that it is not built again")
+    rating_model: str | None = _location("a rating model saved by an earlier run, so that it is not trained again")
+    word_model: str | None = _location("word vectors saved by an earlier run, so that they are not trained again")
 
     @classmethod
     def of(cls, inputs: "str | Inputs") -> "Inputs":
@@ -68,7 +68,12 @@ def read_table(spark: SparkSession, inputs: Source, table: str) -> DataFrame:
         return read_csv_columns(spark, inputs.export_csv, SCHEMAS[table])
     if table == "rating_log" and inputs.rating_files:
         return read_rating_files(spark, inputs.rating_files)
-    return spark.read.schema(SCHEMAS[table]).parquet(inputs.path(table))
+    if table == "photo_messages" and inputs.photo_files:
+        return read_photo_files(spark, inputs.photo_files)
+    path = inputs.path(table)
+    if path.startswith(_IN_DATABASE):
+        return Database.from_settings(spark).read(spark, path.removeprefix(_IN_DATABASE))
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def stream_table(spark: SparkSession, inputs: Source, table: str) -> DataFrame:

@@ -63,6 +63,6 @@ def to_merged_table(stream: DataFrame, table: MergedTable, prepare: Transform =
     return table.read()
 
 
-def relay_to_kafka(outbox: DataFrame, servers: str, path: str) -> None:
-    """Send a stream of published records on to their Kafka topics, at least once. Needs Spark's Kafka connector."""
-    _run(outbox, to_kafka_rows(outbox).writeStream.format("kafka").option("kafka.bootstrap.servers", servers), path)
+def to_kafka(records: DataFrame, servers: str, path: str) -> None:
+    """Send records to their Kafka topics, which works at least once only. Needs Spark's Kafka connector."""
+    _run(records, to_kafka_rows(records).writeStream.format("kafka").option("kafka.bootstrap.servers", servers), path)

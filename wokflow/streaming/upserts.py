@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wokflow.operators import catalog, corpora, pages, profiles, ratings, records, tfidf
+from wokflow.operators.markup import MATCH_COLUMNS
 from wokflow.operators.segmentation import Segmenter
 from wokflow.operators.sites import FLAT, KEYED
 from wokflow.sources.schemas import SCHEMAS
@@ -33,10 +34,7 @@ def catalog_table(spark: SparkSession, path: str) -> MergedTable:
 
 
 def page_table(spark: SparkSession, path: str) -> MergedTable:
-    schema = (
-        "site string, kind string, url string, fetched_at timestamp_ntz, fetch_id bigint,"
-        " fields map<string, array<string>>, blocks array<map<string, array<string>>>"
-    )
+    schema = f"site string, kind string, url string, fetched_at timestamp_ntz, fetch_id bigint, {MATCH_COLUMNS}"
     return MergedTable(spark, path, schema, pages.newest_fetches)
 
 
