@@ -1,5 +1,6 @@
 """One Spark session and one set of input tables for all tests."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -21,7 +22,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.log.level": "ERROR",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, the workers start where they cannot import the package, and a failed task is tried again.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*, 2]", settings)
     yield session
     session.stop()
 

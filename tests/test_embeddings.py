@@ -7,6 +7,7 @@ import pytest
 
 from tests.plain.geometry import all_cosines, best_matches, unit_rows
 from tests.support.compare import assert_same_rows, pick, rows_of
+from wokflow.operators.word_vectors import SkipGram
 from wokflow.plans import embeddings
 from wokflow.sources.tables import Inputs
 from wokflow.sources.text_files import read_corpus
@@ -76,3 +77,23 @@ def test_similar_ingredients_come_from_the_saved_model(spark, tables, corpora, o
     companions = _companions(words, corpora.ingredients)
     share_returned = np.mean([companions[words.index(row["word"]), words.index(row["neighbour"])] for row in similar])
     assert share_returned >= 1.5 * companions.sum() / (len(words) * (len(words) - 1))
+
+    asked = embeddings.similar_ingredients(spark, Inputs(word_model=f"{out_dir}/word_models/ingredients"), words=words[:1])
+    assert_same_rows(asked, (row for row in similar if row["word"] == words[0]))
+
+
+@pytest.mark.parametrize("shard_pairs", [1_000_000, 24], ids=["few shards", "words cut into parts"])
+def test_planted_topics_are_learned(spark, shard_pairs):
+    chance = np.random.default_rng(1)
+    sentences = [[f"{line % 5}-{word}" for word in chance.integers(6, size=4)] + ["salt"] * 2 for line in range(1_000)]
+    sentences += [["alone"]] * 10 + [["rare", "salt"]] * 9 + [[]]
+    model = SkipGram(shard_pairs=shard_pairs).fit(spark.createDataFrame(zip(sentences), "tokens array<string>"))
+    vectors = {row.word: row.vector for row in model.collect()}
+    assert "rare" not in vectors and any(vectors.pop("alone"))
+    nearest = best_matches(all_cosines(vectors), 5)
+    assert all(row["id"][0] == row["match"][0] for row in nearest if row["id"] != "salt")
+
+
+def test_vectors_do_not_depend_on_how_the_corpus_is_laid_out(spark, corpora):
+    corpus = spark.createDataFrame(zip(corpora.ingredients.values()), "tokens array<string>")
+    assert_same_rows(SkipGram().fit(corpus.coalesce(1)), SkipGram().fit(corpus.repartition(5)))

@@ -1,5 +1,6 @@
 """Ingredient lines, nutrient totals, nutrient clusters and health themes."""
 
+import re
 from statistics import fmean
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from tests.plain import nutrition as plain
 from tests.plain.geometry import distances_to_means, share_at_nearest_mean
 from tests.plain.nutrition import NUTRIENTS
+from tests.plain.text import clean_name, half_width, parse_amount
 from tests.support.compare import assert_same_rows, grouped, rows_of
 from wokflow.operators.clustering import cluster_measures
 from wokflow.operators.themes import assign_themes
@@ -79,3 +81,13 @@ def test_assigned_themes_cover_every_recipe_and_serve_theme_searches(spark, tabl
     assert {row["theme"] for row in placed} == set(range(5))
     inputs = Inputs(tables.folder, tables={"recipe_themes": Inputs(out_dir).path("assigned_themes")})
     assert search.theme_recipes(spark, inputs).count() == sum(min(5, len(rows)) for rows in grouped(placed, "theme").values())
+
+
+def test_flat_lines_are_split_at_their_last_word(spark, tables, crawled):
+    expected = []
+    for url, recipe in crawled.recipes("flat").items():
+        for pos, line in enumerate(recipe["ingredients"], 1):
+            *amount, name = re.sub(r"\([^)]*\)", "", half_width(line)).split() or [""]
+            quantity, unit = parse_amount("".join(amount))
+            expected.append(dict(url=url, pos=pos, line=line, ingredient=clean_name(name), quantity=quantity, unit=unit))
+    assert_same_rows(nutrition.split_flat_ingredient_lines(spark, tables.folder), expected)

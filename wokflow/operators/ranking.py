@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wokflow.functions.arrays import constant_array
-from wokflow.operators.joins import lookup
 from wokflow.session import materialize
 
 Order = Sequence[Column | str]
@@ -41,22 +40,29 @@ def sample_exactly(frame: DataFrame, key: str, n: int, seed: int = 1) -> DataFra
     return top_rows(frame.withColumn("_lot", lot), ["_lot", key], n, rank="draw").drop("_lot")
 
 
-def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 0 without gaps, where a window would sort them in a single task.
+def _sorted_in_ranges(frame: DataFrame, order: Order) -> DataFrame:
+    """Sort over many partitions and store the result, which pins each row to a `_range` and a `_place` in it."""
+    stored = materialize(frame.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    within = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
+    return stored.withColumns({"_range": F.shiftright("_place", _POSITION_BITS).cast("int"), "_place": within})
 
-    Rows are range-sorted and stored, which pins each to a partition and a position in it. Only the
-    partition sizes are collected.
-    """
-    placed = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _POSITION_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
+
+def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 0 without gaps, where a window would sort them in one task. Collects one size per range."""
+    placed = _sorted_in_ranges(frame, order)
+    sizes = dict(placed.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    start = constant_array(starts, "bigint")[partition]
-    return placed.withColumn(name, start + F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1))
+    start = constant_array(starts, "bigint")[F.col("_range")]
+    return placed.withColumn(name, start + F.col("_place")).drop("_range", "_place")
 
 
 def rank_all(frame: DataFrame, keys: Sequence[str], order: Order, rank: str = "rank") -> DataFrame:
-    """Number every row within its non-null key from 1. A hot key's rows spread over many tasks."""
-    numbered = number_rows(frame, [*keys, *order], rank)
-    firsts = numbered.groupBy(*keys).agg(F.min(rank).alias("_first"))
-    return lookup(numbered, firsts, keys).withColumn(rank, F.col(rank) - F.col("_first") + 1).drop("_first")
+    """Number every row within its non-null key from 1.
+
+    A hot key's rows stay spread over many ranges; only one count per key and range passes through a window.
+    """
+    placed, run = _sorted_in_ranges(frame, [*keys, *order]), [*keys, "_range"]
+    runs = placed.groupBy(*run).agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
+    last_rank = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range"))
+    ranked = placed.join(runs.select(*run, (last_rank - F.col("_last")).alias("_shift")), run)
+    return ranked.select(*frame.columns, (F.col("_place") + F.col("_shift")).alias(rank))

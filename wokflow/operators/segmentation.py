@@ -66,49 +66,49 @@ def _cheapest_cuts(size: int, starts: np.ndarray, lengths: np.ndarray, costs: np
     return is_cut
 
 
-class _Lexicon:
-    """`(word, freq)` entries, in which a null frequency marks a stop word, arranged for splitting."""
-
-    def __init__(self, entries: pa.Table, total: int | None = None):
-        self._unwanted = entries["word"].filter(entries["freq"].is_null()).to_pylist() + [" "]
-        words, frequencies = entries.drop_null().group_by("word").aggregate([("freq", "max")]).columns
-        total = total or sum(frequencies.to_pylist()) or 1
-        lengths, costs = pc.utf8_length(words).to_numpy(), _costs(frequencies.to_numpy(), total)
-        # The last cost of each list is that of a character that the dictionary lacks.
-        self._by_length = {
-            length: (words.filter(lengths == length), np.vstack([costs[lengths == length], _costs([1], total)]))
-            for length in {1, *np.unique(lengths).tolist()}
-        }
-
-    def split(self, texts: pa.Array, with_pieces: bool) -> pa.Array:
-        """A struct of `tokens`, and of `pieces` if wanted, for each text."""
-        dropped = ({"pieces": [" "]} if with_pieces else {}) | {"tokens": self._unwanted}
-        spaced = np.array([f"{text or ''} ".encode() for text in texts.to_pylist()], object)
-        shares = np.cumsum(list(map(len, spaced))) // _BYTES_AT_ONCE
-        groups = np.split(spaced, np.flatnonzero(np.diff(shares)) + 1)
-        return pa.concat_arrays([self._split_together(group, dropped) for group in groups])
-
-    def _split_together(self, texts: Sequence[bytes], dropped: dict[str, list[str]]) -> pa.Array:
-        text, text_offsets = b"".join(texts), np.cumsum([0, *map(len, texts)])
+def _arrange(entries: pa.Table, total: int | None = None) -> tuple[dict, list[str]]:
+    """From `(word, freq)` entries, the words and costs of each length, and the stop words, whose frequency is null."""
+    words, frequencies = entries.drop_null().group_by("word").aggregate([("freq", "max")]).columns
+    total = total or sum(frequencies.to_pylist()) or 1
+    lengths, costs = pc.utf8_length(words).to_numpy(), _costs(frequencies.to_numpy(), total)
+    # The last cost of each list is that of a character that the dictionary lacks.
+    by_length = {
+        length: (words.filter(lengths == length), np.vstack([costs[lengths == length], _costs([1], total)]))
+        for length in {1, *np.unique(lengths).tolist()}
+    }
+    return by_length, entries["word"].filter(entries["freq"].is_null()).to_pylist()
+
+
+def _possible_pieces(text: bytes, offsets: np.ndarray, by_length: dict) -> list[np.ndarray]:
+    """The start, length and cost of every character and of every occurrence of a word."""
+    found = []
+    for length, (words, costs) in by_length.items():
+        strides = [np.arange(first, len(offsets), length) for first in range(min(length, len(offsets)))]
+        substrings = pa.chunked_array([_cut(text, offsets[places]) for places in strides])
+        entries = pc.index_in(substrings, words.cast(pa.large_string())).fill_null(-1).to_numpy()
+        possible = (entries >= 0) | (length == 1)
+        starts = np.concatenate([places[:-1] for places in strides])[possible]
+        found.append((starts, np.full(len(starts), length), costs.take(entries[possible], axis=0)))
+    return list(map(np.concatenate, zip(*found)))
+
+
+def _split(texts: pa.Array, by_length: dict, stop_words: list[str], with_pieces: bool) -> pa.Array:
+    """A struct of `tokens`, and of `pieces` if wanted, for each text."""
+    dropped = ({"pieces": [" "]} if with_pieces else {}) | {"tokens": [" ", *stop_words]}
+
+    def split_together(group: Sequence[bytes]) -> pa.Array:
+        text, text_offsets = b"".join(group), np.cumsum([0, *map(len, group)])
         offsets = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80), len(text))
-        offsets = offsets[_cheapest_cuts(len(offsets) - 1, *self._possible_pieces(text, offsets))]
+        offsets = offsets[_cheapest_cuts(len(offsets) - 1, *_possible_pieces(text, offsets, by_length))]
         pieces, lists = _cut(text, offsets).cast(pa.string()), []
         for words in dropped.values():
             kept = ~pc.is_in(pieces, pa.array(words)).to_numpy(zero_copy_only=False)
             lists.append(pa.ListArray.from_arrays(offsets[:-1][kept].searchsorted(text_offsets), pieces.filter(kept)))
         return pa.StructArray.from_arrays(lists, list(dropped))
 
-    def _possible_pieces(self, text: bytes, offsets: np.ndarray) -> list[np.ndarray]:
-        """The start, length and cost of every character and of every occurrence of a word."""
-        found = []
-        for length, (words, costs) in self._by_length.items():
-            strides = [np.arange(first, len(offsets), length) for first in range(min(length, len(offsets)))]
-            substrings = pa.chunked_array([_cut(text, offsets[places]) for places in strides])
-            entries = pc.index_in(substrings, words.cast(pa.large_string())).fill_null(-1).to_numpy()
-            possible = (entries >= 0) | (length == 1)
-            starts = np.concatenate([places[:-1] for places in strides])[possible]
-            found.append((starts, np.full(len(starts), length), costs.take(entries[possible], axis=0)))
-        return list(map(np.concatenate, zip(*found)))
+    spaced = np.array([f"{text or ''} ".encode() for text in texts.to_pylist()], object)
+    shares = np.cumsum(list(map(len, spaced))) // _BYTES_AT_ONCE
+    return pa.concat_arrays(map(split_together, np.split(spaced, np.flatnonzero(np.diff(shares)) + 1)))
 
 
 class Segmenter:
@@ -125,7 +125,7 @@ class Segmenter:
         characters, self._lengths = entries.agg(F.sum(F.length("word")), F.collect_set(F.length("word"))).first()
         self._broadcast = self._entries = self._total = None
         if (characters or 0) <= max_broadcast:
-            self._broadcast = entries.sparkSession.sparkContext.broadcast(_Lexicon(entries.toArrow()))
+            self._broadcast = entries.sparkSession.sparkContext.broadcast(_arrange(entries.toArrow()))
         else:
             distinct = entries.groupBy("word", F.col("freq").isNull()).agg(F.max("freq").alias("freq"))
             self._entries = materialize(distinct.select("word", "freq"))
@@ -139,10 +139,10 @@ class Segmenter:
         broadcast, total = self._broadcast, self._total
 
         def split(texts: pa.Array) -> pa.Array:
-            return broadcast.value.split(texts, with_pieces)
+            return _split(texts, *broadcast.value, with_pieces)
 
         def split_with_entries(texts: pa.Array, entries: pa.Array) -> pa.Array:
-            return _Lexicon(pa.Table.from_struct_array(entries.flatten()), total).split(texts, with_pieces)
+            return _split(texts, *_arrange(pa.Table.from_struct_array(entries.flatten()), total), with_pieces)
 
         if broadcast is None:
             source, function, arguments = self._with_entries(rows, keys, text), split_with_entries, [text, "_entries"]

@@ -27,26 +27,32 @@ NEGATIVES_PER_PAIR = 5
 
 _ALTERNATIONS = 6
 _FIRST_STEP = 0.1
+
+# Negatives come from one pool of about this many draws from the vocabulary, which every shard is sent.
+_NOISE_POOL = 4_096
 _NOISE_WORDS_PER_PASS = 128
 
+_MODEL = "word string, noise_draws bigint, fixed array<float>, moving array<float>"
+
 
 def _is_real(products: np.ndarray) -> np.ndarray:
     """The model's belief that a pair with this inner product comes from the corpus and not from noise."""
     return 1 / (1 + NEGATIVES_PER_PAIR * np.exp(-products))
 
 
-def _fit_shard(pairs: pa.Table, words: pa.Table, steps: np.ndarray, chance: np.random.Generator) -> pa.Table:
+def _fit_shard(pairs: pa.Table, words: pa.Table, steps: np.ndarray, seed: list[int]) -> pa.Table:
     """One pass over the shard per step: each centre word moves towards its contexts and away from noise words."""
-    pairs, words = pairs.sort_by([("word", "ascending"), ("context", "ascending")]), words.sort_by("word")
+    if len(pairs) == 0:
+        return words.drop_columns("shard").slice(0, 0)
+    pairs, words = pairs.sort_by([(name, "ascending") for name in pairs.column_names]), words.sort_by("word")
     centres, contexts = (pc.index_in(pairs[side], words["word"]).to_numpy() for side in ("word", "context"))
     centres, starts, sizes = np.unique(centres, return_index=True, return_counts=True)
     fixed, moving = as_matrix(words["fixed"]), as_matrix(words["moving"])[centres].T
     neighbours, weights = fixed[contexts].T.copy(), pairs["weight"].to_numpy().astype(np.float32)
     noise_weights = np.add.reduceat(weights, starts) * NEGATIVES_PER_PAIR / _NOISE_WORDS_PER_PASS
-    noise_odds = words["occurrences"].to_numpy() ** 0.75
-    noise_words = chance.choice(fixed, (len(steps), _NOISE_WORDS_PER_PASS), p=noise_odds / noise_odds.sum())
+    pool = fixed.repeat(words["noise_draws"].to_numpy(), axis=0)
 
-    for step, noise in zip(steps, noise_words):
+    for step, noise in zip(steps, np.random.default_rng(seed).choice(pool, (len(steps), _NOISE_WORDS_PER_PASS))):
         doubt = 1 - _is_real(np.einsum("dp,dp->p", moving.repeat(sizes, axis=1), neighbours))
         pull = np.add.reduceat(neighbours * (weights * doubt), starts, axis=1)
         gradient = pull - noise_weights * (noise.T @ _is_real(noise @ moving))
@@ -54,7 +60,7 @@ def _fit_shard(pairs: pa.Table, words: pa.Table, steps: np.ndarray, chance: np.r
         moving = moving + step * gradient / np.maximum(np.linalg.norm(gradient, axis=0), 1e-20)
 
     fitted = pa.array(list(moving.T.copy()), pa.list_(pa.float32()))
-    return words.select(["word", "occurrences", "fixed"]).take(centres).append_column("moving", fitted)
+    return words.drop_columns(["shard", "moving"]).take(centres).append_column("moving", fitted)
 
 
 @dataclass(frozen=True)
@@ -71,28 +77,37 @@ class SkipGram:
     def fit(self, corpus: DataFrame) -> DataFrame:
         """`(word, occurrences, vector)` for every word that the `tokens` of `corpus` hold `min_count` times."""
         counts = materialize(self._count(corpus))
-        is_frequent_word = F.col("context").isNull() & (F.col("weight") >= self.min_count)
-        n_words, n_counts = counts.agg(F.count_if(is_frequent_word), F.count("*")).first()
+        is_word = F.col("context").isNull() & (F.col("weight") >= self.min_count)
+        noise_odds = F.when(is_word, F.col("weight") ** 0.75)
+        n_words, n_counts, all_odds = counts.agg(F.count_if(is_word), F.count("*"), F.sum(noise_odds)).first()
         n_shards = fitting_partitions(min(2 * n_counts, n_words**2), smallest=2_000, largest=self.shard_pairs)
-        words = counts.where(is_frequent_word).select("word", F.col("weight").alias("occurrences"))
+        words = counts.where(is_word).select(
+            "word",
+            F.col("weight").alias("occurrences"),
+            F.floor(noise_odds * _NOISE_POOL / F.lit(all_odds) + self._uniform(F.lit("noise"))).alias("noise_draws"),
+        )
         pairs = materialize(self._deal(counts.dropna(), words, n_words, n_shards))
 
-        model = words.withColumns({"fixed": self._random_vector("fixed"), "moving": self._random_vector("moving")})
+        everywhere = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
+        needs = pairs.select("shard", F.explode(F.array("word", "context")).alias("word"))
+        needs = materialize(needs.union(words.where(F.col("noise_draws") > 0).select(everywhere, "word")).distinct())
+
+        model = words.select("word", "noise_draws", self._random_vector("fixed"), self._random_vector("moving"))
         steps = np.linspace(_FIRST_STEP, 0, self.passes, endpoint=False, dtype=np.float32)
         for turn, own_steps in enumerate(np.array_split(steps, _ALTERNATIONS)):
-            model = self._alternate(model, pairs, n_shards, turn, own_steps)
-        return model.select("word", "occurrences", F.zip_with("fixed", "moving", lambda a, b: a + b).alias("vector"))
+            model = self._alternate(needs.join(model, "word"), pairs, n_shards, own_steps, [self.seed, turn])
+        vectors = model.select("word", F.zip_with("fixed", "moving", lambda one, other: one + other).alias("vector"))
+        return words.drop("noise_draws").join(vectors, "word")
 
     def _count(self, corpus: DataFrame) -> DataFrame:
         """The `weight` of each unordered pair, nearer words weighing more; with a null `context`, a word's count."""
-        distances, word = range(1, self.window + 1), F.col("tokens")
-        shifted = [F.slice("tokens", distance + 1, F.array_size("tokens")).alias(str(distance)) for distance in distances]
+        gaps, word = range(1, self.window + 1), F.col("tokens")
+        shifted = [F.slice("tokens", gap + 1, F.array_size("tokens")).alias(f"after_{gap}") for gap in gaps]
         windows = corpus.select(F.inline(F.arrays_zip("tokens", *shifted)))
         entries = [word, F.lit(None), F.lit(1)]
-        for distance in distances:
-            other = F.col(str(distance))
-            weight = F.when(other.isNotNull(), self.window + 1 - distance)
-            entries += [F.least(word, other), F.greatest(word, other), weight]
+        for gap in gaps:
+            other = F.col(f"after_{gap}")
+            entries += [F.least(word, other), F.greatest(word, other), F.when(other.isNotNull(), self.window + 1 - gap)]
         found = windows.select(F.stack(F.lit(self.window + 1), *entries).alias("word", "context", "weight"))
         return found.dropna(subset="weight").groupBy("word", "context").agg(F.sum("weight").alias("weight"))
 
@@ -110,27 +125,22 @@ class SkipGram:
         shard = F.pmod(F.xxhash64("word", F.pmod(F.xxhash64("context"), parts)), F.lit(n_shards)).cast("int")
         return pairs.select(shard.alias("shard"), "word", "context", "weight")
 
-    def _random_vector(self, kind: str) -> Column:
-        def value(axis: Column) -> Column:
-            return (F.xxhash64("word", F.lit(f"{kind}:{self.seed}"), axis) / float(2**66)).cast("float")
+    def _uniform(self, *purpose: Column) -> Column:
+        """A number from 0 to 1 that depends only on the word, the seed and the purpose."""
+        return F.xxhash64("word", F.lit(self.seed), *purpose) / 2.0**64 + 0.5
 
-        return F.transform(F.sequence(F.lit(1), F.lit(self.dimensions)), value)
+    def _random_vector(self, name: str) -> Column:
+        axes = F.sequence(F.lit(1), F.lit(self.dimensions))
+        return F.transform(axes, lambda axis: ((self._uniform(F.lit(name), axis) - 0.5) / 4).cast("float")).alias(name)
 
-    def _alternate(self, model: DataFrame, pairs: DataFrame, n_shards: int, turn: int, steps: np.ndarray) -> DataFrame:
-        """Send each shard the words it mentions, fit their `moving` vectors, and swap the two kinds."""
-        seed = self.seed
+    def _alternate(self, copies: DataFrame, pairs: DataFrame, n_shards: int, steps: np.ndarray, seed: list) -> DataFrame:
+        """Fit the `moving` vectors from each shard's `copies` of the words it needs, and swap the two kinds."""
 
         def by_shard(rows: DataFrame) -> GroupedData:
             return rows.toDF(*rows.columns).repartitionById(n_shards, "shard").groupBy("shard")
 
-        def fit_shard(key: tuple, own_pairs: pa.Table, own_words: pa.Table) -> pa.Table:
-            return _fit_shard(own_pairs, own_words, steps, np.random.default_rng([seed, turn, key[0].as_py()]))
-
-        mentions = pairs.select("shard", F.explode(F.array("word", "context")).alias("word")).distinct()
-        shards = by_shard(pairs).cogroup(by_shard(mentions.join(model, "word")))
-        parts = shards.applyInArrow(fit_shard, "word string, occurrences bigint, fixed array<float>, moving array<float>")
-        return parts.groupBy("word").agg(
-            F.first("occurrences").alias("occurrences"),
-            mean_vector("moving", self.dimensions).alias("fixed"),
-            F.first("fixed").alias("moving"),
+        shards = by_shard(pairs).cogroup(by_shard(copies))
+        parts = shards.applyInArrow(lambda own_pairs, words: _fit_shard(own_pairs, words, steps, seed), _MODEL)
+        return parts.groupBy("word", "noise_draws").agg(
+            mean_vector("moving", self.dimensions).alias("fixed"), F.first("fixed").alias("moving")
         )

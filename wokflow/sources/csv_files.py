@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from wokflow.sources import files
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -35,6 +37,13 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = (), mod
     flat.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path, mode=mode)
 
 
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """Left to detect Windows line ends by itself, Spark would also turn those inside values into line feeds."""
+    reader = spark.read.options(**READ_OPTIONS)
+    header = spark.read.text(path, lineSep="\n").first() if files.is_file(spark, path) else None
+    return reader.option("lineSep", "\r\n") if header and header.value.endswith("\r") else reader
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None, **options: str) -> DataFrame:
     """Read a CSV file or folder; a byte-order mark is accepted.
 
@@ -42,7 +51,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = N
     types in an extra pass. Values may span lines, which makes each file one task; pass
     `multiLine="false"` to split very large files that are known to have no such values.
     """
-    reader = spark.read.options(**{**READ_OPTIONS, **options})
+    reader = _reader(spark, path).options(**options)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -53,5 +62,5 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = N
 
 def read_csv_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Pick the columns of `schema` by header name from a CSV that may hold others, in any order."""
-    table = spark.read.options(**READ_OPTIONS).csv(path)
+    table = _reader(spark, path).csv(path)
     return table.select(*[table[f.name].try_cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])

@@ -13,9 +13,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
-    return system.isDirectory(location)
+    return system.isFile(location)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -84,7 +84,7 @@ def stream_table(spark: SparkSession, inputs: Source, table: str) -> DataFrame:
     if table == "rating_log" and inputs.rating_files:
         return stream_rating_files(spark, inputs.rating_files)
     path = inputs.path(table)
-    if files.exists(spark, path) and not files.is_folder(spark, path):
+    if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
