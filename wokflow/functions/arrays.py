@@ -29,6 +29,11 @@ def sorted_set(values: Column | str) -> Column:
     return or_empty(F.sort_array(F.array_distinct(F.array_compact(values))))
 
 
+def as_structs(values: Column | str, name: str) -> Column:
+    """Each element as a struct with the one field `name`."""
+    return F.transform(values, lambda value: F.struct(value.alias(name)))
+
+
 def collect_in_order(value: Column | str, position: Column | str) -> Column:
     """Aggregate: the group's values, nulls included, ordered by `position`. Meant for groups of bounded size."""
     entry = F.named_struct(F.lit("position"), position, F.lit("value"), value)

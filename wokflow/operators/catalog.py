@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wokflow.functions.arrays import sorted_set
+from wokflow.functions.arrays import as_structs, sorted_set
 from wokflow.functions.counts import popularity
 from wokflow.functions.text import clean_ingredient_name
-from wokflow.operators.joins import lookup
+from wokflow.operators.joins import lookup, lookup_each
 from wokflow.operators.ranking import rank_all, top_k, top_rows
 
 DOCUMENT_COLUMNS = "doc_id recipe_id subcategory_id recipe_name ingredients likes_text views_text image_url".split()
@@ -29,21 +29,9 @@ def coded_spellings(codes: DataFrame) -> DataFrame:
 
 
 def with_food_codes(recipes: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add the sorted `food_codes` of each recipe's `ingredients`.
-
-    The other columns ride along on a recipe's first line only, so `recipes` is computed once. If the
-    vocabulary is broadcast, regrouping reuses the partitioning that `recipes` already has.
-    """
-    others = [name for name in recipes.columns if name != "recipe_id"]
-    lines = recipes.select("*", F.posexplode_outer("ingredients").alias("pos", "ingredient")).select(
-        "recipe_id", "ingredient", F.when(F.coalesce("pos", F.lit(0)) == 0, F.struct(*others)).alias("recipe")
-    )
-    coded = lookup(lines, coded_spellings(codes), ["ingredient"], "left")
-    regrouped = coded.groupBy("recipe_id").agg(
-        F.first("recipe", ignorenulls=True).alias("recipe"),
-        F.sort_array(F.collect_set("food_code")).alias("food_codes"),
-    )
-    return regrouped.select("recipe_id", "recipe.*", "food_codes")
+    """Add the sorted `food_codes` of each recipe's `ingredients`."""
+    names, food_codes = as_structs("ingredients", "ingredient"), F.sort_array(F.collect_set("food_code"))
+    return lookup_each(recipes, ["recipe_id"], names, coded_spellings(codes), "ingredient", food_codes=food_codes)
 
 
 def merge_entries(entries: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wokflow.functions.arrays import sorted_set
-from wokflow.operators.joins import fitting_partitions, lookup
+from wokflow.operators.joins import lookup
 from wokflow.operators.ranking import top_rows
+from wokflow.operators.sizing import fitting_partitions
 from wokflow.operators.tfidf import keyword_vectors
 from wokflow.session import materialize, side_by_side
 
@@ -89,7 +90,7 @@ def _keyword_points(documents: DataFrame, key: str) -> _Points:
     located = materialize(documents.withColumn("point", sorted_set("keywords")))
     indices = sorted_set(F.transform("indices", lambda index: index % MAX_DIMENSIONS))
     features = _ones_at(F.least("dimension", F.lit(MAX_DIMENSIONS)), indices).alias("features")
-    return _Points(keyword_vectors(located, located.columns).select(*located.columns, features), key, located.count())
+    return _Points(keyword_vectors(located, [key]).select(*located.columns, features), key, located.count())
 
 
 def cluster_keywords(documents: DataFrame, key: str, k: int = 100, seed: int = 1) -> DataFrame:

@@ -15,8 +15,8 @@ from wokflow.functions.text import (
     strip_step_number,
     to_half_width,
 )
-from wokflow.operators.joins import spread
 from wokflow.operators.segmentation import Segmenter
+from wokflow.operators.sizing import spread
 
 
 def described_recipes(export: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
-"""Joins and partitioning that stay balanced on skewed or small inputs."""
+"""Joins that stay balanced when one key holds much of the data."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Below this many bytes per core, a scan or a coalesced shuffle leaves cores without a partition.
-_SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+from wokflow.operators.sizing import estimated_bytes
+from wokflow.session import materialize
+
+MAX_BROADCAST_BYTES = 64 << 20
+
+# Spark broadcasts a table that it expects to be this small by itself.
+_PLAINLY_SMALL_BYTES = 8 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,19 +27,32 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.withColumn("_key", packed).join(keyed_table, "_key", how).drop("_key")
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work; a large one is left as it is."""
-    if frame.isStreaming:
-        return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return frame.repartition(cores) if estimated_bytes < cores * _SMALL_INPUT_BYTES_PER_CORE else frame
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure a summary of large data, and mark it for broadcast only if it turns out small.
+
+    Spark expects such a table to be as large as its source. It would learn better only once it had
+    already shuffled the other side of the join.
+    """
+    if estimated_bytes(table) <= _PLAINLY_SMALL_BYTES:
+        return table
+    stored = materialize(table)
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct(*stored.columns))))).first()[0]
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
 
 
-def fitting_partitions(rows: int, smallest: int, largest: int) -> int:
-    """How many partitions an iterative fit should use, given the `smallest` and `largest` number of rows for one.
+def lookup_each(
+    rows: DataFrame, keys: Sequence[str], items: Column, table: DataFrame, on: str, **summaries: Column
+) -> DataFrame:
+    """Look up each of a row's `items` in `table`, and add the `summaries` of what was found to the row.
 
-    Each iteration scans every partition and then exchanges a model's worth of numbers per partition.
-    The square root balances the two, and does not depend on the cluster, so fits are repeatable.
+    `items` is a list of structs with the field `on`, `summaries` are aggregates over their fields and
+    the table's columns, and `keys` identify a row. A row without items is summarised from one of nulls.
+    The row's other columns ride along on its first item, so `rows` is computed and shuffled only once.
     """
-    return max(2, math.ceil(math.sqrt(rows / smallest)), math.ceil(rows / largest))
+    carried = F.when(F.coalesce("_index", F.lit(0)) == 0, F.struct(*rows.columns))
+    single = rows.select("*", F.posexplode_outer(items).alias("_index", "_item"))
+    found = lookup(single.select(*keys, "_item.*", carried.alias("_row")), table, [on], "left")
+    regrouped = found.groupBy(*keys).agg(
+        F.first("_row", ignorenulls=True).alias("_row"), *[value.alias(name) for name, value in summaries.items()]
+    )
+    return regrouped.select(*[name if name in keys else f"_row.{name}" for name in rows.columns], *summaries)

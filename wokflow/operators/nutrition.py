@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from wokflow.functions.numerals import parse_amount
 from wokflow.functions.text import clean_ingredient_name, split_amount_and_name
-from wokflow.operators.joins import lookup, spread
+from wokflow.operators.joins import lookup
 from wokflow.operators.ranking import newest
+from wokflow.operators.sizing import spread
 
 NUTRIENTS = ["kcal", "protein", "fat", "carbs", "fiber", "sodium"]
 

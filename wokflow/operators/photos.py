@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wokflow.functions.arrays import map_value
 from wokflow.functions.messages import most_confident, parse_detector_log
-from wokflow.operators.joins import spread
+from wokflow.operators.sizing import spread
 from wokflow.operators.vision import decode_png
 
 # The detector's class names and the ingredients they stand for.

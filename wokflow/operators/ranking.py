@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wokflow.functions.arrays import constant_array
+from wokflow.operators.joins import broadcast_if_small
 from wokflow.session import materialize
 
 Order = Sequence[Column | str]
@@ -64,5 +65,5 @@ def rank_all(frame: DataFrame, keys: Sequence[str], order: Order, rank: str = "r
     placed, run = _sorted_in_ranges(frame, [*keys, *order]), [*keys, "_range"]
     runs = placed.groupBy(*run).agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
     last_rank = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range"))
-    ranked = placed.join(runs.select(*run, (last_rank - F.col("_last")).alias("_shift")), run)
+    ranked = placed.join(broadcast_if_small(runs.select(*run, (last_rank - F.col("_last")).alias("_shift"))), run)
     return ranked.select(*frame.columns, (F.col("_place") + F.col("_shift")).alias(rank))

@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wokflow.operators.joins import lookup
+from wokflow.functions.arrays import as_structs
+from wokflow.operators.joins import lookup_each
 from wokflow.session import materialize
 
 # Word lists of up to this many characters in all, some two million words, are sent to every executor.
@@ -144,20 +145,17 @@ class Segmenter:
         def split_with_entries(texts: pa.Array, entries: pa.Array) -> pa.Array:
             return _split(texts, *_arrange(pa.Table.from_struct_array(entries.flatten()), total), with_pieces)
 
+        source, function, arguments = rows.withColumn("_text", text), split, ["_text"]
         if broadcast is None:
-            source, function, arguments = self._with_entries(rows, keys, text), split_with_entries, [text, "_entries"]
-        else:
-            source, function, arguments = rows, split, [text]
+            source, function, arguments = self._with_entries(source, keys), split_with_entries, ["_text", "_entries"]
         result_type = ("pieces array<string>, " if with_pieces else "") + "tokens array<string>"
         # Marked non-deterministic only so that Spark does not copy the call into filters and run it twice.
         words = source.withColumn("_words", F.arrow_udf(function, result_type).asNondeterministic()(*arguments))
         return words.select(*rows.columns, "_words.*")
 
-    def _with_entries(self, rows: DataFrame, keys: Sequence[str], text: Column) -> DataFrame:
+    def _with_entries(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Give each row the list entries that occur in its text."""
-        substrings = [F.regexp_extract_all("text", F.lit(f"(?=([^ ]{{{size}}}))")) for size in self._lengths]
-        candidates = rows.select(*keys, text.alias("text")).select(
-            *keys, F.explode(F.array_distinct(F.concat(*substrings))).alias("word")
-        )
-        found = lookup(candidates, self._entries, ["word"]).groupBy(*keys)
-        return rows.join(found.agg(F.collect_list(F.struct("word", "freq")).alias("_entries")), list(keys), "left")
+        substrings = [F.regexp_extract_all("_text", F.lit(f"(?=([^ ]{{{size}}}))")) for size in self._lengths]
+        candidates = as_structs(F.array_distinct(F.concat(*substrings)), "word")
+        entries = self._entries.select("word", F.struct("word", "freq").alias("entry"))
+        return lookup_each(rows, keys, candidates, entries, "word", _entries=F.collect_list("entry"))

@@ -114,15 +114,24 @@ def similar_documents(weights: DataFrame, k: int = 5, quality: float = 0.95, blo
     """For `(id, owner, term, df, weight)` unit vectors, up to `k` similar documents of other owners each.
 
     Gives `(id, rank, match, score)` with true cosines, which sum to about `quality` of the best possible
-    or more. Of an owner's copies of one text, `k` take part, and all share the result of the first.
+    or more. Of the copies of one text only 2k are searched, at most `k` of one owner, which leaves
+    enough whichever owner is ruled out. Every copy then chooses among those and what they found.
     """
     entries = F.sort_array(F.collect_list(F.struct("term", "weight")))
     vectors = weights.where(F.col("df") > 1).groupBy("id", "owner")
     vectors = vectors.agg(entries["term"].alias("terms"), entries["weight"].alias("weights"))
-    text = F.md5(F.to_json(F.struct("owner", "terms", "weights")))
-    vectors = materialize(vectors.withColumn("text", text))
-    copies = materialize(top_k(vectors, ["text"], ["id"], k, rank="copy"))
-
-    found = _search(copies.drop("text", "copy"), k, quality, block_rows)
-    by_text = found.join(copies.where(F.col("copy") == 1).select("id", "text"), "id").drop("id")
-    return lookup(vectors.select("id", "text"), by_text, ["text"]).drop("text")
+    vectors = materialize(vectors.withColumn("text", F.md5(F.to_json(F.struct("terms", "weights")))))
+    per_owner = top_k(vectors, ["text", "owner"], ["id"], k).drop("rank")
+    searched = materialize(top_k(per_owner, ["text"], ["id"], 2 * k).drop("rank"))
+
+    found = _search(searched.drop("text"), k, quality, block_rows).join(searched.select("id", "text"), "id")
+    matches = searched.select("id", "owner", "text").toDF("match", "owner", "other_text")
+    found = lookup(found, matches, ["match"]).where(F.col("other_text") != F.col("text"))
+    own_score = F.least(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight), F.lit(1.0))
+    options = found.select("text", "match", "owner", "score").union(searched.select("text", "id", "owner", own_score))
+    option = F.struct((-F.col("score")).alias("behind"), "match", "owner", "score")
+    options = options.groupBy("text").agg(F.sort_array(F.collect_set(option)).alias("options"))
+
+    chosen = F.slice(F.filter("options", lambda option: option["owner"] != F.col("owner")), 1, k)
+    ranked = lookup(vectors, options, ["text"]).select("id", F.posexplode(chosen).alias("index", "option"))
+    return ranked.select("id", (F.col("index") + 1).alias("rank"), "option.match", "option.score")

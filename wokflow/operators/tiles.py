@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wokflow.operators.joins import lookup
+from wokflow.operators.joins import broadcast_if_small, lookup
 from wokflow.operators.ranking import top_k
 
 TILE_ROWS = 16_384
@@ -107,7 +107,7 @@ def match_in_cells(queries: DataFrame, candidates: DataFrame, scorer: Scorer, k:
         F.ceil(n_queries / queries_per_tile).alias("query_parts"),
         F.ceil(n_candidates / tile_rows).alias("candidate_parts"),
     )
-    parts = parts.where((F.col("query_parts") > 0) & (F.col("candidate_parts") > 0))
+    parts = broadcast_if_small(parts.where((F.col("query_parts") > 0) & (F.col("candidate_parts") > 0)))
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         placed = lookup(side, parts, ["cell"]).select(

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wokflow.functions.arrays import mean_vector
-from wokflow.operators.joins import fitting_partitions, lookup
+from wokflow.operators.joins import broadcast_if_small, lookup
+from wokflow.operators.sizing import fitting_partitions
 from wokflow.operators.tiles import as_matrix
 from wokflow.session import materialize
 
@@ -86,7 +87,7 @@ class SkipGram:
             F.col("weight").alias("occurrences"),
             F.floor(noise_odds * _NOISE_POOL / F.lit(all_odds) + self._uniform(F.lit("noise"))).alias("noise_draws"),
         )
-        pairs = materialize(self._deal(counts.dropna(), words, n_words, n_shards))
+        pairs = materialize(self._deal(counts.dropna(), broadcast_if_small(words), n_words, n_shards))
 
         everywhere = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
         needs = pairs.select("shard", F.explode(F.array("word", "context")).alias("word"))

@@ -9,8 +9,8 @@ from wokflow.functions.numerals import spell_numbers
 from wokflow.functions.text import clean_ingredient_name, strip_brackets, strip_characters, to_half_width
 from wokflow.operators.catalog import most_popular
 from wokflow.operators.corpora import described_recipes
-from wokflow.operators.joins import spread
 from wokflow.operators.ranking import sample_exactly
+from wokflow.operators.sizing import spread
 from wokflow.sources.tables import Source, read_table
 
 

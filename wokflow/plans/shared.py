@@ -35,9 +35,6 @@ def routed_texts(spark: SparkSession, inputs: Source) -> DataFrame:
 
 def answer(spark: SparkSession, inputs: Source, requests: DataFrame) -> DataFrame:
     """Add `recipes` to any table of `(user_id, ingredient)` requests."""
-    return search.answer_requests(
-        requests,
-        search.shortlists(load_catalog(spark, inputs)),
-        read_table(spark, inputs, "ingredient_codes"),
-        profiles.current_profiles(read_table(spark, inputs, "user_profiles")),
-    )
+    codes, submissions = read_table(spark, inputs, "ingredient_codes"), read_table(spark, inputs, "user_profiles")
+    shortlisted = search.shortlists(load_catalog(spark, inputs), profiles.mentioned_styles(submissions))
+    return search.answer_requests(requests, shortlisted, codes, profiles.current_profiles(submissions))

@@ -37,14 +37,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a single-process session may leave the setting out and get a temporary folder.
+    Only a session on a single machine may leave the setting out and get a temporary folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if folder is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wokflow-"))
+        own = f"file://{tempfile.gettempdir()}/wokflow-{uuid.uuid4().hex}"
+        context.setCheckpointDir(folder or files.make_temporary_folder(spark, own))
     return context.getCheckpointDir()
 
 

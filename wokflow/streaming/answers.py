@@ -16,8 +16,8 @@ class Recommender:
     """The catalogue cut down to shortlists once, so that no micro-batch reads it again."""
 
     def __init__(self, catalog: DataFrame, codes: DataFrame, profiles: DataFrame):
-        self._shortlists = materialize(search.shortlists(catalog))
         self._profiles = materialize(profiles.select("user_id", "styles"))
+        self._shortlists = materialize(search.shortlists(catalog, self._profiles.select(F.explode("styles"))))
         self._codes = codes
 
     def answer(self, requests: DataFrame) -> DataFrame:
