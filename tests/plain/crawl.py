@@ -218,7 +218,8 @@ class Crawl:
         for category, card in itertools.product(self.categories[site], self.cards):
             listed = (card["site"], card["listing_url"]) == (site, category["url"]) and card["in_range"]
             if listed and card["recipe_url"] in recipes and all(card[name] is not None for name in from_card):
-                documents.append({**category, **{name: card[name] for name in from_card}, **recipes[card["recipe_url"]]})
+                placed = {**category, **{name: card[name] for name in from_card}}
+                documents.append(placed | recipes[card["recipe_url"]])
         return documents
 
     @cached_property

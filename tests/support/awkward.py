@@ -60,11 +60,13 @@ def _crawl_pages() -> list[dict]:
         ("keyed", "recipe", "/recipes/90001", pages.keyed_recipe("a &lt; b<!-- <p>no --> &#x756a;&copy <b>c < d")),
         ("keyed", "recipe", "/recipes/90002", pages.keyed_recipe()),
         ("keyed", "recipe", "/recipes/90002", pages.keyed_recipe(extra="<a data-gallery=recipe-imgs></a>")),
-        ("keyed", "recipe", "/recipes/x", pages.keyed_recipe("", extra="<script>'<span class=stat-content>9'</script>")),
+        ("keyed", "recipe", "/recipes/x", pages.keyed_recipe("", extra="<script><span class=stat-content>9</script>")),
         ("keyed", "recipe", "/blank", ""),
         ("keyed", "image", "/a.jpg", b""),
         ("keyed", "image", "/a.jpg", b"later"),
-        ("flat", "index", "/more", pages.flat_index({"/s/1": " \n", "/s/2": "a/b=c%\t", "/s/3": long_name, "/s/4": "007"})),
+        ("flat", "index", "/more", pages.flat_index(
+            {"/s/1": " \n", "/s/2": "a/b=c%\t", "/s/3": long_name, "/s/4": "007"}
+        )),
         *[("flat", "listing", f"/s/{number}?page=1", pages.flat_listing("abc")) for number in range(1, 5)],
         ("flat", "recipe", "/recipes/a", pages.flat_recipe("測試番茄", "/one/same.jpg")),
         ("flat", "recipe", "/recipes/b", pages.flat_recipe("", "/two/same.jpg", [])),
@@ -105,7 +107,8 @@ def _recipes_csv() -> list[dict]:
     rows += [{"steps": literal} for literal in LIST_LITERALS]
     rows += [{"ingredients": literal} for literal in DICTIONARY_LITERALS]
     rows += [{name: None} for name in usual]
-    return _numbered("row_id", [{"recipe_id": -i // 2, "views_text": "1", **usual, **row} for i, row in enumerate(rows)])
+    rows = [{"recipe_id": -index // 2, "views_text": "1", **usual, **row} for index, row in enumerate(rows)]
+    return _numbered("row_id", rows)
 
 
 def _bot_events() -> list[dict]:
@@ -149,7 +152,7 @@ def _topic_records() -> list[dict]:
         '{"recipes": [{}]}', '{"request_id": "7", "recipes": [{}]}', '{"recipes": [{}, null]}', '{"recipes": [{}, 1]}',
         '{"recipes": {"recipe_id": 1}}', '{"recipes": [[{"recipe_id": 1}]]}',
     ]
-    tokens = ["1_5", "007_1", "999999999999999999_3", "1234567890123456789_1", "1_5\n", " 1_5", "1_0", "1_6", "１_5", "_5"]
+    tokens = ["1_5", "007_1", "9" * 18 + "_3", "1" * 19 + "_1", "1_5\n", " 1_5", "1_0", "1_6", "１_5", "_5"]
     values = {"results": results, "feedback": tokens, "searches": ["測試雙碼", "測試無碼", "美白", ""], "other": ["1_5"]}
     rows = [{"topic": topic, "msg_key": b"", "msg_value": text.encode()} for topic in values for text in values[topic]]
     rows += [{"topic": "feedback", "msg_key": text.encode(), "msg_value": b"1_5"} for text in TEXTS]

@@ -100,8 +100,9 @@ def test_no_message_is_answered_twice(spark, tables, scratch, out_dir):
 def test_forms_are_appended_once_and_then_count_as_profiles(spark, scratch, out_dir):
     pairs = [{"question": "style", "answer": "61"}, {"question": "style", "answer": "590"}]
     scratch.add("user_profiles", [{"user_id": "U1", "styles": "['60']", "submitted": march(1).date()}] * 2)
-    scratch.add("bot_events", [{"event_id": 1, "user_id": "U1", "kind": "form", "ts": march(2), "form_pairs": pairs}] * 2)
+    form = {"event_id": 1, "user_id": "U1", "kind": "form", "ts": march(2), "form_pairs": pairs}
+    scratch.add("bot_events", [form, form])
     for _ in ("first run", "rerun"):
         chat.profile_intake(spark, scratch.folder, out_dir)
     current = chat.current_profiles(spark, Inputs(tables={"user_profiles": f"{out_dir}/profiles"}))
-    assert rows_of(current) == [{"user_id": "U1", "submitted": march(2).date(), "styles": [61, 590], "n_submissions": 3}]
+    assert current.collect() == [("U1", march(2).date(), [61, 590], 3)]

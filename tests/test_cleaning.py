@@ -97,7 +97,7 @@ def test_export_literals_are_decoded(spark, tables):
     for row in tables.rows("recipes_csv"):
         pairs = plain.decode_dictionary(row["ingredients"])
         names, amounts = (None, None) if pairs is None else (list(pairs), list(pairs.values()))
-        lists = {"ingredient_names": names, "ingredient_amounts": amounts, "step_texts": plain.decode_list(row["steps"])}
+        lists = dict(ingredient_names=names, ingredient_amounts=amounts, step_texts=plain.decode_list(row["steps"]))
         expected.append({"row_id": row["row_id"], "recipe_id": row["recipe_id"], **lists})
     assert_same_rows(cleaning.decode_recipe_literals(spark, tables.folder), expected)
 

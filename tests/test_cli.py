@@ -24,7 +24,7 @@ def test_job_that_writes_insists_on_an_output_folder(capsys):
 
 def test_result_is_saved_but_never_over_an_existing_folder(spark, tables, out_dir):
     export = Inputs(tables.folder).path("recipes_csv")
-    command = ["top_popular_recipes", "--table", f"recipes_csv={export}", "-n", "3", "--result", out_dir, "--format", "csv"]
+    command = f"top_popular_recipes --table recipes_csv={export} -n 3 --result {out_dir} --format csv".split()
     main(command)
     assert_same_rows(read_csv(spark, out_dir), tables.sql(f"FROM ({TOP_POPULAR_RECIPES}) WHERE rank <= 3"))
     with pytest.raises(AnalysisException, match="already exists"):
@@ -34,5 +34,5 @@ def test_result_is_saved_but_never_over_an_existing_folder(spark, tables, out_di
 def test_one_job_reads_what_another_wrote(spark, tables, out_dir, capsys):
     main(["build_search_catalog", "--input", tables.folder, "--output", out_dir])
     capsys.readouterr()
-    main(["recommend_for_requests", "--input", tables.folder, "--catalog", f"{out_dir}/catalog", "--ingredient", "測試起司"])
+    main(f"recommend_for_requests --input {tables.folder} --catalog {out_dir}/catalog --ingredient 測試起司".split())
     assert "-102" in capsys.readouterr().out

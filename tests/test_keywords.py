@@ -62,7 +62,7 @@ def test_vocabulary(spark, tables, corpora):
 def test_whole_matrix(spark, tables, corpora):
     frequencies = document_frequencies(corpora.keywords)
     expected = [
-        {"row_id": key, "term": term, "tf": corpora.keywords[key].count(term), "df": frequencies[term], "weight": weight}
+        dict(row_id=key, term=term, tf=corpora.keywords[key].count(term), df=frequencies[term], weight=weight)
         for key, weights in unit_vectors(corpora.keywords).items()
         for term, weight in weights.items()
     ]
@@ -143,7 +143,8 @@ def test_planted_keyword_groups_are_found(spark):
     rows = [(key, *row) for key, row in enumerate(rows + [(4, [])] * 60)]
     documents = spark.createDataFrame(rows, "id int, planted int, keywords array<string>")
     clusters = grouped(clustering.cluster_keywords(documents, "id", k=5), "cluster")
-    assert sorted(sorted({row["planted"] for row in members}) for members in clusters.values()) == [[0], [1], [2], [3], [4]]
+    found = sorted(sorted({row["planted"] for row in members}) for members in clusters.values())
+    assert found == [[0], [1], [2], [3], [4]]
 
 
 def test_elbow_skips_sizes_above_the_number_of_distinct_points(spark):

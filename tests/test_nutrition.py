@@ -33,7 +33,7 @@ def test_nutrient_totals(spark, tables, totals):
 
 def test_theme_profile(spark, tables, totals):
     expected = []
-    for theme, rows in grouped((row for row in tables.rows("recipe_themes") if row["theme"] in range(5)), "theme").items():
+    for theme, rows in grouped(tables.sql("FROM recipe_themes WHERE theme BETWEEN 0 AND 4"), "theme").items():
         members = {row["recipe_id"] for row in rows}
         stored = [totals[recipe_id] for recipe_id in members & totals.keys()]
         known = {name: [row[name] for row in stored if row[name] is not None] for name in NUTRIENTS}
@@ -57,7 +57,7 @@ def test_nutrient_clusters_are_settled_and_repeatable(spark, tables, totals):
 
 
 def test_few_distinct_points_get_a_cluster_each(spark):
-    rows = spark.createDataFrame([(key, key % 3 * 0.1, 0.1) for key in range(30)], "key int, varying double, fixed double")
+    rows = spark.createDataFrame([(key, key % 3 * 0.1, 0.1) for key in range(30)], ["key", "varying", "fixed"])
     clusters = grouped(cluster_measures(rows, "key", ["varying", "fixed"], k=5), "cluster")
     assert sorted(clusters) == [0, 1, 2]
     for members in clusters.values():
@@ -67,8 +67,8 @@ def test_few_distinct_points_get_a_cluster_each(spark):
 
 def test_recipes_go_to_the_theme_they_stand_out_for(spark):
     usual = {"grams": 100.0, "kcal": 150.0, "protein": 8.0, "fat": 6.0, "carbs": 15.0, "fiber": 2.0, "sodium": 200.0}
-    lean = {"protein": 30.0, "fat": 4.0}
-    standing_out = [lean, {"kcal": 20.0, "sodium": 5.0}, {"carbs": 70.0}, {"kcal": 400.0, "sodium": 900.0}, {"fiber": 12.0}]
+    lean, light, hearty = {"protein": 30.0, "fat": 4.0}, {"kcal": 20.0, "sodium": 5.0}, {"kcal": 400.0, "sodium": 900.0}
+    standing_out = [lean, light, {"carbs": 70.0}, hearty, {"fiber": 12.0}]
     recipes = [usual | nutrients for nutrients in standing_out]
     recipes += [{name: 10 * value for name, value in recipes[2].items()}, dict.fromkeys(usual)]
     frame = spark.createDataFrame([{"recipe_id": index, **recipe} for index, recipe in enumerate(recipes)])
@@ -80,7 +80,8 @@ def test_assigned_themes_cover_every_recipe_and_serve_theme_searches(spark, tabl
     assert sorted(row["recipe_id"] for row in placed) == sorted(totals)
     assert {row["theme"] for row in placed} == set(range(5))
     inputs = Inputs(tables.folder, tables={"recipe_themes": Inputs(out_dir).path("assigned_themes")})
-    assert search.theme_recipes(spark, inputs).count() == sum(min(5, len(rows)) for rows in grouped(placed, "theme").values())
+    n_shown = sum(min(5, len(rows)) for rows in grouped(placed, "theme").values())
+    assert search.theme_recipes(spark, inputs).count() == n_shown
 
 
 def test_flat_lines_are_split_at_their_last_word(spark, tables, crawled):
@@ -89,5 +90,6 @@ def test_flat_lines_are_split_at_their_last_word(spark, tables, crawled):
         for pos, line in enumerate(recipe["ingredients"], 1):
             *amount, name = re.sub(r"\([^)]*\)", "", half_width(line)).split() or [""]
             quantity, unit = parse_amount("".join(amount))
-            expected.append(dict(url=url, pos=pos, line=line, ingredient=clean_name(name), quantity=quantity, unit=unit))
+            cleaned = {"ingredient": clean_name(name), "quantity": quantity, "unit": unit}
+            expected.append({"url": url, "pos": pos, "line": line, **cleaned})
     assert_same_rows(nutrition.split_flat_ingredient_lines(spark, tables.folder), expected)

@@ -57,7 +57,7 @@ def as_if_large(spark):
 
 
 def _skewed(spark) -> DataFrame:
-    return spark.range(0, 300_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000))
+    return spark.range(0, 300_000, 1, 8).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 5000)"))
 
 
 def _failing_once(rows: DataFrame) -> DataFrame:
@@ -84,7 +84,8 @@ def test_costly_python_stages_run_once(spark, tables, plan_of):
 def test_scans_read_only_what_is_needed(spark, tables, plan_of):
     pages = plan_of(crawl.flat_page_fields(spark, tables.folder))
     assert "EqualTo(site,flat)" in pages and "EqualTo(kind,recipe)" in pages and "image_bytes" not in pages
-    assert not re.search("image_bytes|description|steps|amount", plan_of(search.recommend_by_photo(spark, tables.folder)))
+    answers = plan_of(search.recommend_by_photo(spark, tables.folder))
+    assert not re.search("image_bytes|description|steps|amount", answers)
 
 
 def test_newest_rows_are_picked_before_the_shuffle(spark, tables, plan_of):

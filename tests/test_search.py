@@ -68,7 +68,7 @@ def test_flat_serving_tables(spark, tomatoes):
 
 def test_cards_are_written_as_one_message_per_request(spark, tomatoes, out_dir):
     search.recommendation_cards(spark, tomatoes, out_dir)
-    (line,) = [line for file in Path(out_dir, "card_messages").glob("*.json") for line in file.read_bytes().splitlines()]
+    (line,) = b"".join(map(Path.read_bytes, Path(out_dir, "card_messages").glob("*.json"))).splitlines()
     assert json.loads(line)["cards"][0] == {
         "title": "菜6",
         "image_url": None,

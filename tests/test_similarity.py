@@ -43,7 +43,7 @@ def _text_cosines(documents: dict, owners: dict) -> dict:
 
 def _assert_true_scores_in_order(found: list[dict], scores: dict, k: int) -> None:
     lists = ranked_lists(found, "id")
-    assert {key: len(rows) for key, rows in lists.items()} == {key: min(k, len(own)) for key, own in scores.items() if own}
+    assert {key: len(lists.get(key, [])) for key in scores} == {key: min(k, len(scores[key])) for key in scores}
     for key, rows in lists.items():
         assert len({row["match"] for row in rows}) == len(rows)
         assert [row["score"] for row in rows] == pytest.approx([dict(scores[key])[row["match"]] for row in rows])
@@ -86,7 +86,7 @@ def test_greatest_products_leave_out_excluded_pairs(spark, tile_rows):
     excluded = {(query, match) for query in queries for match in candidates if query == 7 or (query + match) % 3 == 0}
     excluded -= {(7, 5), (7, 199)}
     scores = {
-        query: {match: float(np.dot(left, right)) for match, right in candidates.items() if (query, match) not in excluded}
+        query: {key: float(np.dot(left, right)) for key, right in candidates.items() if (query, key) not in excluded}
         for query, left in queries.items()
     }
     skipped = spark.createDataFrame(list(excluded), "id bigint, match bigint")
@@ -107,7 +107,7 @@ def test_similar_texts_across_many_blocks_when_a_third_are_copies(spark):
     documents.update(dict.fromkeys(range(0, 1_200, 3), ["stock", "text"]))
     documents.update({-1: ["rare", "alone"], -2: ["rare"], -3: ["unique"], -4: []})
     owners = {key: 0 if key % 6 == 0 else key for key in documents}
-    frame = spark.createDataFrame([(key, owners[key], terms) for key, terms in documents.items()], ["id", "owner", "terms"])
+    frame = spark.createDataFrame(zip(documents, owners.values(), documents.values()), ["id", "owner", "terms"])
     found = rows_of(similar_documents(tfidf.tfidf(frame, ["id", "owner"]), block_rows=32))
     scores = _text_cosines(documents, owners)
     _assert_true_scores_in_order(found, scores, 5)

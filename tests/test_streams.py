@@ -43,7 +43,8 @@ def _decoded_results(tables: Tables) -> list[dict]:
         if all(_has_fields(recipe, RECIPE_FIELDS) for recipe in recipes):
             for rank, recipe in enumerate(recipes, 1):
                 ids = {"record_id": record["record_id"], "user_id": record["user_id"], "rank": rank}
-                rows.append({**ids, "request_id": message.get("request_id"), **{f: recipe.get(f) for f in RECIPE_FIELDS}})
+                fields = {name: recipe.get(name) for name in RECIPE_FIELDS}
+                rows.append({**ids, "request_id": message.get("request_id"), **fields})
     return rows
 
 
@@ -137,7 +138,7 @@ def test_merged_table_stays_right_and_small_over_many_batches(spark, out_dir):
 
 
 def test_kafka_rows_become_records_and_back(spark):
-    values = "('searches', X'55', X'56', 0, 7), ('searches', NULL, X'', 1, 7) AS t(topic, key, value, partition, offset)"
+    values = "('searches', X'55', X'56', 0, 7), ('searches', NULL, X'', 1, 7) t(topic, key, value, partition, offset)"
     kafka = spark.sql(f"SELECT *, TIMESTAMP'2024-03-02 20:00:00+08:00' AS timestamp FROM VALUES {values}")
     converted = topics.from_kafka_rows(kafka)
     assert len({row.record_id for row in converted.collect()}) == 2

@@ -31,6 +31,7 @@ _JOB_OPTIONS = {
     "users": ("--users", {"nargs": "+", "metavar": "USER_ID"}),
     "ingredient": ("--ingredient", {"metavar": "SPELLING"}),
     "words": ("--words", {"nargs": "+", "metavar": "WORD"}),
+    "arrays": ("--arrays", {"action": "store_true", "help": "each file holds one JSON array"}),
     "outbox": ("--outbox", {"choices": streams.OUTBOXES}),
     "run_date": ("--run-date", {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}),
     "load_detector": ("--detector", {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}),

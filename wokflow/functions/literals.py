@@ -71,3 +71,12 @@ def _quote(item: Column) -> Column:
 def encode_list(items: Column | str) -> Column:
     """The literal that `decode_list` reads back as `items`."""
     return F.concat(F.lit("["), F.array_join(F.transform(items, _quote), ", "), F.lit("]"))
+
+
+def encode_dictionary(keys: Column, values: Column) -> Column:
+    """The literal that `decode_dictionary` reads back; a null key is left out, and a null value is empty text."""
+
+    def entry(key: Column, value: Column) -> Column:
+        return F.concat(_quote(key), F.lit(": "), _quote(F.coalesce(value, F.lit(""))))
+
+    return F.concat(F.lit("{"), F.array_join(F.zip_with(keys, values, entry), ", "), F.lit("}"))

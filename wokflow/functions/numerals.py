@@ -88,6 +88,6 @@ def parse_amount(amount: Column | str) -> Column:
     def read(text: Column) -> Column:
         unit = F.lower(F.regexp_extract(text, _AMOUNT, 2))
         value = bind(F.regexp_extract(text, _AMOUNT, 1), lambda number: F.when(number != "", _quantity_value(number)))
-        return bind(value, lambda known: F.when(known.isNotNull(), F.struct(known.alias("quantity"), unit.alias("unit"))))
+        return bind(value, lambda it: F.when(it.isNotNull(), F.struct(it.alias("quantity"), unit.alias("unit"))))
 
     return bind(F.regexp_replace(strip_brackets(to_half_width(amount)), f"{WHITE_SPACE}+", ""), read)

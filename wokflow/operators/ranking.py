@@ -43,13 +43,17 @@ def sample_exactly(frame: DataFrame, key: str, n: int, seed: int = 1) -> DataFra
 
 def _sorted_in_ranges(frame: DataFrame, order: Order) -> DataFrame:
     """Sort over many partitions and store the result, which pins each row to a `_range` and a `_place` in it."""
-    stored = materialize(frame.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    ordered = frame.orderBy(*order) if order else frame
+    stored = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
     within = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
     return stored.withColumns({"_range": F.shiftright("_place", _POSITION_BITS).cast("int"), "_place": within})
 
 
 def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 0 without gaps, where a window would sort them in one task. Collects one size per range."""
+    """Number all rows from 0 without gaps, in `order` if one is given.
+
+    A window would pass all rows through one task. Here only one size per range is collected.
+    """
     placed = _sorted_in_ranges(frame, order)
     sizes = dict(placed.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)

@@ -23,11 +23,16 @@ def current_documents(stored: DataFrame) -> DataFrame:
     return _one_per_recipe(stored, F.max_by(F.struct(*DOCUMENT_FIELDS), "doc_id"))
 
 
+def as_stored(ingested: DataFrame) -> DataFrame:
+    """The keyed site's documents as the store keeps them, with names and amounts as one list of `ingredients`."""
+    lines = F.arrays_zip(F.col("ingredient_names").alias("ingredient"), F.col("ingredient_amounts").alias("amount"))
+    return ingested.withColumn("ingredients", lines).drop("ingredient_names", "ingredient_amounts")
+
+
 def crawled_documents(ingested: DataFrame) -> DataFrame:
     """Each crawled recipe as it was first listed, in the shape of `current_documents`."""
-    lines = F.arrays_zip(F.col("ingredient_names").alias("ingredient"), F.col("ingredient_amounts").alias("amount"))
     listed_at = F.struct("listing_url", "page", "pos", "category", "subcategory")
-    return _one_per_recipe(ingested.withColumn("ingredients", lines), F.min_by(F.struct(*DOCUMENT_FIELDS), listed_at))
+    return _one_per_recipe(as_stored(ingested), F.min_by(F.struct(*DOCUMENT_FIELDS), listed_at))
 
 
 def merge_documents(store: DataFrame, crawl: DataFrame) -> DataFrame:

@@ -26,5 +26,6 @@ def fitting_partitions(rows: int, smallest: int, largest: int) -> int:
 
     Each iteration scans every partition and then exchanges a model's worth of numbers per partition.
     The square root balances the two, and does not depend on the cluster, so fits are repeatable.
+    A power of two leaves few cores idle in an iteration's last wave of tasks.
     """
-    return max(2, math.ceil(math.sqrt(rows / smallest)), math.ceil(rows / largest))
+    return 2 ** math.ceil(math.log2(max(2, math.sqrt(rows / smallest), rows / largest)))

@@ -56,7 +56,8 @@ def decode_png(data: bytes) -> np.ndarray:
         if depth != 8 or channels is None or interlaced or not 0 < width * height <= _MAX_PIXELS:
             raise ValueError("unsupported kind of PNG")
         size = height * (1 + width * channels)
-        raw = zlib.decompressobj().decompress(b"".join(body for kind, body in _png_chunks(data) if kind == b"IDAT"), size)
+        compressed = b"".join(body for kind, body in _png_chunks(data) if kind == b"IDAT")
+        raw = zlib.decompressobj().decompress(compressed, size)
     except (struct.error, zlib.error) as error:
         raise ValueError("damaged PNG") from error
     if len(raw) < size:

@@ -134,7 +134,9 @@ class SkipGram:
         axes = F.sequence(F.lit(1), F.lit(self.dimensions))
         return F.transform(axes, lambda axis: ((self._uniform(F.lit(name), axis) - 0.5) / 4).cast("float")).alias(name)
 
-    def _alternate(self, copies: DataFrame, pairs: DataFrame, n_shards: int, steps: np.ndarray, seed: list) -> DataFrame:
+    def _alternate(
+        self, copies: DataFrame, pairs: DataFrame, n_shards: int, steps: np.ndarray, seed: list[int]
+    ) -> DataFrame:
         """Fit the `moving` vectors from each shard's `copies` of the words it needs, and swap the two kinds."""
 
         def by_shard(rows: DataFrame) -> GroupedData:

@@ -6,7 +6,7 @@ from wokflow.functions.arrays import length_or_zero
 from wokflow.operators import crawl, pages, recipe_store
 from wokflow.operators.sites import FLAT, KEYED, SITES
 from wokflow.plans.shared import current_pages
-from wokflow.session import materialize, output_folder
+from wokflow.session import materialize, output_folder, side_by_side
 from wokflow.sources import documents as stores
 from wokflow.sources.tables import Source, read_table, write_table
 from wokflow.sources.versions import read_snapshot, write_snapshot
@@ -76,14 +76,21 @@ def _ingest(spark: SparkSession, inputs: Source, out_dir: str | None, site: str)
     folder = output_folder(spark, out_dir)
     documents = materialize(_documents(spark, inputs, _navigation(spark, inputs, site), site))
     images = crawl.first_fetched_images(crawl.wanted_images(documents, site), read_table(spark, inputs, "crawl_pages"))
-    stores.append_to_collection(documents, f"{folder}/collections/{site}")
-    stores.append_to_backup(documents, f"{folder}/backups/{site}", crawl.subcategory_folder(site))
-    stores.store_images(images, f"{folder}/images")
+    stored = recipe_store.as_stored(documents) if site == KEYED else documents
+    writes = [
+        lambda: stores.append_to_collection(stored, f"{folder}/collections/{site}"),
+        lambda: stores.append_to_backup(documents, f"{folder}/backups/{site}", crawl.subcategory_folder(site)),
+        lambda: stores.store_images(images, f"{folder}/images"),
+    ]
+    side_by_side(spark, lambda write: write(), writes)
     return documents
 
 
 def ingest_keyed_recipes(spark: SparkSession, inputs: Source, out_dir: str | None = None) -> DataFrame:
-    """Store the keyed site's recipes with their categories, a JSON backup and their images."""
+    """Store the keyed site's recipes with their categories, a JSON backup and their images.
+
+    The collection has the columns of `recipes_keyed`, so every job that reads the store can read it.
+    """
     return _ingest(spark, inputs, out_dir, KEYED)
 
 

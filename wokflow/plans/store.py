@@ -1,4 +1,4 @@
-"""Jobs that copy the recipe store out: the flat CSV export and the JSON backup."""
+"""Jobs that copy the recipe store out and back: the flat CSV export and the JSON backup."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,8 @@ from wokflow.functions.arrays import length_or_zero
 from wokflow.session import output_folder
 from wokflow.sources.csv_files import read_csv, write_csv
 from wokflow.sources.documents import restore_backup, write_backup
-from wokflow.sources.tables import Source, read_table
+from wokflow.sources.schemas import SCHEMAS
+from wokflow.sources.tables import Inputs, Source, read_table, write_table
 
 
 def export_recipes_csv(spark: SparkSession, inputs: Source, out_dir: str | None = None) -> DataFrame:
@@ -38,3 +39,11 @@ def backup_recipes_json(spark: SparkSession, inputs: Source, out_dir: str | None
         F.sum(F.coalesce(F.length("description"), F.lit(0))).alias("description_chars"),
         F.max("doc_id").alias("last_doc_id"),
     )
+
+
+def restore_recipes_json(
+    spark: SparkSession, inputs: Source, out_dir: str | None = None, arrays: bool = False
+) -> DataFrame:
+    """Rebuild the recipe store from a backup with one document per line, or with `arrays`, one JSON array per file."""
+    documents = restore_backup(spark, Inputs.of(inputs).require("backup"), SCHEMAS["recipes_keyed"], arrays)
+    return write_table(documents, output_folder(spark, out_dir), "recipes_keyed")

@@ -114,9 +114,7 @@ def stream_daily_searches(spark: SparkSession, inputs: Source, out_dir: str | No
 
 def relay_outbox(spark: SparkSession, inputs: Source, out_dir: str, outbox: str = "events") -> DataFrame:
     """Send the records that a publishing job left in `out_dir` on to Kafka, at least once, and count them by topic."""
-    servers = Inputs.of(inputs).kafka_servers
-    if servers is None:
-        raise ValueError("name the brokers to send to as kafka_servers")
+    servers = Inputs.of(inputs).require("kafka_servers")
     path = f"{out_dir}/{OUTBOXES[outbox]}"
     # A replayed batch replaces its files with new ones, which are then sent in their place.
     unsent = spark.readStream.schema(answers.RECORD_SCHEMA).option("ignoreMissingFiles", "true").parquet(path)

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wokflow.sources import files
 
@@ -55,6 +56,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, and no task ever runs for it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run independent Spark actions at once, since one alone leaves the cluster idle between its stages."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

@@ -6,23 +6,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wokflow.session import materialize
+from wokflow.session import materialize, no_rows
 from wokflow.sources import files
 
 
+def not_yet_stored(rows: DataFrame, path: str, keys: Sequence[str], file_format: str = "parquet") -> DataFrame:
+    """The rows whose non-null `keys` the table at `path` lacks."""
+    if not files.exists(rows.sparkSession, path):
+        return rows
+    stored = rows.sparkSession.read.schema(rows.schema).format(file_format).load(path)
+    return rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+
+
 def append_new(
     rows: DataFrame, path: str, keys: Sequence[str], file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
-    """Append the rows whose non-null `keys` the table at `path` lacks; if there are none, write nothing.
+    """Append the rows that are `not_yet_stored`.
 
     The table itself is the record of what was written, so there is no second state to fall out of
     step with it. It takes one writer at a time.
     """
-    spark = rows.sparkSession
-    if files.exists(spark, path):
-        stored = spark.read.schema(rows.schema).format(file_format).load(path)
-        rows = rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
-    rows = materialize(rows)
+    append(materialize(not_yet_stored(rows, path, keys, file_format)), path, file_format, partition_by)
+
+
+def append(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    """Append materialized `rows`; if there are none, write nothing."""
     if rows.isEmpty():
         return
     if partition_by:
@@ -35,5 +43,5 @@ def append_new(
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet table at `path`, which has no rows, and no folder, until something is appended."""
     if not files.exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)

@@ -60,7 +60,6 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = N
     return reader.csv(path, schema=stored).withColumns(decoded)
 
 
-def read_csv_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Pick the columns of `schema` by header name from a CSV that may hold others, in any order."""
-    table = _reader(spark, path).csv(path)
-    return table.select(*[table[f.name].try_cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Whatever columns the header names, all as text, so that a count of 1.20 does not become 1.2."""
+    return _reader(spark, path).csv(path)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wokflow.operators.crawl import IMAGE_KEY
-from wokflow.sources.appends import append_new, read_or_empty
+from wokflow.operators.ranking import number_rows
+from wokflow.sources.appends import append, append_new, not_yet_stored, read_or_empty
 
 # Escaping can triple a name, and file systems allow 255 bytes.
 _MAX_FOLDER_NAME_BYTES = 80
@@ -16,8 +17,10 @@ def _fingerprinted(documents: DataFrame) -> DataFrame:
 
 
 def append_to_collection(documents: DataFrame, path: str) -> None:
-    """Add documents that the collection does not hold yet; an edited recipe is a new document."""
-    append_new(_fingerprinted(documents).withColumn("stored_at", F.current_timestamp()), path, ["fingerprint"])
+    """Add documents that the collection lacks, with ever greater `doc_id`s; an edited recipe is a new document."""
+    new = number_rows(not_yet_stored(_fingerprinted(documents), path, ["fingerprint"]), [], "doc_id")
+    last_id = read_or_empty(documents.sparkSession, path, "doc_id bigint").agg(F.max("doc_id")).scalar()
+    append(new.withColumn("doc_id", F.coalesce(last_id, F.lit(0)) + 1 + F.col("doc_id")), path)
 
 
 def append_to_backup(documents: DataFrame, path: str, folder: Column) -> None:

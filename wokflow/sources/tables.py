@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wokflow.sources import files
-from wokflow.sources.csv_files import read_csv_columns
 from wokflow.sources.database import Database
+from wokflow.sources.exports import read_export
 from wokflow.sources.photo_files import read_photo_files
 from wokflow.sources.rating_files import KEEP_LATE_FILES, read_rating_files, stream_rating_files
 from wokflow.sources.schemas import SCHEMAS
@@ -42,6 +42,7 @@ class Inputs:
     rating_files: str | None = _location("a folder of daily rating CSV files, instead of the table rating_log")
     photo_files: str | None = _location("a folder of <user id>/<name> images, instead of the table photo_messages")
     kafka_servers: str | None = _location("Kafka brokers for streams to consume, instead of the table topic_records")
+    backup: str | None = _location("a JSON backup of the recipe store to restore")
     keywords_csv: str | None = _location("keywords written by an earlier run, so that they are not computed again")
     catalog: str | None = _location("a search catalogue written by an earlier run, so that it is not built again")
     rating_model: str | None = _location("a rating model saved by an earlier run, so that it is not trained again")
@@ -51,6 +52,11 @@ class Inputs:
     def of(cls, inputs: "str | Inputs") -> "Inputs":
         return inputs if isinstance(inputs, cls) else cls(folder=str(inputs))
 
+    def require(self, location: str) -> str:
+        if getattr(self, location) is None:
+            raise ValueError(f"this job needs the input {location}")
+        return getattr(self, location)
+
     def path(self, table: str) -> str:
         if table in self.tables:
             return self.tables[table]
@@ -65,7 +71,7 @@ Source = str | Inputs
 def read_table(spark: SparkSession, inputs: Source, table: str) -> DataFrame:
     inputs = Inputs.of(inputs)
     if table == "recipes_csv" and inputs.export_csv:
-        return read_csv_columns(spark, inputs.export_csv, SCHEMAS[table])
+        return read_export(spark, inputs.export_csv)
     if table == "rating_log" and inputs.rating_files:
         return read_rating_files(spark, inputs.rating_files)
     if table == "photo_messages" and inputs.photo_files:

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wokflow.session import no_rows
 from wokflow.sources import files
 
 
@@ -58,7 +59,7 @@ class MergedTable:
     def read(self) -> DataFrame:
         folders = list(self._live_folders().values())
         if not folders:
-            return self._spark.createDataFrame([], self._schema)
+            return no_rows(self._spark, self._schema)
         return self._scan(folders) if len(folders) == 1 else self._merge(self._scan(folders))
 
     def start_from(self, rows: DataFrame) -> None:
