@@ -26,6 +26,7 @@ CALIBRATION_SAMPLE = 300
 
 _PASSES_PER_CHECK = 4
 _SIGNATURE_TERMS = 3
+_POSTINGS_AT_ONCE = 1 << 16
 
 
 def _shared_term_products(queries: pa.Table, candidates: pa.Table) -> TileScores:
@@ -42,18 +43,19 @@ def _shared_term_products(queries: pa.Table, candidates: pa.Table) -> TileScores
     askers, asked = flattened(queries["terms"])
     asked = pc.index_in(asked, encoded.dictionary).fill_null(len(encoded.dictionary)).to_numpy()
     asked_weights = flattened(queries["weights"])[1].to_numpy()
-    bounds = np.searchsorted(askers, np.arange(len(queries) + 1))
     query_owners, owners = queries["owner"].to_numpy(), candidates["owner"].to_numpy()
 
-    def products(query: int) -> np.ndarray:
-        own = slice(bounds[query], bounds[query + 1])
-        counts = sizes[asked[own]]
-        postings = np.repeat(starts[asked[own]] - counts.cumsum() + counts, counts) + np.arange(counts.sum())
-        return np.bincount(holders[postings], weights[postings] * np.repeat(asked_weights[own], counts), len(owners))
-
     def score(rows: slice) -> np.ndarray:
-        scores = np.array([products(query) for query in range(rows.start, rows.stop)], float)
-        return np.where((scores > 0) & (query_owners[rows, None] != owners), np.minimum(scores, 1), -np.inf)
+        scores = np.zeros((rows.stop - rows.start, len(owners)))
+        entries = np.arange(*askers.searchsorted([rows.start, rows.stop]))
+        lots = sizes[asked[entries]].cumsum() // _POSTINGS_AT_ONCE
+        for lot in np.split(entries, np.flatnonzero(np.diff(lots)) + 1):
+            counts = sizes[asked[lot]]
+            postings = (starts[asked[lot]] - counts.cumsum() + counts).repeat(counts) + np.arange(counts.sum())
+            cells = ((askers[lot] - rows.start) * len(owners)).repeat(counts) + holders[postings]
+            np.add.at(scores.ravel(), cells, weights[postings] * asked_weights[lot].repeat(counts))
+        np.putmask(scores, (scores == 0) | (query_owners[rows, None] == owners), -np.inf)
+        return np.minimum(scores, 1, out=scores)
 
     return TileScores(score)
 
