@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
-from wokflow.operators.joins import lookup
+from wokflow.operators.joins import broadcast_if_small, lookup
 from wokflow.operators.ranking import number_rows, rank_all, sample_exactly
 from wokflow.plans import chat, cleaning, crawl, keywords, nutrition, ratings, search
 from wokflow.session import materialize, shared_folder
@@ -99,6 +99,25 @@ def test_lookup_in_an_aggregated_table_lets_spark_split_a_hot_key(spark, as_if_l
     assert "skew=true" in plan_of(totals)
 
 
+def test_lookup_never_broadcasts_rows_that_spark_underestimates(spark, plan_of):
+    rows = spark.range(1).select(F.explode(F.sequence("id", F.lit(1_000_000))).alias("key"))
+    joined = lookup(rows, spark.range(100_000).toDF("key"), ["key"])
+    assert "BuildRight" in plan_of(joined) and "BuildLeft" not in plan_of(joined)
+
+
+def test_lookup_matches_no_null_key(spark):
+    rows = spark.createDataFrame([(1,), (2,), (None,)], "key int")
+    table = spark.createDataFrame([(1, "one"), (None, "none")], "key int, name string")
+    assert lookup(rows, table, ["key"]).collect() == [(1, "one")]
+    assert dict(lookup(rows, table, ["key"], "left").collect()) == {1: "one", 2: None, None: None}
+
+
+@pytest.mark.parametrize("max_bytes, join", [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_summary_is_broadcast_only_if_measured_small(spark, plan_of, max_bytes, join):
+    rows = spark.range(5_000_000).withColumn("key", F.col("id") % 100)
+    assert join in plan_of(lookup(rows, broadcast_if_small(rows.groupBy("key").count(), max_bytes), ["key"]))
+
+
 def test_search_gives_the_same_answers_when_nothing_can_be_broadcast(spark, tables, request):
     expected = materialize(search.recommend_by_ingredient(spark, tables.folder))
     request.getfixturevalue("as_if_large")

@@ -18,13 +18,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """Join `rows`, in which one key may be very frequent, to a `table` with few rows per key.
 
     No broadcast is forced: Spark broadcasts `table` if it finds it small, and otherwise splits the
-    oversized partitions of `rows`. It can only split when both sides come straight from a shuffle,
-    which an aggregated table joined on its own grouping key does not. Joining on a struct of the
-    keys gives the table that shuffle.
+    oversized partitions of `rows`. It never broadcasts `rows`.
     """
+    # Spark can split a partition only if both sides come straight from a shuffle. An aggregated table that is
+    # joined on its own grouping key would not, but joined on a struct of that key it does.
     packed = F.struct(*keys)
     keyed_table = table.dropna(subset=list(keys)).withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(keyed_table, "_key", how).drop("_key")
+    joined = rows.join(keyed_table, packed == F.col("_key"), "left" if how == "inner" else how)
+    # In an inner join Spark may broadcast either side, and it badly underestimates rows that come from exploded
+    # lists. So this is a left join, with a filter from which the optimizer does not infer an inner one.
+    return (joined.where(packed.eqNullSafe(F.col("_key"))) if how == "inner" else joined).drop("_key")
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wokflow.operators.joins import lookup
 from wokflow.operators.ranking import number_rows, sample_exactly, top_k
+from wokflow.operators.tfidf import comparable_vectors
 from wokflow.operators.tiles import TileScores, by_tile, flattened, keep_best, match_in_cells, match_schema, match_tile
 from wokflow.session import materialize
 
@@ -112,17 +113,18 @@ def _search(vectors: DataFrame, k: int, quality: float, block_rows: int) -> Data
     return keep_best(_against_all(vectors, vectors, k, block_rows), k)
 
 
-def similar_documents(weights: DataFrame, k: int = 5, quality: float = 0.95, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """For `(id, owner, term, df, weight)` unit vectors, up to `k` similar documents of other owners each.
+def similar_documents(
+    documents: DataFrame, k: int = 5, quality: float = 0.95, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """For materialized `(id, owner, terms)` documents, up to `k` similar ones of other owners each.
 
     Gives `(id, rank, match, score)` with true cosines, which sum to about `quality` of the best possible
     or more. Of the copies of one text only 2k are searched, at most `k` of one owner, which leaves
     enough whichever owner is ruled out. Every copy then chooses among those and what they found.
     """
-    entries = F.sort_array(F.collect_list(F.struct("term", "weight")))
-    vectors = weights.where(F.col("df") > 1).groupBy("id", "owner")
-    vectors = vectors.agg(entries["term"].alias("terms"), entries["weight"].alias("weights"))
-    vectors = materialize(vectors.withColumn("text", F.md5(F.to_json(F.struct("terms", "weights")))))
+    text = F.struct(F.md5(F.to_json("terms")), F.xxhash64("weights"))
+    vectors = materialize(comparable_vectors(documents, ["id"]).withColumn("text", text))
+    vectors = vectors.where(F.array_size("terms") > 0)
     per_owner = top_k(vectors, ["text", "owner"], ["id"], k).drop("rank")
     searched = materialize(top_k(per_owner, ["text"], ["id"], 2 * k).drop("rank"))
 
