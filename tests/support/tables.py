@@ -31,7 +31,9 @@ class Tables:
         path = self._path(name)
         path.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
-        pq.write_table(table, path / f"delivery-{len(list(path.iterdir()))}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(table, path / ".arriving")
+        (path / ".arriving").rename(path / f"delivery-{len(list(path.iterdir()))}.parquet")
         return self
 
     def copy_from(self, other: "Tables", *names: str) -> "Tables":

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.plain.geometry import all_cosines, best_matches, unit_rows
-from tests.support.compare import assert_same_rows, pick, rows_of
+from tests.support.compare import assert_same_rows, grouped, pick, rows_of
 from wokflow.operators.word_vectors import SkipGram
 from wokflow.plans import embeddings
 from wokflow.sources.tables import Inputs
@@ -98,3 +98,14 @@ def test_planted_topics_are_learned(spark, shard_pairs):
 def test_vectors_do_not_depend_on_how_the_corpus_is_laid_out(spark, corpora):
     corpus = spark.createDataFrame(zip(corpora.ingredients.values()), "tokens array<string>")
     assert_same_rows(SkipGram().fit(corpus.coalesce(1)), SkipGram().fit(corpus.repartition(5)))
+
+
+def test_recipes_of_one_planted_cuisine_share_a_cluster(spark, scratch):
+    chance = np.random.default_rng(2)
+    usual = dict.fromkeys(["recipe_name", "description", "steps", "likes_text", "views_text"], "")
+    lists = [{"甲乙丙丁"[row % 4] + food: "" for food in chance.choice(list("米麵肉魚蛋菜果豆油醬"), 4)} for row in range(400)]
+    rows = [dict(usual, row_id=row, recipe_id=row % 4, ingredients=repr(names)) for row, names in enumerate(lists)]
+    scratch.add("recipes_csv", [*rows, {**rows[0], "row_id": -1, "ingredients": "{'罕見': ''}"}])
+    found = embeddings.ingredient_clusters(spark, scratch.folder, k=4)
+    assert list(map(len, grouped(found, "recipe_id", "cluster").values())) == [100] * 4
+    assert len(grouped(found, "cluster")) == 4

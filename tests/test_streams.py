@@ -2,7 +2,9 @@
 
 import json
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,7 +20,7 @@ from wokflow.plans import ratings_sql, search_sql, streams, streams_sql
 from wokflow.sources import topics
 from wokflow.sources.tables import Inputs, stream_table
 from wokflow.sources.versions import MergedTable
-from wokflow.streaming import sinks
+from wokflow.streaming import sinks, upserts
 
 RECIPE_FIELDS = {"recipe_id": int, "recipe_name": str, "subcategory_id": int, "image_url": str}
 
@@ -113,6 +115,25 @@ def test_published_results_can_be_decoded_again(spark, tables, out_dir):
     assert_same_rows(records.result_rows(published).drop("record_id"), answers.drop("preferred"))
 
 
+def test_stream_with_an_interval_runs_on_while_its_table_is_read(spark, scratch, out_dir):
+    table = upserts.rating_table(spark, f"{out_dir}/current_ratings")
+    scratch.add("rating_log", [])
+    spark.conf.set(sinks.INTERVAL_SETTING, "100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streams.stream_current_ratings, spark, scratch.folder, out_dir)
+        try:
+            for day in (1, 2):
+                rating = {"user_id": "U1", "recipe_id": 1, "rating": day, "ts": march(day)}
+                scratch.add("rating_log", [rating])
+                deadline = time.monotonic() + 60
+                while rows_of(table.read()) != [rating]:
+                    assert time.monotonic() < deadline and not running.done()
+        finally:
+            spark.conf.unset(sinks.INTERVAL_SETTING)
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_failed_batch_is_done_again_by_the_next_run(spark, scratch, out_dir):
     scratch.add("rating_log", [{"rating": 1}, {"rating": 2}])
 

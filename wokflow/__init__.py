@@ -4,8 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The few Python helpers that run on executors travel with their tasks, so the
 # package only has to be installed on the machine that submits a job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -40,11 +40,11 @@ _JOB_OPTIONS = {
 _LOCATIONS = {field.name: field.metadata["help"] for field in dataclasses.fields(Inputs) if field.metadata}
 
 
-def _named_path(text: str) -> tuple[str, str]:
-    name, _, path = text.partition("=")
-    if not path:
-        raise argparse.ArgumentTypeError("expected NAME=PATH")
-    return name, path
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError("expected a name, = and a value")
+    return name, value
 
 
 def _own_parameters(job: Callable) -> list[inspect.Parameter]:
@@ -53,16 +53,11 @@ def _own_parameters(job: Callable) -> list[inspect.Parameter]:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
+    repeatable = {"action": "append", "type": _assignment, "default": []}
+    common.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting, which overrides our own", **repeatable)
     inputs = common.add_argument_group("inputs")
     inputs.add_argument("--input", metavar="FOLDER", help="folder of <table>.parquet tables")
-    inputs.add_argument(
-        "--table",
-        action="append",
-        type=_named_path,
-        default=[],
-        metavar="NAME=PATH",
-        help="a table that lies elsewhere: a Parquet path, or database:TABLE",
-    )
+    inputs.add_argument("--table", metavar="NAME=PATH", help="a Parquet path, or database:NAME", **repeatable)
     for name, purpose in _LOCATIONS.items():
         inputs.add_argument(f"--{name.replace('_', '-')}", help=purpose)
     result = common.add_argument_group("result")
@@ -85,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[given.job]
     inputs = Inputs(given.input, dict(given.table), **{name: getattr(given, name) for name in _LOCATIONS})
     options = {parameter.name: getattr(given, parameter.name) for parameter in _own_parameters(job)}
-    result = job(build_session(), inputs, **options)
+    result = job(build_session(settings=dict(given.conf)), inputs, **options)
     if given.result is None:
         result.show(truncate=60)
     elif given.format == "csv":

@@ -68,11 +68,16 @@ def standardized(frame: DataFrame, columns: Sequence[str]) -> list[Column]:
 
 
 def cluster_measures(rows: DataFrame, key: str, measures: Sequence[str], k: int, seed: int = 1) -> DataFrame:
-    """Cluster rows by their standardised, non-null `measures`; `distance` is squared, to the cluster's mean."""
-    rows, point, axes = materialize(rows), F.col("point"), range(len(measures))
+    """Like `cluster_points`, for the points that the standardised, non-null `measures` make."""
+    rows = materialize(rows)
     located = rows.select(key, F.array(*standardized(rows, measures)).alias("point"))
-    clustered = _Points(located.withColumn("features", array_to_vector(point)), key, rows.count()).cluster(k, seed)
+    return cluster_points(located, key, len(measures), k, seed)
 
+
+def cluster_points(located: DataFrame, key: str, dimensions: int, k: int, seed: int = 1) -> DataFrame:
+    """The `cluster` of each materialized row's `point`, and its squared `distance` to that cluster's mean."""
+    point, axes = F.col("point"), range(dimensions)
+    clustered = _Points(located.withColumn("features", array_to_vector(point)), key, located.count()).cluster(k, seed)
     means = clustered.groupBy("cluster").agg(F.array(*[F.avg(point[axis]) for axis in axes]).alias("mean"))
     distance = sum((point[axis] - F.col("mean")[axis]) ** 2 for axis in axes)
     # There are at most k means.

@@ -4,6 +4,9 @@
 so callers pass it materialized.
 """
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +14,18 @@ from wokflow.functions import urls
 from wokflow.functions.arrays import map_value
 from wokflow.functions.text import delete_characters, parse_id, tidy
 from wokflow.operators.joins import lookup
-from wokflow.operators.pages import PAGE_KEY, all_matches, first_match, flat_recipes, keyed_recipes, of_type
+from wokflow.operators.pages import (
+    PAGE_KEY,
+    all_matches,
+    complete_pages,
+    first_match,
+    flat_recipes,
+    keyed_recipes,
+    of_type,
+)
 from wokflow.operators.ranking import top_k
-from wokflow.operators.sites import BASE_URLS, CARDS_PER_PAGE, FLAT, KEYED
+from wokflow.operators.sites import BASE_URLS, CARDS_PER_PAGE, FLAT, KEYED, SITES
+from wokflow.session import materialize
 
 LISTING_KEY = ["site", "listing_url"]
 IMAGE_KEY = ["site", "folder", "file_name"]
@@ -56,10 +68,12 @@ def category_links(navigation: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _listings(navigation: DataFrame) -> DataFrame:
-    keyed = category_tree(navigation).select(F.lit(KEYED).alias("site"), F.col("url").alias("listing_url"))
-    flat = category_links(navigation).select(F.lit(FLAT).alias("site"), F.col("url").alias("listing_url"))
-    return keyed.unionByName(flat).distinct()
+def _categories(navigation: DataFrame, sites: Sequence[str]) -> DataFrame:
+    """The categories of `sites` in one table, each with its `site` and `listing_url`."""
+    read = {KEYED: category_tree, FLAT: category_links}
+    tables = [read[site](navigation).withColumn("site", F.lit(site)) for site in sites]
+    combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return combined.withColumnRenamed("url", "listing_url")
 
 
 def _listing_pages(navigation: DataFrame) -> DataFrame:
@@ -93,42 +107,50 @@ def listing_cards(navigation: DataFrame) -> DataFrame:
 def listing_frontier(navigation: DataFrame) -> DataFrame:
     """Per listing: its page count, its last page if that was seen, and the first page still due.
 
-    The first gap is page 1 or follows a fetched page, so those numbers are proposed alongside the
-    real pages. Grouping then finds it without sorting any listing in one task.
+    The first gap follows the index, which counts as page 0, or a fetched page. So each of those also
+    proposes the next number, and grouping finds the gap without sorting any listing in one task.
     """
-    listings = _listings(navigation)
-    pages = _listing_pages(navigation).drop("cards")
-    proposed = pages.select(*LISTING_KEY, (F.col("page") + 1).alias("page"))
-    proposed = proposed.unionByName(listings.withColumn("page", F.lit(1)))
-    numbers = pages.unionByName(proposed, allowMissingColumns=True)
-    numbers = numbers.groupBy(*LISTING_KEY, "page").agg(F.max("short").alias("short"))
+    indexed = _categories(navigation, SITES).select(*LISTING_KEY, F.lit(0).alias("page"), F.lit(False).alias("short"))
+    seen = indexed.unionByName(_listing_pages(navigation).drop("cards"))
+    own_and_next = F.stack(F.lit(2), "page", "short", F.col("page") + 1, F.lit(None)).alias("page", "short")
+    numbers = seen.select(*LISTING_KEY, own_and_next).groupBy(*LISTING_KEY, "page").agg(F.max("short").alias("short"))
     summary = numbers.groupBy(*LISTING_KEY).agg(
-        F.count("short").alias("n_pages"),
+        (F.min("page") == 0).alias("indexed"),
+        (F.count("short") - 1).alias("n_pages"),
         F.min(F.when(F.col("short"), F.col("page"))).alias("last_page"),
         F.min(F.when(F.col("short").isNull(), F.col("page"))).alias("gap"),
     )
     due = F.coalesce(F.col("gap") < F.col("last_page"), F.lit(True))
-    next_url = F.when(due, urls.page_url("listing_url", F.col("gap")))
-    return summary.join(listings, LISTING_KEY, "left_semi").withColumn("next_url", next_url).drop("gap")
+    next_url = F.when(due, urls.page_url("listing_url", F.col("gap"))).alias("next_url")
+    return summary.where("indexed").select(*LISTING_KEY, "n_pages", "last_page", next_url)
+
 
+def _reached_cards(navigation: DataFrame, categories: DataFrame) -> DataFrame:
+    """The cards that lead from `categories` to a recipe's `url`, once for each category they come under."""
+    cards = listing_cards(navigation).where("in_range").withColumnRenamed("recipe_url", "url")
+    return lookup(cards, categories, LISTING_KEY)
 
-def _documents(navigation: DataFrame, site: str, categories: DataFrame, recipes: DataFrame) -> DataFrame:
-    cards = listing_cards(of_type(navigation, site, "listing")).where("in_range").withColumnRenamed("recipe_url", "url")
-    cards = cards.dropna(subset=["recipe_id", "recipe_name"]) if site == KEYED else cards.drop("recipe_name")
-    placed = lookup(cards, categories.withColumnRenamed("url", "listing_url"), ["listing_url"])
-    return lookup(placed, recipes, ["url"])
+
+def _identified(cards: DataFrame) -> DataFrame:
+    """A keyed recipe gets its id and name from its card, so a card that lacks either gives no document."""
+    return cards.where((F.col("site") != KEYED) | F.col("recipe_id").isNotNull() & F.col("recipe_name").isNotNull())
 
 
 def keyed_documents(navigation: DataFrame, recipe_pages: DataFrame) -> DataFrame:
     """One document per category and listing card of the keyed site whose recipe page is complete."""
-    documents = _documents(navigation, KEYED, category_tree(navigation), keyed_recipes(recipe_pages))
-    return documents.select(*_KEYED_DOCUMENT)
+    cards = _identified(_reached_cards(navigation, _categories(navigation, [KEYED])))
+    return lookup(cards, keyed_recipes(recipe_pages), ["url"]).select(*_KEYED_DOCUMENT)
 
 
 def flat_documents(navigation: DataFrame, recipe_pages: DataFrame) -> DataFrame:
     """One document per category and listing card of the flat site whose recipe page is complete."""
-    documents = _documents(navigation, FLAT, category_links(navigation), flat_recipes(recipe_pages))
-    return documents.select(*_FLAT_DOCUMENT)
+    cards = _reached_cards(navigation, _categories(navigation, [FLAT])).drop("recipe_name")
+    return lookup(cards, flat_recipes(recipe_pages), ["url"]).select(*_FLAT_DOCUMENT)
+
+
+def _with_image_urls(cards: DataFrame, recipe_pages: DataFrame) -> DataFrame:
+    images = complete_pages(recipe_pages).select("site", "url", first_match("image").alias("image_url"))
+    return lookup(_identified(cards), images, ["site", "url"])
 
 
 def subcategory_folder(site: str) -> Column:
@@ -136,10 +158,9 @@ def subcategory_folder(site: str) -> Column:
     return F.col("subcategory_id").cast("string") if site == KEYED else F.col("subcategory")
 
 
-def wanted_images(documents: DataFrame, site: str) -> DataFrame:
-    """The image file that each of a site's documents wants, with the `url` it comes from."""
+def _image_file(site: str) -> Column:
     named_by_id = F.concat(F.col("recipe_id").cast("string"), F.lit(".jpg"))
-    return documents.select(
+    return F.struct(
         F.lit(site).alias("site"),
         subcategory_folder(site).alias("folder"),
         (named_by_id if site == KEYED else urls.last_segment("image_url")).alias("file_name"),
@@ -147,6 +168,18 @@ def wanted_images(documents: DataFrame, site: str) -> DataFrame:
     )
 
 
+def wanted_images(documents: DataFrame, site: str) -> DataFrame:
+    """The image file that each of a site's documents wants, with the `url` it comes from."""
+    return documents.select(_image_file(site).alias("file")).select("file.*")
+
+
+def all_wanted_images(navigation: DataFrame, recipe_pages: DataFrame) -> DataFrame:
+    """The `wanted_images` of both sites, without assembling their documents."""
+    file = F.when(F.col("site") == KEYED, _image_file(KEYED)).otherwise(_image_file(FLAT))
+    cards = _reached_cards(navigation, _categories(navigation, SITES))
+    return _with_image_urls(cards, recipe_pages).select(file.alias("file")).select("file.*")
+
+
 def first_fetched_images(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
     """Each wanted file with the bytes of its earliest fetch. Winners are chosen first, so bytes move only once."""
     earliest = ["fetched_at", "fetch_id"]
@@ -156,17 +189,18 @@ def first_fetched_images(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
     return lookup(winners, images.select("fetch_id", "image_bytes"), ["fetch_id"])
 
 
-def pending_fetches(navigation: DataFrame, images: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Listing pages, recipe pages and wanted `images` that are due, with how often each has failed."""
+def pending_fetches(navigation: DataFrame, recipe_pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Listing pages, recipe pages and images that are due, with how often each has failed."""
 
     def due(frame: DataFrame, kind: str, url: str) -> DataFrame:
         return frame.select("site", F.lit(kind).alias("kind"), F.col(url).alias("url")).dropna()
 
-    cards = lookup(listing_cards(navigation).where("in_range"), _listings(navigation), LISTING_KEY, "left_semi")
+    listings = _categories(navigation, SITES).select(*LISTING_KEY).distinct()
+    cards = materialize(_reached_cards(navigation, listings).select("site", "url", "recipe_id", "recipe_name"))
     wanted = (
         due(listing_frontier(navigation), "listing", "next_url")
-        .unionByName(due(cards, "recipe", "recipe_url"))
-        .unionByName(due(images, "image", "url"))
+        .unionByName(due(cards, "recipe", "url"))
+        .unionByName(due(_with_image_urls(cards, recipe_pages), "image", "image_url"))
     )
     succeeded = F.when(F.col("kind") == "image", F.col("image_bytes").isNotNull()).otherwise(F.col("html").isNotNull())
     attempts = fetches.select(*PAGE_KEY, succeeded.alias("succeeded"))

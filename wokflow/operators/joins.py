@@ -18,7 +18,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """Join `rows`, in which one key may be very frequent, to a `table` with few rows per key.
 
     No broadcast is forced: Spark broadcasts `table` if it finds it small, and otherwise splits the
-    oversized partitions of `rows`. It never broadcasts `rows`.
+    oversized partitions of `rows`.
     """
     # Spark can split a partition only if both sides come straight from a shuffle. An aggregated table that is
     # joined on its own grouping key would not, but joined on a struct of that key it does.

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wokflow.functions.arrays import map_value
+from wokflow.functions.arrays import map_value, sorted_set
 from wokflow.functions.messages import most_confident, parse_detector_log
 from wokflow.operators.sizing import spread
 from wokflow.operators.vision import decode_png
@@ -76,6 +76,12 @@ def best_detections(detected: DataFrame) -> DataFrame:
     return best.withColumn("ingredient", label_ingredient(F.col("label")))
 
 
+def pantries(detected: DataFrame) -> DataFrame:
+    """Each photo's `pantry`: the sorted ingredients of all its detections that have one."""
+    pantry = sorted_set(F.transform("detections.label", label_ingredient))
+    return detected.select("photo_id", "user_id", pantry.alias("pantry"))
+
+
 def agreement(logged: DataFrame, detected: DataFrame) -> DataFrame:
     """How many photos have each pair of best labels from two detectors; a null label means nothing was found."""
     old, new = (best_detections(side).select("photo_id", "label") for side in (logged, detected))

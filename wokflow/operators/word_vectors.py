@@ -64,6 +64,16 @@ def _fit_shard(pairs: pa.Table, words: pa.Table, steps: np.ndarray, seed: list[i
     return words.drop_columns(["shard", "moving"]).take(centres).append_column("moving", fitted)
 
 
+def _fit_shards(pairs: DataFrame, copies: DataFrame, n_shards: int, steps: np.ndarray, seed: list[int]) -> DataFrame:
+    """Fit the `moving` vector of every centre word, each shard working from its `copies` of the words it needs."""
+
+    def by_shard(rows: DataFrame) -> GroupedData:
+        return rows.toDF(*rows.columns).repartitionById(n_shards, "shard").groupBy("shard")
+
+    shards = by_shard(pairs).cogroup(by_shard(copies))
+    return shards.applyInArrow(lambda own_pairs, own_words: _fit_shard(own_pairs, own_words, steps, seed), _MODEL)
+
+
 @dataclass(frozen=True)
 class SkipGram:
     """Training settings. `shard_pairs` is about the most pairs that one task holds."""
@@ -96,7 +106,10 @@ class SkipGram:
         model = words.select("word", "noise_draws", self._random_vector("fixed"), self._random_vector("moving"))
         steps = np.linspace(_FIRST_STEP, 0, self.passes, endpoint=False, dtype=np.float32)
         for turn, own_steps in enumerate(np.array_split(steps, _ALTERNATIONS)):
-            model = self._alternate(needs.join(model, "word"), pairs, n_shards, own_steps, [self.seed, turn])
+            model = _fit_shards(pairs, needs.join(model, "word"), n_shards, own_steps, [self.seed, turn])
+            if n_words > self.shard_pairs:
+                model = self._join_parts(model)
+            model = model.withColumns({"fixed": F.col("moving"), "moving": F.col("fixed")})
         vectors = model.select("word", F.zip_with("fixed", "moving", lambda one, other: one + other).alias("vector"))
         return words.drop("noise_draws").join(vectors, "word")
 
@@ -126,6 +139,10 @@ class SkipGram:
         shard = F.pmod(F.xxhash64("word", F.pmod(F.xxhash64("context"), parts)), F.lit(n_shards)).cast("int")
         return pairs.select(shard.alias("shard"), "word", "context", "weight")
 
+    def _join_parts(self, parts: DataFrame) -> DataFrame:
+        vectors = [F.first("fixed").alias("fixed"), mean_vector("moving", self.dimensions).alias("moving")]
+        return parts.groupBy("word", "noise_draws").agg(*vectors)
+
     def _uniform(self, *purpose: Column) -> Column:
         """A number from 0 to 1 that depends only on the word, the seed and the purpose."""
         return F.xxhash64("word", F.lit(self.seed), *purpose) / 2.0**64 + 0.5
@@ -134,16 +151,9 @@ class SkipGram:
         axes = F.sequence(F.lit(1), F.lit(self.dimensions))
         return F.transform(axes, lambda axis: ((self._uniform(F.lit(name), axis) - 0.5) / 4).cast("float")).alias(name)
 
-    def _alternate(
-        self, copies: DataFrame, pairs: DataFrame, n_shards: int, steps: np.ndarray, seed: list[int]
-    ) -> DataFrame:
-        """Fit the `moving` vectors from each shard's `copies` of the words it needs, and swap the two kinds."""
-
-        def by_shard(rows: DataFrame) -> GroupedData:
-            return rows.toDF(*rows.columns).repartitionById(n_shards, "shard").groupBy("shard")
 
-        shards = by_shard(pairs).cogroup(by_shard(copies))
-        parts = shards.applyInArrow(lambda own_pairs, words: _fit_shard(own_pairs, words, steps, seed), _MODEL)
-        return parts.groupBy("word", "noise_draws").agg(
-            mean_vector("moving", self.dimensions).alias("fixed"), F.first("fixed").alias("moving")
-        )
+def sentence_vectors(corpus: DataFrame, key: str, model: DataFrame, dimensions: int) -> DataFrame:
+    """Each sentence's mean word vector as its `point`; one without any word of the `model` gets no row."""
+    words = corpus.select(key, F.explode("tokens").alias("word"))
+    vectors = lookup(words, model.select("word", "vector"), ["word"]).groupBy(key)
+    return vectors.agg(mean_vector("vector", dimensions).alias("point"))

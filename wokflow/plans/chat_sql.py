@@ -29,10 +29,13 @@ DETECTIONS = r"""
     WHERE regexp_full_match(line, '[^:]+: *[0-9]{1,3}%\r?')
 """
 
+LABEL_INGREDIENT = """
+    CASE label WHEN 'Carrot' THEN '紅蘿蔔' WHEN 'Tomato' THEN '番茄' WHEN 'Cucumber' THEN '黃瓜'
+               WHEN 'Cheese' THEN '起司' WHEN 'Cabbage' THEN '甘藍' END
+"""
+
 BEST_DETECTIONS = f"""
-    SELECT photo_id, user_id, label, confidence,
-           CASE label WHEN 'Carrot' THEN '紅蘿蔔' WHEN 'Tomato' THEN '番茄' WHEN 'Cucumber' THEN '黃瓜'
-                      WHEN 'Cheese' THEN '起司' WHEN 'Cabbage' THEN '甘藍' END AS ingredient
+    SELECT photo_id, user_id, label, confidence, {LABEL_INGREDIENT} AS ingredient
     FROM photo_messages LEFT JOIN ({DETECTIONS}) USING (photo_id)
     QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY confidence DESC, pos) = 1
 """

@@ -17,14 +17,9 @@ def _navigation(spark: SparkSession, inputs: Source, *sites: str) -> DataFrame:
     return materialize(pages.parse_current_pages(fetches, ["index", "listing"], sites or SITES))
 
 
-def _documents(spark: SparkSession, inputs: Source, navigation: DataFrame, site: str) -> DataFrame:
+def _documents(spark: SparkSession, inputs: Source, site: str) -> DataFrame:
     assemble = crawl.keyed_documents if site == KEYED else crawl.flat_documents
-    return assemble(navigation, current_pages(spark, inputs, "recipe", site))
-
-
-def _wanted_images(spark: SparkSession, inputs: Source, navigation: DataFrame) -> DataFrame:
-    keyed, flat = (crawl.wanted_images(_documents(spark, inputs, navigation, site), site) for site in SITES)
-    return keyed.unionByName(flat)
+    return assemble(_navigation(spark, inputs, site), current_pages(spark, inputs, "recipe", site))
 
 
 def category_tree(spark: SparkSession, inputs: Source) -> DataFrame:
@@ -65,16 +60,15 @@ def rejected_recipe_pages(spark: SparkSession, inputs: Source, out_dir: str | No
 
 def pending_fetches(spark: SparkSession, inputs: Source, out_dir: str | None = None) -> DataFrame:
     """Replace the crawler's work list, so that a stopped crawl resumes instead of starting over."""
-    navigation = _navigation(spark, inputs)
-    images = _wanted_images(spark, inputs, navigation)
-    pending = crawl.pending_fetches(navigation, images, read_table(spark, inputs, "crawl_pages"))
+    navigation, recipe_pages = _navigation(spark, inputs), current_pages(spark, inputs, "recipe")
+    pending = crawl.pending_fetches(navigation, recipe_pages, read_table(spark, inputs, "crawl_pages"))
     return write_table(pending, output_folder(spark, out_dir), "pending_fetches")
 
 
 def _ingest(spark: SparkSession, inputs: Source, out_dir: str | None, site: str) -> DataFrame:
     """Each of the three stores takes only what it lacks, so a rerun completes whichever a stop left unfinished."""
     folder = output_folder(spark, out_dir)
-    documents = materialize(_documents(spark, inputs, _navigation(spark, inputs, site), site))
+    documents = materialize(_documents(spark, inputs, site))
     images = crawl.first_fetched_images(crawl.wanted_images(documents, site), read_table(spark, inputs, "crawl_pages"))
     stored = recipe_store.as_stored(documents) if site == KEYED else documents
     writes = [
@@ -101,7 +95,7 @@ def ingest_flat_recipes(spark: SparkSession, inputs: Source, out_dir: str | None
 
 def wanted_images(spark: SparkSession, inputs: Source) -> DataFrame:
     """The image file that each document of both sites wants, with its address."""
-    return _wanted_images(spark, inputs, _navigation(spark, inputs))
+    return crawl.all_wanted_images(_navigation(spark, inputs), current_pages(spark, inputs, "recipe"))
 
 
 def store_new_images(spark: SparkSession, inputs: Source, out_dir: str | None = None) -> DataFrame:
@@ -121,7 +115,7 @@ def upsert_recipe_store(spark: SparkSession, inputs: Source, out_dir: str | None
     store = read_snapshot(spark, path)
     if store is None:
         store = recipe_store.current_documents(read_table(spark, inputs, "recipes_keyed"))
-    crawled = recipe_store.crawled_documents(_documents(spark, inputs, _navigation(spark, inputs, KEYED), KEYED))
+    crawled = recipe_store.crawled_documents(_documents(spark, inputs, KEYED))
     merged = write_snapshot(recipe_store.merge_documents(store, crawled), path)
     n_ingredients = length_or_zero("ingredients").alias("n_ingredients")
     return merged.select(

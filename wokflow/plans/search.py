@@ -63,6 +63,13 @@ def recommend_by_photo(spark: SparkSession, inputs: Source) -> DataFrame:
     return rows.select("photo_id", "rank", "ingredient", "user_id", *search.ANSWER_COLUMNS)
 
 
+def recommend_by_pantry(spark: SparkSession, inputs: Source) -> DataFrame:
+    """Five recipes for every food photo that use as many as possible of all the ingredients detected in it."""
+    requests = photos.pantries(photos.logged_detections(read_table(spark, inputs, "photo_messages")))
+    rows = search.answer_pantries(requests, load_catalog(spark, inputs), read_table(spark, inputs, "ingredient_codes"))
+    return rows.select("photo_id", "rank", "user_id", "pantry", "used", "recipe_id", "recipe_name", "image_url")
+
+
 def recommendation_cards(spark: SparkSession, inputs: Source, out_dir: str | None = None) -> DataFrame:
     """Write each answered search as one JSON message of cards, with links and feedback tokens."""
     path = f"{output_folder(spark, out_dir)}/card_messages"

@@ -3,7 +3,14 @@
 Here every request meets all its candidates, which checks the shortlists that the jobs rely on.
 """
 
-from wokflow.plans.chat_sql import BEST_DETECTIONS, CURRENT_PROFILES, ROUTED_MESSAGES, THEME_NAMES
+from wokflow.plans.chat_sql import (
+    BEST_DETECTIONS,
+    CURRENT_PROFILES,
+    DETECTIONS,
+    LABEL_INGREDIENT,
+    ROUTED_MESSAGES,
+    THEME_NAMES,
+)
 from wokflow.plans.cleaning_sql import RECIPE_POPULARITY, cleaned_name
 
 _CURRENT_DOCUMENTS = "SELECT * FROM recipes_keyed QUALIFY doc_id = max(doc_id) OVER (PARTITION BY recipe_id)"
@@ -93,6 +100,26 @@ INGREDIENT_ANSWERS = f"""
 
 PHOTO_ANSWERS = f"SELECT request_id AS photo_id, * EXCLUDE (request_id) FROM ({answers_to(_PHOTO_REQUESTS)})"
 
+PANTRY_ANSWERS = f"""
+    WITH catalog AS ({SEARCH_CATALOG}),
+    seen AS (SELECT DISTINCT photo_id, {LABEL_INGREDIENT} AS ingredient FROM ({DETECTIONS})),
+    pantries AS (SELECT photo_id, list_sort(list_distinct(list(ingredient))) AS pantry FROM seen GROUP BY photo_id),
+    matches AS (
+        SELECT photo_id, recipe_id, list_sort(list(DISTINCT ingredient)) AS used
+        FROM seen
+        JOIN ingredient_codes USING (ingredient)
+        JOIN (SELECT recipe_id, unnest(food_codes) AS food_code FROM catalog) USING (food_code)
+        GROUP BY photo_id, recipe_id
+    )
+    SELECT photo_id, (row_number() OVER by_merit)::INT AS rank, user_id, pantry, used, recipe_id, recipe_name, image_url
+    FROM matches
+    JOIN pantries USING (photo_id)
+    JOIN (SELECT DISTINCT photo_id, user_id FROM photo_messages) USING (photo_id)
+    JOIN catalog USING (recipe_id)
+    WINDOW by_merit AS (PARTITION BY photo_id ORDER BY len(used) DESC, total DESC NULLS LAST, recipe_id)
+    QUALIFY rank <= 5
+"""
+
 RECOMMENDATION_CARDS = f"""
     SELECT event_id, user_id,
            list(recipe_name ORDER BY rank) AS titles,
