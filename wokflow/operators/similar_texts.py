@@ -49,6 +49,7 @@ def _shared_term_products(queries: pa.Table, candidates: pa.Table) -> TileScores
     def score(rows: slice) -> np.ndarray:
         scores = np.zeros((rows.stop - rows.start, len(owners)))
         entries = np.arange(*askers.searchsorted([rows.start, rows.stop]))
+        # Each query term is multiplied with its whole posting list, a bounded number of postings at a time.
         lots = sizes[asked[entries]].cumsum() // _POSTINGS_AT_ONCE
         for lot in np.split(entries, np.flatnonzero(np.diff(lots)) + 1):
             counts = sizes[asked[lot]]
@@ -113,6 +114,17 @@ def _search(vectors: DataFrame, k: int, quality: float, block_rows: int) -> Data
     return keep_best(_against_all(vectors, vectors, k, block_rows), k)
 
 
+def _options_by_text(found: DataFrame, searched: DataFrame) -> DataFrame:
+    """For each `text`, its searched copies and whatever else they found, as a short list of `options`, best first."""
+    matches = searched.select("id", "owner", "text").toDF("match", "owner", "other_text")
+    others = lookup(found.join(searched.select("id", "text"), "id"), matches, ["match"])
+    others = others.where(F.col("other_text") != F.col("text")).select("text", "match", "owner", "score")
+    own_score = F.least(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight), F.lit(1.0))
+    options = others.union(searched.select("text", "id", "owner", own_score)).groupBy("text")
+    option = F.struct((-F.col("score")).alias("behind"), "match", "owner", "score")
+    return options.agg(F.sort_array(F.collect_set(option)).alias("options"))
+
+
 def similar_documents(
     documents: DataFrame, k: int = 5, quality: float = 0.95, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -127,14 +139,7 @@ def similar_documents(
     vectors = vectors.where(F.array_size("terms") > 0)
     per_owner = top_k(vectors, ["text", "owner"], ["id"], k).drop("rank")
     searched = materialize(top_k(per_owner, ["text"], ["id"], 2 * k).drop("rank"))
-
-    found = _search(searched.drop("text"), k, quality, block_rows).join(searched.select("id", "text"), "id")
-    matches = searched.select("id", "owner", "text").toDF("match", "owner", "other_text")
-    found = lookup(found, matches, ["match"]).where(F.col("other_text") != F.col("text"))
-    own_score = F.least(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight), F.lit(1.0))
-    options = found.select("text", "match", "owner", "score").union(searched.select("text", "id", "owner", own_score))
-    option = F.struct((-F.col("score")).alias("behind"), "match", "owner", "score")
-    options = options.groupBy("text").agg(F.sort_array(F.collect_set(option)).alias("options"))
+    options = _options_by_text(_search(searched.drop("text"), k, quality, block_rows), searched)
 
     chosen = F.slice(F.filter("options", lambda option: option["owner"] != F.col("owner")), 1, k)
     ranked = lookup(vectors, options, ["text"]).select("id", F.posexplode(chosen).alias("index", "option"))

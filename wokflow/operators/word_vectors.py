@@ -74,6 +74,13 @@ def _fit_shards(pairs: DataFrame, copies: DataFrame, n_shards: int, steps: np.nd
     return shards.applyInArrow(lambda own_pairs, own_words: _fit_shard(own_pairs, own_words, steps, seed), _MODEL)
 
 
+def _needs(pairs: DataFrame, words: DataFrame, n_shards: int) -> DataFrame:
+    """The `(shard, word)` copies to hand out: the words of a shard's own pairs, and those of the noise pool."""
+    own = pairs.select("shard", F.explode(F.array("word", "context")).alias("word"))
+    noise = words.where(F.col("noise_draws") > 0).select(F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))), "word")
+    return own.union(noise).distinct()
+
+
 @dataclass(frozen=True)
 class SkipGram:
     """Training settings. `shard_pairs` is about the most pairs that one task holds."""
@@ -98,10 +105,7 @@ class SkipGram:
             F.floor(noise_odds * _NOISE_POOL / F.lit(all_odds) + self._uniform(F.lit("noise"))).alias("noise_draws"),
         )
         pairs = materialize(self._deal(counts.dropna(), broadcast_if_small(words), n_words, n_shards))
-
-        everywhere = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
-        needs = pairs.select("shard", F.explode(F.array("word", "context")).alias("word"))
-        needs = materialize(needs.union(words.where(F.col("noise_draws") > 0).select(everywhere, "word")).distinct())
+        needs = materialize(_needs(pairs, words, n_shards))
 
         model = words.select("word", "noise_draws", self._random_vector("fixed"), self._random_vector("moving"))
         steps = np.linspace(_FIRST_STEP, 0, self.passes, endpoint=False, dtype=np.float32)
@@ -140,6 +144,7 @@ class SkipGram:
         return pairs.select(shard.alias("shard"), "word", "context", "weight")
 
     def _join_parts(self, parts: DataFrame) -> DataFrame:
+        """Average what the parts of a word arrived at."""
         vectors = [F.first("fixed").alias("fixed"), mean_vector("moving", self.dimensions).alias("moving")]
         return parts.groupBy("word", "noise_draws").agg(*vectors)
 

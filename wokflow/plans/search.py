@@ -65,7 +65,7 @@ def recommend_by_photo(spark: SparkSession, inputs: Source) -> DataFrame:
 
 def recommend_by_pantry(spark: SparkSession, inputs: Source) -> DataFrame:
     """Five recipes for every food photo that use as many as possible of all the ingredients detected in it."""
-    requests = photos.pantries(photos.logged_detections(read_table(spark, inputs, "photo_messages")))
+    requests = materialize(photos.pantries(photos.logged_detections(read_table(spark, inputs, "photo_messages"))))
     rows = search.answer_pantries(requests, load_catalog(spark, inputs), read_table(spark, inputs, "ingredient_codes"))
     return rows.select("photo_id", "rank", "user_id", "pantry", "used", "recipe_id", "recipe_name", "image_url")
 

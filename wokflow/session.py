@@ -14,13 +14,21 @@ from wokflow.sources import files
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.session.timeZone": "UTC",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Hot keys are split at run time. Text costs much per byte, so even small shuffles keep all cores busy.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The lists that these jobs collect are short, so many fit in memory before sorting is needed.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Plans are built sooner, and generated code is compiled once rather than for every stream and job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The ids of answered photos outgrow any heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
