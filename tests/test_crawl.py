@@ -123,7 +123,7 @@ def test_stopped_merge_leaves_the_store_readable_and_a_rerun_changes_no_document
     before = rows_of(read_snapshot(spark, store).drop("action"))
 
     # Made up for the test: what a merge that was killed while writing leaves behind.
-    unfinished = Path(store, "snapshot-1")
+    unfinished = Path(store, "version-1")
     unfinished.mkdir()
     (unfinished / "part-0.parquet").write_text("cut off")
     assert_same_rows(read_snapshot(spark, store).drop("action"), before)

@@ -17,7 +17,6 @@ from tests.support.compare import assert_same_rows, pick, rows_of
 from tests.support.tables import Tables, march
 from wokflow.operators import records
 from wokflow.plans import ratings_sql, search_sql, streams, streams_sql
-from wokflow.sources import topics
 from wokflow.sources.tables import Inputs, stream_table
 from wokflow.sources.versions import MergedTable
 from wokflow.streaming import sinks, upserts
@@ -156,12 +155,3 @@ def test_merged_table_stays_right_and_small_over_many_batches(spark, out_dir):
     assert len(list(Path(out_dir).iterdir())) <= 4
     with pytest.raises(ValueError, match="lost its checkpoint"):
         table.upsert(table.read(), 0)
-
-
-def test_kafka_rows_become_records_and_back(spark):
-    values = "('searches', X'55', X'56', 0, 7), ('searches', NULL, X'', 1, 7) t(topic, key, value, partition, offset)"
-    kafka = spark.sql(f"SELECT *, TIMESTAMP'2024-03-02 20:00:00+08:00' AS timestamp FROM VALUES {values}")
-    converted = topics.from_kafka_rows(kafka)
-    assert len({row.record_id for row in converted.collect()}) == 2
-    assert {row.ts for row in converted.collect()} == {march(2)}
-    assert_same_rows(topics.to_kafka_rows(converted), kafka.select("topic", "key", "value"))

@@ -35,6 +35,7 @@ _JOB_OPTIONS = {
     "outbox": ("--outbox", {"choices": streams.OUTBOXES}),
     "run_date": ("--run-date", {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}),
     "load_detector": ("--detector", {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}),
+    "decode": ("--decoder", {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}),
 }
 
 _LOCATIONS = {field.name: field.metadata["help"] for field in dataclasses.fields(Inputs) if field.metadata}

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wokflow.functions.arrays import map_value, sorted_set
 from wokflow.functions.messages import most_confident, parse_detector_log
 from wokflow.operators.sizing import spread
-from wokflow.operators.vision import decode_png
 
 # The detector's class names and the ingredients they stand for.
 LABEL_INGREDIENTS = {"Carrot": "紅蘿蔔", "Tomato": "番茄", "Cucumber": "黃瓜", "Cheese": "起司", "Cabbage": "甘藍"}
@@ -18,6 +17,9 @@ LABEL_INGREDIENTS = {"Carrot": "紅蘿蔔", "Tomato": "番茄", "Cucumber": "黃
 # A detector takes a height x width x 3 RGB array and gives (label, confidence in percent) pairs.
 Detector = Callable[[np.ndarray], Sequence[tuple[str, int]]]
 
+# A decoder turns an image file's bytes into such an array, or raises ValueError or OSError.
+Decoder = Callable[[bytes], np.ndarray]
+
 _DETECTED = "photo_id bigint, user_id string, detections array<struct<label string, confidence int>>, error string"
 
 
@@ -26,13 +28,11 @@ def logged_detections(photos: DataFrame) -> DataFrame:
     return photos.select("photo_id", "user_id", parse_detector_log("detector_output").alias("detections")).distinct()
 
 
-def detect(
-    photos: DataFrame, load_detector: Callable[[], Detector], decode: Callable[[bytes], np.ndarray] = decode_png
-) -> DataFrame:
+def detect(photos: DataFrame, load_detector: Callable[[], Detector], decode: Decoder) -> DataFrame:
     """Each photo once, with the `detections` of a model that every task loads one time.
 
-    An image that `decode` refuses with a ValueError or OSError gets an `error` instead. A failure of
-    the detector itself fails the job, since it says nothing about the photo.
+    An image that `decode` refuses gets an `error` instead. A failure of the detector itself fails the
+    job, since it says nothing about the photo.
     """
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

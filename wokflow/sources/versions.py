@@ -1,7 +1,7 @@
 """Tables that change while others read them.
 
-Both kinds write each change to a new folder and read only folders whose write finished, so a job
-that stops half way leaves the table as it was.
+Both kinds write each change to a new numbered folder and read only folders whose write finished, so a
+job that stops half way leaves the table as it was.
 """
 
 from collections.abc import Callable
@@ -12,36 +12,42 @@ from pyspark.sql.types import StructType
 from wokflow.session import no_rows
 from wokflow.sources import files
 
+_PREFIX = "version-"
 
-def _numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    names = files.list_names(spark, path)
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
+def _folder(path: str, version: int) -> str:
+    return f"{path}/{_PREFIX}{version}"
 
-def _newest_snapshot(spark: SparkSession, path: str) -> int | None:
-    numbers = reversed(_numbers(spark, path, "snapshot-"))
-    return next((number for number in numbers if files.is_complete(spark, f"{path}/snapshot-{number}")), None)
+
+def _begun(spark: SparkSession, path: str) -> list[int]:
+    return [int(name.removeprefix(_PREFIX)) for name in files.list_names(spark, path) if name.startswith(_PREFIX)]
+
+
+def _newest_finished(spark: SparkSession, path: str) -> int | None:
+    newest_first = sorted(_begun(spark, path), reverse=True)
+    return next((version for version in newest_first if files.is_complete(spark, _folder(path, version))), None)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest finished version of a table that is replaced whole; None before the first."""
-    number = _newest_snapshot(spark, path)
-    return None if number is None else spark.read.parquet(f"{path}/snapshot-{number}")
+    version = _newest_finished(spark, path)
+    return None if version is None else spark.read.parquet(_folder(path, version))
 
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Write the next version of a table beside the earlier ones, and return it as stored."""
-    number = max(_numbers(rows.sparkSession, path, "snapshot-"), default=-1) + 1
-    rows.write.parquet(f"{path}/snapshot-{number}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/snapshot-{number}")
+    folder = _folder(path, max(_begun(rows.sparkSession, path), default=-1) + 1)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 class MergedTable:
     """A keyed table that takes numbered batches of upserts at a cost that follows the batch, not the table.
 
     `merge` reduces any mix of stored and new rows to one row per key, and must not depend on their
-    order or grouping. A batch is stored merged within itself, and reading merges the stored batches
-    into the last snapshot. Every `fold_every` batches, that result becomes the next snapshot.
+    order or grouping. Each batch is stored as a version of its own, and reading merges the versions.
+    To keep those few, every 8th version takes in the 7 before it, every 64th the 63 before it, and so
+    on. A row is thus rewritten only a logarithmic number of times. Version 0 holds any starting rows.
     """
 
     def __init__(
@@ -50,51 +56,55 @@ class MergedTable:
         path: str,
         schema: str | StructType,
         merge: Callable[[DataFrame], DataFrame],
-        fold_every: int = 32,
+        fold_every: int = 8,
     ):
+        if fold_every < 2:
+            raise ValueError("fold_every must be at least 2")
         self._spark, self.path, self._schema = spark, path, schema
         self._merge, self._fold_every = merge, fold_every
-        self._own_folders: set[str] = set()
+        self._written: set[int] = set()
 
     def read(self) -> DataFrame:
-        folders = list(self._live_folders().values())
-        if not folders:
-            return no_rows(self._spark, self._schema)
-        return self._scan(folders) if len(folders) == 1 else self._merge(self._scan(folders))
+        versions = self._covering(_newest_finished(self._spark, self.path) or 0)
+        versions += [0] if files.is_complete(self._spark, _folder(self.path, 0)) else []
+        return self._merge(self._scan(versions)) if len(versions) > 1 else self._scan(versions)
 
     def start_from(self, rows: DataFrame) -> None:
         """Give a new table its first rows; one that already has any is left as it is."""
-        if not self._live_folders():
-            self._write(rows, f"{self.path}/snapshot-0")
+        if _newest_finished(self._spark, self.path) is None:
+            self._write(rows, 0)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge in a batch, numbered from 0. The last batch, replayed after a restart, changes nothing."""
-        live, version = self._live_folders(), batch_id + 1
-        if version < max(live, default=0):
-            raise ValueError(f"{self.path} is past batch {batch_id}; its stream has lost its checkpoint")
-        if version in live:
+        """Merge in the next batch, numbered from 0. The last batch, replayed after a restart, changes nothing."""
+        newest, version = _newest_finished(self._spark, self.path) or 0, batch_id + 1
+        if version == newest:
             return
-        if len(live) < self._fold_every:
-            self._write(rows, f"{self.path}/changes-{version}")
-            return
-        # What the previous fold replaced has had no new readers since. Folders of earlier runs are left alone.
-        for folder in self._own_folders - set(live.values()):
-            files.remove_own_folder(self._spark, folder)
-            self._own_folders.remove(folder)
-        self._write(self._scan(list(live.values())).unionByName(rows), f"{self.path}/snapshot-{version}")
-
-    def _live_folders(self) -> dict[int, str]:
-        snapshot = _newest_snapshot(self._spark, self.path)
-        live = {} if snapshot is None else {snapshot: f"{self.path}/snapshot-{snapshot}"}
-        for number in _numbers(self._spark, self.path, "changes-"):
-            folder = f"{self.path}/changes-{number}"
-            if (snapshot is None or number > snapshot) and files.is_complete(self._spark, folder):
-                live[number] = folder
-        return live
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        self._merge(rows).write.parquet(folder, mode="overwrite")
-        self._own_folders.add(folder)
+        if version != newest + 1:
+            raise ValueError(f"{self.path} expects batch {newest}, not {batch_id}; it has lost its checkpoint or data")
+        live = self._covering(newest)
+        if folded := [earlier for earlier in live if earlier not in self._covering(version)]:
+            rows = self._scan(folded).unionByName(rows)
+            # What earlier folds replaced has had no new readers since. Versions of earlier runs are left alone.
+            for replaced in self._written.difference(live):
+                files.remove_own_folder(self._spark, _folder(self.path, replaced))
+            self._written.intersection_update(live)
+        self._write(rows, version)
+        self._written.add(version)
+
+    def _covering(self, version: int) -> list[int]:
+        """The versions that between them hold every batch up to `version` exactly once."""
+        versions, span = [], 1
+        while version > 0:
+            versions.append(version)
+            while version % (span * self._fold_every) == 0:
+                span *= self._fold_every
+            version -= span
+        return versions
+
+    def _scan(self, versions: list[int]) -> DataFrame:
+        if not versions:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*[_folder(self.path, version) for version in versions])
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        self._merge(rows).write.parquet(_folder(self.path, version), mode="overwrite")

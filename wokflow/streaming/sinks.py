@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wokflow.sources.appends import read_or_empty
-from wokflow.sources.topics import to_kafka_rows
+from wokflow.sources.topics import kafka_writer
 from wokflow.sources.versions import MergedTable
 
 # Unset, a stream works off what has arrived and stops. Set to an interval such as "10 seconds", it runs on.
@@ -64,5 +64,5 @@ def to_merged_table(stream: DataFrame, table: MergedTable, prepare: Transform =
 
 
 def to_kafka(records: DataFrame, servers: str, path: str) -> None:
-    """Send records to their Kafka topics, which works at least once only. Needs Spark's Kafka connector."""
-    _run(records, to_kafka_rows(records).writeStream.format("kafka").option("kafka.bootstrap.servers", servers), path)
+    """Send records to their Kafka topics. Kafka's sink may send a batch again after a stop."""
+    _run(records, kafka_writer(records, servers), path)
