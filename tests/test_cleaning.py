@@ -92,6 +92,13 @@ def test_long_texts_are_processed_whole(spark):
     assert apply_to(spark, numerals.spell_numbers, ["12克" * size]) == ["十二克" * size]
 
 
+def test_long_dictionary_with_repeated_keys(spark):
+    literal = "{" + ", ".join(f"'{line * 7 % 60_001}': '{line}'" for line in range(100_000)) + "}"
+    pairs = plain.decode_dictionary(literal)
+    expected = {"names": list(pairs), "amounts": list(pairs.values())}
+    assert apply_to(spark, literals.decode_dictionary, [literal]) == [expected]
+
+
 def test_export_literals_are_decoded(spark, tables):
     expected = []
     for row in tables.rows("recipes_csv"):

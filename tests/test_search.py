@@ -1,6 +1,8 @@
 """Personalised search on a catalogue small enough to rank by hand."""
 
+import itertools
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from tests.support.compare import assert_same_rows, pick, ranked_lists, rows_of
 from tests.support.tables import Tables, march
 from wokflow.plans import search
+from wokflow.plans.search_sql import INGREDIENT_ANSWERS
 from wokflow.plans.streams_sql import EXACT_SEARCH_REACH
 from wokflow.sources.tables import Inputs
 
@@ -50,6 +53,30 @@ def test_preferred_recipes_come_first_and_others_fill_up(spark, tomatoes):
     }
 
 
+@pytest.mark.parametrize("max_styles", [1_000, 2], ids=["liked shelves", "all shelves"])
+def test_shortlists_are_exact_when_styles_and_codes_overlap_heavily(spark, scratch, monkeypatch, max_styles):
+    monkeypatch.setattr("wokflow.operators.search._MAX_STYLES", max_styles)
+    chance, foods = random.Random(1), "米麵肉魚蛋菜"
+    documents = [
+        {
+            "doc_id": doc_id,
+            "recipe_id": chance.randrange(60),
+            "subcategory_id": chance.choice([None, *range(5, 15)]),
+            "ingredients": [{"ingredient": food} for food in chance.sample(foods, 2)],
+            "likes_text": chance.choice([None, None, "1", "2"]),
+            "views_text": "0",
+        }
+        for doc_id in range(150)
+    ]
+    styles = {f"U{user}": [str(style) for style in chance.sample(range(5, 15), user % 5)] for user in range(80)}
+    asked = enumerate(itertools.product(styles, foods))
+    scratch.add("recipes_keyed", documents)
+    scratch.add("ingredient_codes", [dict(ingredient=food, food_code=chance.choice("ABCDEFGH")) for food in foods * 2])
+    scratch.add("user_profiles", [{"user_id": user, "styles": repr(liked)} for user, liked in styles.items()])
+    scratch.add("bot_events", [dict(event_id=n, kind="text", user_id=user, payload=food) for n, (user, food) in asked])
+    assert_same_rows(search.recommend_by_ingredient(spark, scratch.folder), scratch.sql(INGREDIENT_ANSWERS))
+
+
 def test_one_user_and_ingredient(spark, tomatoes):
     (rows,) = ranked_lists(search.recommend_for_requests(spark, tomatoes, "korean", "番茄"), "user_id").values()
     assert [(row["subcategory_id"], row["preferred"]) for row in rows[:3]] == [(61, True), (None, False), (60, False)]

@@ -45,6 +45,21 @@ def mean_vector(vectors: str, size: int) -> Column:
     return F.expr(f"array({', '.join(f'float(avg({vectors}[{axis}]))' for axis in range(size))})")
 
 
+def _last_amounts(names: Column, amounts: Column) -> Column:
+    """Each distinct name's last amount, in the order of first mention. Sorting avoids a search per name."""
+
+    def from_runs(lines: Column) -> Column:
+        def run_ends(step: int) -> Column:
+            return F.filter(lines, lambda line, index: ~line["name"].eqNullSafe(F.get(lines, index + step)["name"]))
+
+        runs = F.arrays_zip(run_ends(-1)["place"].alias("place"), run_ends(1)["amount"].alias("amount"))
+        return F.sort_array(runs)["amount"]
+
+    places = F.sequence(F.lit(1), F.array_size(names))
+    lines = F.arrays_zip(names.alias("name"), places.alias("place"), amounts.alias("amount"))
+    return bind(F.sort_array(lines), from_runs)
+
+
 def pair_up(names: Column, amounts: Column) -> Column:
     """Pair two lists up to the shorter one, as a struct of `names` and `amounts`.
 
@@ -55,8 +70,7 @@ def pair_up(names: Column, amounts: Column) -> Column:
         size = F.least(F.array_size(lists["names"]), F.array_size(lists["amounts"]))
         keys, values = F.slice(lists["names"], 1, size), F.slice(lists["amounts"], 1, size)
         distinct = F.array_distinct(keys)
-        latest = F.transform(distinct, lambda key: F.get(values, size - F.array_position(F.reverse(keys), key)))
-        merged = F.when(F.array_size(distinct) == size, values).otherwise(latest)
+        merged = F.when(F.array_size(distinct) == size, values).otherwise(_last_amounts(keys, values))
         return F.struct(distinct.alias("names"), merged.alias("amounts"))
 
     return bind(F.struct(names.alias("names"), amounts.alias("amounts")), merge_repeats)

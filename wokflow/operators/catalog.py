@@ -30,8 +30,9 @@ def coded_spellings(codes: DataFrame) -> DataFrame:
 
 def with_food_codes(recipes: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the sorted `food_codes` of each recipe's `ingredients`."""
-    names, food_codes = as_structs("ingredients", "ingredient"), F.sort_array(F.collect_set("food_code"))
-    return lookup_each(recipes, ["recipe_id"], names, coded_spellings(codes), "ingredient", food_codes=food_codes)
+    named = recipes.withColumn("names", as_structs("ingredients", "ingredient"))
+    food_codes = F.sort_array(F.collect_set("food_code"))
+    return lookup_each(named, ["recipe_id"], "names", coded_spellings(codes), "ingredient", food_codes=food_codes)
 
 
 def merge_entries(entries: DataFrame) -> DataFrame:

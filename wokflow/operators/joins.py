@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wokflow.functions.arrays import or_empty
 from wokflow.operators.sizing import estimated_bytes
 from wokflow.session import materialize
 
@@ -44,18 +45,20 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
 
 
 def lookup_each(
-    rows: DataFrame, keys: Sequence[str], items: Column, table: DataFrame, on: str, **summaries: Column
+    rows: DataFrame, keys: Sequence[str], items: str, table: DataFrame, on: str, **summaries: Column
 ) -> DataFrame:
-    """Look up each of a row's `items` in `table`, and add the `summaries` of what was found to the row.
+    """Look up each of a row's `items` in `table`, and replace that column with `summaries` of what was found.
 
-    `items` is a list of structs with the field `on`, `summaries` are aggregates over their fields and
-    the table's columns, and `keys` identify a row. A row without items is summarised from one of nulls.
+    `items` holds structs with the field `on`, `summaries` are aggregates over their fields and the
+    table's columns, and `keys` identify a row. A row without items is summarised from one of nulls.
     The row's other columns ride along on its first item, so `rows` is computed and shuffled only once.
     """
-    carried = F.when(F.coalesce("_index", F.lit(0)) == 0, F.struct(*rows.columns))
-    single = rows.select("*", F.posexplode_outer(items).alias("_index", "_item"))
-    found = lookup(single.select(*keys, "_item.*", carried.alias("_row")), table, [on], "left")
+    # Zipping pads with nulls, and the list of one row skips them. Selecting the row beside the exploded items,
+    # or picking it with `first`, would copy it once per item.
+    kept = [name for name in rows.columns if name != items]
+    with_row = F.arrays_zip(or_empty(items).alias("_item"), F.array(F.struct(*kept)).alias("_row"))
+    found = lookup(rows.select(*keys, F.inline(with_row)).select(*keys, "_item.*", "_row"), table, [on], "left")
     regrouped = found.groupBy(*keys).agg(
-        F.first("_row", ignorenulls=True).alias("_row"), *[value.alias(name) for name, value in summaries.items()]
+        F.collect_list("_row")[0].alias("_row"), *[value.alias(name) for name, value in summaries.items()]
     )
-    return regrouped.select(*[name if name in keys else f"_row.{name}" for name in rows.columns], *summaries)
+    return regrouped.select(*[name if name in keys else f"_row.{name}" for name in kept], *summaries)

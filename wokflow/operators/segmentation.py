@@ -156,6 +156,6 @@ class Segmenter:
     def _with_entries(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Give each row the list entries that occur in its text."""
         substrings = [F.regexp_extract_all("_text", F.lit(f"(?=([^ ]{{{size}}}))")) for size in self._lengths]
-        candidates = as_structs(F.array_distinct(F.concat(*substrings)), "word")
+        rows = rows.withColumn("_candidates", as_structs(F.array_distinct(F.concat(*substrings)), "word"))
         entries = self._entries.select("word", F.struct("word", "freq").alias("entry"))
-        return lookup_each(rows, keys, candidates, entries, "word", _entries=F.collect_list("entry"))
+        return lookup_each(rows, keys, "_candidates", entries, "word", _entries=F.collect_list("entry"))
