@@ -12,6 +12,7 @@ from tests.support.compare import assert_same_rows, ranked_lists, rows_of
 from wokflow.operators import neighbours
 from wokflow.operators.similar_texts import similar_documents
 from wokflow.plans import embeddings, keywords
+from wokflow.sources.tables import read_table
 
 MATCH_COLUMNS = ["id", "rank", "match", "score"]
 
@@ -71,6 +72,13 @@ def test_approximate_neighbours_are_nearly_as_close(spark, tables, cosines):
     assert fmean(row["score"] for row in found) >= fmean(row["score"] for row in best_matches(cosines, 10)) - 0.05
 
 
+def test_sample_vectors_filed_in_small_cells(spark, tables, cosines):
+    vectors = read_table(spark, tables.folder, "embeddings").toDF("id", "vector")
+    found = rows_of(neighbours.nearly_nearest_by_cosine(vectors, cell_rows=16))
+    _assert_true_scores_in_order(found, cosines, 10)
+    assert 0 < _total(best_matches(cosines, 10)) - _total(found) <= 0.05 * len(found)
+
+
 def test_approximate_neighbours_across_many_tiles(spark):
     vectors = _random_vectors(1_500, 16, seed=2) | {-1: [1.0], -2: [-2.0]}
     vectors.update(dict.fromkeys(range(0, 1_500, 3), vectors[1]))
@@ -101,6 +109,15 @@ def test_similar_recipes(spark, tables, corpora):
     assert _total(found) >= 0.9 * _total(best_matches(scores, 5))
 
 
+def test_sample_descriptions_compared_in_small_blocks(spark, corpora):
+    owners = {key: corpora.export[key]["recipe_id"] for key in corpora.keywords}
+    rows = zip(owners, owners.values(), corpora.keywords.values())
+    found = rows_of(similar_documents(spark.createDataFrame(rows, ["id", "owner", "terms"]), block_rows=32))
+    scores = _text_cosines(corpora.keywords, owners)
+    _assert_true_scores_in_order(found, scores, 5)
+    assert _total(found) >= 0.9 * _total(best_matches(scores, 5))
+
+
 def test_similar_texts_across_many_blocks_when_a_third_are_copies(spark):
     chance = np.random.default_rng(5)
     documents = {key: [f"{key % 40}-{term}" for term in chance.integers(12, size=6)] + ["salt"] for key in range(1_200)}

@@ -26,8 +26,9 @@ from wokflow.session import materialize
 
 NEGATIVES_PER_PAIR = 5
 
+# Each kind of vector gets all its passes, in half of these turns. Steps shrink evenly from the first to none.
 _ALTERNATIONS = 6
-_FIRST_STEP = 0.1
+_FIRST_STEP = 0.06
 
 # Negatives come from one pool of about this many draws from the vocabulary, which every shard is sent.
 _NOISE_POOL = 4_096
@@ -108,7 +109,7 @@ class SkipGram:
         needs = materialize(_needs(pairs, words, n_shards))
 
         model = words.select("word", "noise_draws", self._random_vector("fixed"), self._random_vector("moving"))
-        steps = np.linspace(_FIRST_STEP, 0, self.passes, endpoint=False, dtype=np.float32)
+        steps = np.linspace(_FIRST_STEP, 0, 2 * self.passes, endpoint=False, dtype=np.float32)
         for turn, own_steps in enumerate(np.array_split(steps, _ALTERNATIONS)):
             model = _fit_shards(pairs, needs.join(model, "word"), n_shards, own_steps, [self.seed, turn])
             if n_words > self.shard_pairs:
