@@ -10,12 +10,12 @@ LARGEST, SMALLEST = 2**63 - 1, -(2**63)
 # Texts that file formats, trimming and null handling tend to get wrong.
 TEXTS = [
     "", " ", " padded ", "NA", "null", "\\N", "1.20", "#note", 'say "hi", twice', '""', "back\\", '\\"', "tab\tbed",
-    "two\nlines", "two\r\nlines", "lone\rreturn", "ends\n", "﻿marked", "nul\0byte", "😀", "￮", "𩵚魠魚",
+    "two\nlines", "two\r\nlines", "lone\rreturn", "ends\n", "\ufeffmarked", "nul\0byte", "😀", "\uffee", "𩵚魠魚",
 ]
 
 # Prose with brackets, numbers and characters of many kinds.
 PROSE = [
-    "蛋(大)和鹽(少許)巴", "（全形）Ａ１　～。½", "(a\n)b(c\rd)e)(", "((((巢狀))", "測試番茄測試番茄ＯＫ茶ΣΑΣ", "é_²Ⅳ❤️",
+    "蛋(大)和鹽(少許)巴", "（全形）Ａ１\u3000～。½", "(a\n)b(c\rd)e)(", "((((巢狀))", "測試番茄測試番茄ＯＫ茶ΣΑΣ", "e\u0301_²Ⅳ❤\ufe0f",
     "0 10 105 110 100200 1000000001 10001000 0012 1234567890123", "1.5.2 1/4/8 3.5/7 70% 1/2% 0.050%", "一匙一匙",
 ]
 
@@ -185,7 +185,7 @@ def awkward_rows() -> dict[str, list[dict]]:
         "recipes_csv": _recipes_csv(),
         "recipe_themes": [
             {"recipe_id": recipe_id, "recipe_name": name, "theme": theme}
-            for recipe_id, name, theme in [(SMALLEST, "😀", 0), (SMALLEST, "￮", 0), (-101, None, 1), (-9, "x", 5)]
+            for recipe_id, name, theme in [(SMALLEST, "😀", 0), (SMALLEST, "\uffee", 0), (-101, None, 1), (-9, "x", 5)]
         ],
         "user_profiles": [
             {"user_id": user, "user_name": user, "styles": styles, "submitted": march(8 + index % 3).date()}
@@ -199,7 +199,7 @@ def awkward_rows() -> dict[str, list[dict]]:
         "food_facts": [{"food_code": "T1", "kcal": 20.0, "fat": 0.0, "portions": portions}, {"food_code": "T2"}],
         "word_lists": [
             *[{"list_name": "dictionary", "word": word, "freq": frequency} for word, frequency in words],
-            *[{"list_name": "stop", "word": word} for word in ("　", "測試 ", "巴")],
+            *[{"list_name": "stop", "word": word} for word in ("\u3000", "測試 ", "巴")],
             {"list_name": "other", "word": "番茄測試", "freq": 10**6},
         ],
         "embeddings": _numbered("vec_id", [{"embedding": vector} for vector in vectors]),

@@ -12,12 +12,12 @@ from wokflow.functions import arrays, counts, literals, numerals, text, urls
 from wokflow.plans import cleaning
 
 EXAMPLES = {
-    text.to_half_width: {"Ａ１（蛋）　～。½": "A1(蛋) ~。½", None: None},
+    text.to_half_width: {"Ａ１（蛋）\u3000～。½": "A1(蛋) ~。½", None: None},
     text.strip_brackets: {"蛋(大)和鹽(少許)巴": "蛋巴", "(a\n)b(c\rd)": "(a\n)b"},
     text.strip_characters: {"番茄 2顆, OK_½!": "番茄顆_½"},
     text.strip_step_number: {"1. 切丁": "切丁", "10. 2. 上桌": "2. 上桌", "1.5杯": "1.5杯"},
     text.clean_ingredient_name: {"【Ａ】雞蛋（大）": "雞蛋", "糖100g": "糖", "BBQ": None, "(A)蛋(小)": None},
-    text.tidy: {"\xa0 湯\n麵 好　": "湯麵 好", " ": ""},
+    text.tidy: {"\xa0 湯\n麵 好\u3000": "湯麵 好", " ": ""},
     text.parse_id: {"007": 7, "1" * 19: None, "-1": None, "1\n": None},
     counts.parse_likes: {"1,234": 1234, "1.2": 12000, "1.13": 11300, "0": 0, "n/a": None, " 1": None},
     counts.parse_views: {"3.5 萬次": 35000, "2 萬": 20000, "8,765 次": 8765, "3.5萬次": None},

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from wokflow.operators.joins import broadcast_if_small, lookup
 from wokflow.operators.ranking import number_rows, rank_all, sample_exactly
 from wokflow.plans import chat, cleaning, crawl, keywords, nutrition, ratings, search
@@ -145,6 +145,17 @@ def test_retried_tasks_lose_and_double_nothing(spark, out_dir):
     assert_same_rows(spark.read.parquet(out_dir), rows)
 
 
+@pytest.mark.parametrize("job", [search.ingredient_search, keywords.keyword_vectors], ids=lambda job: job.__name__)
+def test_results_outlive_everything_that_executors_hold(spark, tables, job):
+    result = job(spark, tables.folder)
+    before = rows_of(result)
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result, before)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.rglob("part-*"))

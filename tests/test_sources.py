@@ -6,12 +6,13 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.awkward import TEXTS
 from tests.support.compare import assert_same_rows, rows_of
 from wokflow.plans import chat, cleaning, embeddings, keywords, store
 from wokflow.sources.appends import append_new
-from wokflow.sources.csv_files import read_csv, write_csv
+from wokflow.sources.csv_files import MULTILINE_SETTING, read_csv, write_csv
 from wokflow.sources.database import Database
 from wokflow.sources.documents import restore_backup
 from wokflow.sources.rating_files import read_rating_files, write_rating_files
@@ -87,6 +88,16 @@ def test_rating_files_round_trip(spark, tables, out_dir):
     assert_same_rows(read_rating_files(spark, out_dir), tables.rows("rating_log"))
 
 
+def test_one_large_rating_file_can_be_split_among_tasks(spark, tmp_path):
+    file = tmp_path / "day.csv"
+    file.write_text("user_id,recipe_id,rating,ts\n" + '"U,1",7,5,2024-03-02 12:00:00\n' * 400_000)
+    session = spark.newSession()
+    session.conf.set(MULTILINE_SETTING, "false")
+    log = read_rating_files(session, str(file))
+    assert log.select(F.spark_partition_id()).distinct().count() > 1
+    assert log.groupBy("user_id", "rating").count().collect() == [("U,1", 5, 400_000)]
+
+
 def test_backup_written_twice_restores_the_store(spark, tables, out_dir):
     for _ in range(2):
         store.backup_recipes_json(spark, tables.folder, out_dir)

@@ -186,7 +186,7 @@ def first_fetched_images(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
     images = fetches.where((F.col("kind") == "image") & F.col("image_bytes").isNotNull())
     per_url = top_k(images.select("site", "url", *earliest), ["site", "url"], earliest, 1).drop("rank")
     winners = top_k(lookup(wanted, per_url, ["site", "url"]), IMAGE_KEY, earliest, 1).select(*IMAGE_KEY, "fetch_id")
-    return lookup(winners, images.select("fetch_id", "image_bytes"), ["fetch_id"])
+    return winners.join(images.select("fetch_id", "image_bytes"), "fetch_id").select(*winners.columns, "image_bytes")
 
 
 def pending_fetches(navigation: DataFrame, recipe_pages: DataFrame, fetches: DataFrame) -> DataFrame:

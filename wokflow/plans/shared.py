@@ -7,6 +7,7 @@ from wokflow.operators.segmentation import Segmenter
 from wokflow.operators.sites import SITES
 from wokflow.sources import serving
 from wokflow.sources.tables import Inputs, Source, read_dictionary_words, read_stop_words, read_table
+from wokflow.streaming.upserts import catalog_table
 
 
 def current_pages(spark: SparkSession, inputs: Source, kind: str, *sites: str) -> DataFrame:
@@ -24,9 +25,12 @@ def derive_catalog(spark: SparkSession, inputs: Source) -> DataFrame:
 
 
 def load_catalog(spark: SparkSession, inputs: Source) -> DataFrame:
-    """The serving catalogue that `inputs` names, or else one derived from the recipe store."""
+    """The built or streamed catalogue that `inputs` names, or else one derived from the recipe store."""
     folder = Inputs.of(inputs).catalog
-    return serving.read_catalog(spark, folder) if folder else derive_catalog(spark, inputs)
+    if folder is None:
+        return derive_catalog(spark, inputs)
+    streamed = catalog_table(spark, folder)
+    return streamed.read() if streamed.exists() else serving.read_catalog(spark, folder)
 
 
 def routed_texts(spark: SparkSession, inputs: Source) -> DataFrame:

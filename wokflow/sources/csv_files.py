@@ -17,14 +17,17 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Values may span lines, which makes each file one task. Set to "false", very large files are split among tasks.
+MULTILINE_SETTING = "spark.wokflow.csv.multiline"
+
 # A null is written as an empty field and empty text as "". Spark reads both as null unless its
 # null marker is some text that no field holds; the marker itself never reaches a file.
-READ_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "nullValue": "null-3f9c1e7a5b2d4c68",
-}
+_NULL_MARKER = "null-3f9c1e7a5b2d4c68"
+
+
+def read_options(spark: SparkSession) -> dict[str, str]:
+    multiline = spark.conf.get(MULTILINE_SETTING, "true")
+    return {"header": "true", "escape": '"', "multiLine": multiline, "nullValue": _NULL_MARKER}
 
 
 def _is_nested(field: StructField) -> bool:
@@ -39,7 +42,7 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = (), mod
 
 def _reader(spark: SparkSession, path: str) -> DataFrameReader:
     """Left to detect Windows line ends by itself, Spark would also turn those inside values into line feeds."""
-    reader = spark.read.options(**READ_OPTIONS)
+    reader = spark.read.options(**read_options(spark))
     header = spark.read.text(path, lineSep="\n").first() if files.is_file(spark, path) else None
     return reader.option("lineSep", "\r\n") if header and header.value.endswith("\r") else reader
 
@@ -48,8 +51,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = N
     """Read a CSV file or folder; a byte-order mark is accepted.
 
     With a `schema`, its nested columns are decoded from JSON text. Without one, Spark infers the
-    types in an extra pass. Values may span lines, which makes each file one task; pass
-    `multiLine="false"` to split very large files that are known to have no such values.
+    types in an extra pass.
     """
     reader = _reader(spark, path).options(**options)
     if schema is None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wokflow.sources import files
-from wokflow.sources.csv_files import READ_OPTIONS, read_csv, write_csv
+from wokflow.sources.csv_files import read_csv, read_options, write_csv
 from wokflow.sources.schemas import SCHEMAS
 
 RATING_COLUMNS = ["user_id", "recipe_id", "rating", "ts"]
@@ -36,7 +36,7 @@ def stream_rating_files(spark: SparkSession, folder: str, run_date: datetime.dat
     later, which may still be growing, are left for later runs.
     """
     path = folder if run_date is None else _closed_days(spark, folder, run_date)
-    reader = spark.readStream.options(**READ_OPTIONS, **KEEP_LATE_FILES, recursiveFileLookup="true")
+    reader = spark.readStream.options(**read_options(spark), **KEEP_LATE_FILES, recursiveFileLookup="true")
     return reader.csv(path, schema=SCHEMAS["rating_log"]).select(*RATING_COLUMNS)
 
 

@@ -64,6 +64,9 @@ class MergedTable:
         self._merge, self._fold_every = merge, fold_every
         self._written: set[int] = set()
 
+    def exists(self) -> bool:
+        return _newest_finished(self._spark, self.path) is not None
+
     def read(self) -> DataFrame:
         versions = self._covering(_newest_finished(self._spark, self.path) or 0)
         versions += [0] if files.is_complete(self._spark, _folder(self.path, 0)) else []
@@ -71,7 +74,7 @@ class MergedTable:
 
     def start_from(self, rows: DataFrame) -> None:
         """Give a new table its first rows; one that already has any is left as it is."""
-        if _newest_finished(self._spark, self.path) is None:
+        if not self.exists():
             self._write(rows, 0)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
