@@ -161,6 +161,7 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     before = set(shared.rglob("part-*"))
     stored = materialize(spark.range(3))
     assert set(shared.rglob("part-*")) - before and stored.count() == 3
+    assert shared_folder(spark) == shared_folder(spark)
 
 
 def test_cluster_without_shared_storage_is_refused():

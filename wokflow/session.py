@@ -48,13 +48,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session on a single machine may leave the setting out and get a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if configured and not current.startswith(f"{files.full_name(spark, configured)}/"):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         own = f"file://{tempfile.gettempdir()}/wokflow-{uuid.uuid4().hex}"
-        context.setCheckpointDir(folder or files.make_temporary_folder(spark, own))
+        context.setCheckpointDir(files.make_temporary_folder(spark, own))
     return context.getCheckpointDir()
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wokflow.session import side_by_side
+
 CATALOG_SCHEMA = (
     "recipe_id bigint, recipe_name string, image_url string, total bigint,"
     " ingredients array<string>, food_codes array<string>, subcategory_ids array<bigint>"
@@ -19,8 +21,11 @@ def write_catalog(catalog: DataFrame, folder: str) -> None:
         "recipe_popularity": ["total"],
         "recipe_images": ["image_url"],
     }
-    for name, columns in flat_tables.items():
-        stored.select("recipe_id", *columns).write.parquet(f"{folder}/{name}", mode="overwrite")
+
+    def write(name: str) -> None:
+        stored.select("recipe_id", *flat_tables[name]).write.parquet(f"{folder}/{name}", mode="overwrite")
+
+    side_by_side(catalog.sparkSession, write, flat_tables)
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
