@@ -41,6 +41,11 @@ def test_csv_with_a_byte_order_mark_and_inferred_types(spark, tmp_path):
     assert read_csv(spark, str(tmp_path / "export.csv")).select("id", "name").collect() == [(1, "湯\r\n麵"), (2, "NA")]
 
 
+def test_csv_with_mixed_line_ends_loses_no_row(spark, tmp_path):
+    (tmp_path / "mixed.csv").write_bytes(b"id,name\r\n1,a\n2,b\r\n3,c\n")
+    assert read_csv(spark, str(tmp_path / "mixed.csv")).collect() == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_jobs_take_the_export_and_word_lists_as_plain_files(spark, tables, tmp_path):
     export = tables.rows("recipes_csv")
     with open(tmp_path / "export.csv", "w", encoding="utf-8-sig", newline="") as file:
