@@ -41,10 +41,18 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = (), mod
 
 
 def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """Left to detect Windows line ends by itself, Spark would also turn those inside values into line feeds."""
-    reader = spark.read.options(**read_options(spark))
+    """Name the line end of a file whose header has a Windows one; left to detect it, Spark rewrites it inside values.
+
+    If some rows end in a bare line feed, they would run together. Such a file is split at line feeds
+    instead, which keeps every row but costs unquoted values their trailing white space.
+    """
+    options = read_options(spark)
     header = spark.read.text(path, lineSep="\n").first() if files.is_file(spark, path) else None
-    return reader.option("lineSep", "\r\n") if header and header.value.endswith("\r") else reader
+    if header is None or not header.value.endswith("\r"):
+        return spark.read.options(**options)
+    windows = spark.read.options(**options, lineSep="\r\n")
+    mixed = spark.read.options(**options, lineSep="\n", ignoreTrailingWhiteSpace="true")
+    return windows if windows.csv(path).count() >= mixed.csv(path).count() else mixed
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None, **options: str) -> DataFrame:
