@@ -5,7 +5,8 @@ import dataclasses
 import datetime
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,14 +15,22 @@ from wokflow.session import build_session
 from wokflow.sources.csv_files import write_csv
 from wokflow.sources.tables import Inputs
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (crawl, store, cleaning, nutrition, keywords, embeddings, search, chat, ratings, streams)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that `modules` define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
-# How the command line spells each parameter that some job has.
+JOBS = jobs_in(crawl, store, cleaning, nutrition, keywords, embeddings, search, chat, ratings, streams)
+
+# How the command line spells the parameters that are not plain text under their own name.
 _JOB_OPTIONS = {
     "out_dir": ("--output", {"required": True, "metavar": "FOLDER", "help": "where the job keeps what it writes"}),
     "k": ("-k", {"type": int, "help": "how many clusters, or recipes per user"}),
@@ -48,11 +57,15 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _own_parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     repeatable = {"action": "append", "type": _assignment, "default": []}
     common.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting, which overrides our own", **repeatable)
@@ -60,25 +73,25 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--input", metavar="FOLDER", help="folder of <table>.parquet tables")
     inputs.add_argument("--table", metavar="NAME=PATH", help="a Parquet path, or database:NAME", **repeatable)
     for name, purpose in _LOCATIONS.items():
-        inputs.add_argument(f"--{name.replace('_', '-')}", help=purpose)
+        inputs.add_argument(_flag(name), help=purpose)
     result = common.add_argument_group("result")
     result.add_argument("--result", metavar="FOLDER", help="a new folder for the rows returned; else a few are shown")
     result.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
 
     parser = argparse.ArgumentParser(prog="wokflow", description="Recipe data jobs on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, parents=[common], help=purpose.splitlines()[0], description=purpose)
         for parameter in _own_parameters(job):
-            flag, settings = _JOB_OPTIONS[parameter.name]
+            flag, settings = _JOB_OPTIONS.get(parameter.name, (_flag(parameter.name), {}))
             command.add_argument(flag, dest=parameter.name, default=parameter.default, **settings)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = _parser().parse_args(argv)
-    job = JOBS[given.job]
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    given = _parser(jobs).parse_args(argv)
+    job = jobs[given.job]
     inputs = Inputs(given.input, dict(given.table), **{name: getattr(given, name) for name in _LOCATIONS})
     options = {parameter.name: getattr(given, parameter.name) for parameter in _own_parameters(job)}
     result = job(build_session(settings=dict(given.conf)), inputs, **options)

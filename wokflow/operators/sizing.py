@@ -13,12 +13,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, bytes_per_core: int = _SMALL_INPUT_BYTES_PER_CORE) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work; a large one is left as it is."""
     if frame.isStreaming:
         return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if estimated_bytes(frame) < cores * _SMALL_INPUT_BYTES_PER_CORE else frame
+    return frame.repartition(cores) if estimated_bytes(frame) < cores * bytes_per_core else frame
 
 
 def fitting_partitions(rows: int, smallest: int, largest: int) -> int:

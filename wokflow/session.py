@@ -66,6 +66,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table: readers skip unused columns, and Spark knows its true size.
+
+    A checkpoint keeps the estimate of the plan that made it, which a loop of joins inflates without bound.
+    """
+    spark = frame.sparkSession
+    path = f"{output_folder(spark, None)}/rows"
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table. The limit tells the optimizer so, and no task ever runs for it."""
     return spark.createDataFrame([], schema).limit(0)
