@@ -148,11 +148,29 @@ def test_planted_keyword_groups_are_found(spark):
     rows = [(group, [f"{group}a", f"{group}b", f"{group}-{own}"]) for group in range(4) for own in range(30)]
     rows = [(key, *row) for key, row in enumerate(rows + [(4, [])] * 60)]
     documents = spark.createDataFrame(rows, "id int, planted int, keywords array<string>")
-    clusters = grouped(clustering.cluster_keywords(documents, "id", k=5), "cluster")
+    clusters = grouped(clustering.cluster_keywords(documents, k=5), "cluster")
     found = sorted(sorted({row["planted"] for row in members}) for members in clusters.values())
     assert found == [[0], [1], [2], [3], [4]]
 
 
 def test_elbow_skips_sizes_above_the_number_of_distinct_points(spark):
     documents = spark.createDataFrame(enumerate([["a", "b"], ["b", "a"], ["c"], []]), "id int, keywords array<string>")
-    assert {row.k: row.sse for row in clustering.keyword_elbow(documents, "id", sizes=[3, 4]).collect()} == {3: 0}
+    assert {row.k: row.sse for row in clustering.keyword_elbow(documents, sizes=[3, 4]).collect()} == {3: 0}
+
+
+def test_no_two_of_very_many_keywords_share_a_coordinate(spark):
+    # Two groups of 15,000 documents, each with ten keywords of its own. Any shared coordinate would lower the errors.
+    own = "transform(sequence(1, 10), n -> concat(id, '-', n))"
+    documents = spark.range(30_000).selectExpr(f"array_append({own}, concat('group', id % 2)) AS keywords")
+    (row,) = clustering.keyword_elbow(documents, sizes=[2]).collect()
+    assert (row.total_ss, row.sse) == (300_000 - 10 + 15_000, 300_000 - 20)
+
+
+def test_unsettled_fits_are_errors(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(clustering, "_ATTEMPTS", 1)
+    rows = spark.range(50).selectExpr("id", "array(string(id)) AS keywords", "sqrt(id) AS measure")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clustering.cluster_keywords(rows, k=3)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clustering.cluster_measures(rows, "id", ["measure"], k=20)

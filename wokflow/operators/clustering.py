@@ -1,29 +1,22 @@
-"""Repeatable k-means over nutrient totals and keyword vectors. MLlib fits all rows; nothing is sampled."""
+"""Repeatable k-means over dense points, by MLlib, and over keyword sets. All rows are fitted; nothing is sampled."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wokflow.functions.arrays import sorted_set
 from wokflow.operators.joins import lookup
 from wokflow.operators.ranking import top_rows
+from wokflow.operators.set_means import cluster_sets
 from wokflow.operators.sizing import fitting_partitions
-from wokflow.operators.tfidf import keyword_vectors
-from wokflow.session import materialize, side_by_side
+from wokflow.session import materialize, no_rows, side_by_side, store
 
-MAX_ITERATIONS = 300
+MAX_ITERATIONS = 1_000
 ELBOW_SIZES = tuple(range(10, 101, 10))
 
-# MLlib sends dense centres to every executor. Beyond this many keywords, 200 MB for a hundred centres,
-# keywords share coordinates, as in feature hashing.
-MAX_DIMENSIONS = 250_000
-
 # A misplaced centre does most harm where there are few, so a small fit is started until this many were tried.
 _CENTRES_TRIED = 20
 _ATTEMPTS = 10
@@ -37,16 +30,16 @@ class _Points:
         self.rows = materialize(rows.repartition(partitions, key).sortWithinPartitions(key))
         self.n_distinct = self.rows.select("point").distinct().count()
 
-    def cluster(self, k: int, seed: int, fill_all: bool = True) -> DataFrame:
-        """Add a `cluster` below `k`. With `fill_all`, a fit that leaves a cluster empty is tried again."""
+    def cluster(self, k: int, seed: int) -> DataFrame:
+        """Add a `cluster` below `k`. A fit that does not settle or leaves a cluster empty is tried again."""
         if self.n_distinct <= k:
             alone = top_rows(self.rows.select("point").distinct(), ["point"], k, rank="cluster")
             return lookup(self.rows.drop("features"), alone.withColumn("cluster", F.col("cluster") - 1), ["point"])
         for attempt in range(_ATTEMPTS):
             model = self._best_fit(k, seed + attempt * _CENTRES_TRIED, seeding_steps=2 + attempt)
-            if not fill_all or sum(size > 0 for size in model.summary.clusterSizes) == k:
-                break
-        return model.transform(self.rows).drop("features")
+            if model.summary.numIter < MAX_ITERATIONS and sum(size > 0 for size in model.summary.clusterSizes) == k:
+                return model.transform(self.rows).drop("features")
+        raise RuntimeError(f"k-means did not settle on {k} clusters in {_ATTEMPTS} attempts")
 
     def _best_fit(self, k: int, seed: int, seeding_steps: int) -> KMeansModel:
         def fit(start: int) -> KMeansModel:
@@ -84,58 +77,29 @@ def cluster_points(located: DataFrame, key: str, dimensions: int, k: int, seed:
     return clustered.join(F.broadcast(means), "cluster").select(key, "cluster", distance.alias("distance"))
 
 
-def _ones_at(size: Column, indices: Column) -> Column:
-    """A sparse MLlib vector. No built-in makes one, but the JSON reader does, which keeps this in the JVM."""
-    values = F.array_repeat(F.lit(1.0), F.array_size(indices))
-    stored = F.struct(F.lit(0).alias("type"), size.alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
-
-
-def _keyword_points(documents: DataFrame, key: str) -> _Points:
-    located = materialize(documents.withColumn("point", sorted_set("keywords")))
-    indices = sorted_set(F.transform("indices", lambda index: index % MAX_DIMENSIONS))
-    features = _ones_at(F.least("dimension", F.lit(MAX_DIMENSIONS)), indices).alias("features")
-    return _Points(keyword_vectors(located, [key]).select(*located.columns, features), key, located.count())
-
+def _distinct_sets(documents: DataFrame) -> DataFrame:
+    return store(documents.groupBy(sorted_set("keywords").alias("point")).agg(F.count("*").alias("weight")))
 
-def cluster_keywords(documents: DataFrame, key: str, k: int = 100, seed: int = 1) -> DataFrame:
-    """Add the `cluster` of each document's bag of `keywords`."""
-    return _keyword_points(documents, key).cluster(k, seed).drop("point")
 
+def cluster_keywords(documents: DataFrame, k: int = 100) -> DataFrame:
+    """Add the `cluster` of each document's bag of `keywords`; there are no more clusters than distinct bags."""
+    documents = materialize(documents)
+    points = _distinct_sets(documents)
+    if not (k := min(k, points.count())):
+        return documents.withColumn("cluster", F.lit(0))
+    clusters = cluster_sets(points, [k], MAX_ITERATIONS).points.select("point", F.col("clusters")[0].alias("cluster"))
+    return lookup(documents.withColumn("point", sorted_set("keywords")), clusters, ["point"]).drop("point")
 
-def _squared_errors(clusterings: DataFrame) -> DataFrame:
-    """Per `k`, the squared distances of 0/1 points to their cluster means.
 
-    A keyword that c of a cluster's n points have adds c(n - c)/n. Counts and decimal sums make the
-    result independent of the order in which tasks finish, and of retried tasks.
-    """
-    # The added null stands for the point itself, so one aggregation gives both c and n.
-    keyword = F.explode(F.array_append("point", F.lit(None).cast("string")))
-    counts = clusterings.withColumn("keyword", keyword).groupBy("k", "cluster", "keyword")
-    counts = counts.agg(F.count("*").cast("decimal(18,0)").alias("c"))
-    c, real = F.col("c"), F.col("keyword").isNotNull()
-    clusters = counts.groupBy("k", "cluster").agg(
-        F.max(c).alias("n"), F.sum(F.when(real, c)).alias("ones"), F.sum(F.when(real, c * c)).alias("squares")
-    )
-    error = F.col("ones").cast("double") - F.col("squares").cast("double") / F.col("n").cast("double")
-    return clusters.groupBy("k").agg(
-        F.sum("n").cast("bigint").alias("n_documents"), F.sum(error.cast("decimal(28,12)")).cast("double").alias("sse")
-    )
-
-
-def keyword_elbow(documents: DataFrame, key: str, sizes: Sequence[int] = ELBOW_SIZES, seed: int = 1) -> DataFrame:
+def keyword_elbow(documents: DataFrame, sizes: Sequence[int] = ELBOW_SIZES) -> DataFrame:
     """The error `sse` of a fit for each k in `sizes`, beside the error `total_ss` of no clustering at all.
 
     A k above the number of distinct keyword sets is skipped.
     """
-    points = _keyword_points(documents.select(key, "keywords"), key)
-
-    def fit(k: int) -> DataFrame:
-        return points.cluster(k, seed, fill_all=False).select("point", "cluster", F.lit(k).alias("k"))
-
-    slowest_first = sorted((k for k in sizes if 1 < k <= points.n_distinct), reverse=True)
-    fits = side_by_side(documents.sparkSession, fit, slowest_first)
-    unclustered = points.rows.select("point", F.lit(0).alias("cluster"), F.lit(1).alias("k"))
-    errors = materialize(_squared_errors(reduce(DataFrame.unionByName, fits, unclustered)))
-    total = errors.where(F.col("k") == 1).select("sse").scalar()
-    return errors.where(F.col("k") > 1).select("k", "n_documents", total.alias("total_ss"), "sse")
+    points, schema = _distinct_sets(documents), "k int, n_documents bigint, total_ss double, sse double"
+    n_distinct, n_documents = points.agg(F.count("*"), F.sum("weight")).first()
+    if not (sizes := [k for k in sizes if k <= n_distinct]):
+        return no_rows(documents.sparkSession, schema)
+    fitted = cluster_sets(points, sizes, MAX_ITERATIONS)
+    rows = [(k, n_documents, fitted.unclustered_error, error) for k, error in zip(sizes, fitted.errors)]
+    return documents.sparkSession.createDataFrame(rows, schema)
