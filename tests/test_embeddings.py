@@ -83,7 +83,7 @@ def test_similar_ingredients_come_from_the_saved_model(spark, tables, corpora, o
     assert_same_rows(asked, (row for row in similar if row["word"] == words[0]))
 
 
-@pytest.mark.parametrize("shard_pairs", [1_000_000, 24], ids=["few shards", "words cut into parts"])
+@pytest.mark.parametrize("shard_pairs", [1_000_000, 24], ids=["few shards", "many shards"])
 def test_planted_topics_are_learned(spark, shard_pairs):
     chance = np.random.default_rng(1)
     sentences = [[f"{line % 5}-{word}" for word in chance.integers(6, size=4)] + ["salt"] * 2 for line in range(1_000)]
@@ -95,6 +95,12 @@ def test_planted_topics_are_learned(spark, shard_pairs):
     assert all(row["id"][0] == row["match"][0] for row in nearest if row["id"] != "salt")
 
 
+def test_negatives_come_from_the_whole_vocabulary_anew_each_turn(spark):
+    words = spark.range(20_000).selectExpr("string(id) AS word", "1 / 20000 AS noise_share")
+    turns = [{row.word for row in SkipGram().draw_negatives(words, 2, turn, 34).collect()} for turn in range(6)]
+    assert len(turns[0] & turns[1]) < 0.5 * len(turns[0]) and len(set().union(*turns)) > 0.95 * 20_000
+
+
 def test_vectors_do_not_depend_on_how_the_corpus_is_laid_out(spark, corpora):
     corpus = spark.createDataFrame(zip(corpora.ingredients.values()), "tokens array<string>")
     assert_same_rows(SkipGram().fit(corpus.coalesce(1)), SkipGram().fit(corpus.repartition(5)))

@@ -30,11 +30,10 @@ NEGATIVES_PER_PAIR = 5
 _ALTERNATIONS = 6
 _FIRST_STEP = 0.06
 
-# Negatives come from one pool of about this many draws from the vocabulary, which every shard is sent.
-_NOISE_POOL = 4_096
+# In every pass, each shard draws about this many negatives of its own from the whole vocabulary.
 _NOISE_WORDS_PER_PASS = 128
 
-_MODEL = "word string, noise_draws bigint, fixed array<float>, moving array<float>"
+_MODEL = "word string, fixed array<float>, moving array<float>"
 
 
 def _is_real(products: np.ndarray) -> np.ndarray:
@@ -45,24 +44,24 @@ def _is_real(products: np.ndarray) -> np.ndarray:
 def _fit_shard(pairs: pa.Table, words: pa.Table, steps: np.ndarray, seed: list[int]) -> pa.Table:
     """One pass over the shard per step: each centre word moves towards its contexts and away from noise words."""
     if len(pairs) == 0:
-        return words.drop_columns("shard").slice(0, 0)
+        return words.select(["word", "fixed", "moving"]).slice(0, 0)
     pairs, words = pairs.sort_by([(name, "ascending") for name in pairs.column_names]), words.sort_by("word")
     centres, contexts = (pc.index_in(pairs[side], words["word"]).to_numpy() for side in ("word", "context"))
     centres, starts, sizes = np.unique(centres, return_index=True, return_counts=True)
     fixed, moving = as_matrix(words["fixed"]), as_matrix(words["moving"])[centres].T
     neighbours, weights = fixed[contexts].T.copy(), pairs["weight"].to_numpy().astype(np.float32)
-    noise_weights = np.add.reduceat(weights, starts) * NEGATIVES_PER_PAIR / _NOISE_WORDS_PER_PASS
-    pool = fixed.repeat(words["noise_draws"].to_numpy(), axis=0)
+    noise_weights = np.add.reduceat(weights, starts) * NEGATIVES_PER_PAIR
+    negatives = np.random.default_rng(seed).permutation(fixed[words["is_noise"].to_numpy()])
 
-    for step, noise in zip(steps, np.random.default_rng(seed).choice(pool, (len(steps), _NOISE_WORDS_PER_PASS))):
+    for step, noise in zip(steps, np.array_split(negatives, len(steps))):
         doubt = 1 - _is_real(np.einsum("dp,dp->p", moving.repeat(sizes, axis=1), neighbours))
         pull = np.add.reduceat(neighbours * (weights * doubt), starts, axis=1)
-        gradient = pull - noise_weights * (noise.T @ _is_real(noise @ moving))
+        gradient = pull - noise_weights / len(noise) * (noise.T @ _is_real(noise @ moving))
         # Steps of equal length let rare words learn as fast as frequent ones.
         moving = moving + step * gradient / np.maximum(np.linalg.norm(gradient, axis=0), 1e-20)
 
     fitted = pa.array(list(moving.T.copy()), pa.list_(pa.float32()))
-    return words.drop_columns(["shard", "moving"]).take(centres).append_column("moving", fitted)
+    return words.select(["word", "fixed"]).take(centres).append_column("moving", fitted)
 
 
 def _fit_shards(pairs: DataFrame, copies: DataFrame, n_shards: int, steps: np.ndarray, seed: list[int]) -> DataFrame:
@@ -75,16 +74,9 @@ def _fit_shards(pairs: DataFrame, copies: DataFrame, n_shards: int, steps: np.nd
     return shards.applyInArrow(lambda own_pairs, own_words: _fit_shard(own_pairs, own_words, steps, seed), _MODEL)
 
 
-def _needs(pairs: DataFrame, words: DataFrame, n_shards: int) -> DataFrame:
-    """The `(shard, word)` copies to hand out: the words of a shard's own pairs, and those of the noise pool."""
-    own = pairs.select("shard", F.explode(F.array("word", "context")).alias("word"))
-    noise = words.where(F.col("noise_draws") > 0).select(F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))), "word")
-    return own.union(noise).distinct()
-
-
 @dataclass(frozen=True)
 class SkipGram:
-    """Training settings. `shard_pairs` is about the most pairs that one task holds."""
+    """Training settings. A task holds about `shard_pairs` pairs; one word has at most two per word of the vocabulary."""
 
     dimensions: int = 20
     window: int = 3
@@ -100,23 +92,28 @@ class SkipGram:
         noise_odds = F.when(is_word, F.col("weight") ** 0.75)
         n_words, n_counts, all_odds = counts.agg(F.count_if(is_word), F.count("*"), F.sum(noise_odds)).first()
         n_shards = fitting_partitions(min(2 * n_counts, n_words**2), smallest=2_000, largest=self.shard_pairs)
-        words = counts.where(is_word).select(
-            "word",
-            F.col("weight").alias("occurrences"),
-            F.floor(noise_odds * _NOISE_POOL / F.lit(all_odds) + self._uniform(F.lit("noise"))).alias("noise_draws"),
-        )
-        pairs = materialize(self._deal(counts.dropna(), broadcast_if_small(words), n_words, n_shards))
-        needs = materialize(_needs(pairs, words, n_shards))
-
-        model = words.select("word", "noise_draws", self._random_vector("fixed"), self._random_vector("moving"))
+        noise_share = (noise_odds / F.lit(all_odds)).alias("noise_share")
+        words = materialize(counts.where(is_word).select("word", F.col("weight").alias("occurrences"), noise_share))
+        pairs = materialize(self._deal(counts.dropna(), broadcast_if_small(words.select("word")), n_shards))
+        needs = pairs.select("shard", F.explode(F.array("word", "context")).alias("word")).distinct()
+        needs = materialize(needs.withColumn("is_noise", F.lit(False)))
+
+        model = words.select("word", self._random_vector("fixed"), self._random_vector("moving"))
         steps = np.linspace(_FIRST_STEP, 0, 2 * self.passes, endpoint=False, dtype=np.float32)
         for turn, own_steps in enumerate(np.array_split(steps, _ALTERNATIONS)):
-            model = _fit_shards(pairs, needs.join(model, "word"), n_shards, own_steps, [self.seed, turn])
-            if n_words > self.shard_pairs:
-                model = self._join_parts(model)
+            copies = needs.union(self.draw_negatives(words, n_shards, turn, len(own_steps))).join(model, "word")
+            model = _fit_shards(pairs, copies, n_shards, own_steps, [self.seed, turn])
             model = model.withColumns({"fixed": F.col("moving"), "moving": F.col("fixed")})
         vectors = model.select("word", F.zip_with("fixed", "moving", lambda one, other: one + other).alias("vector"))
-        return words.drop("noise_draws").join(vectors, "word")
+        return words.drop("noise_share").join(vectors, "word")
+
+    def draw_negatives(self, words: DataFrame, n_shards: int, turn: int, n_passes: int) -> DataFrame:
+        """`(shard, word, is_noise)` for one turn: every word is drawn by its `noise_share`, anew for each turn."""
+        expected = F.col("noise_share") * (n_shards * n_passes * _NOISE_WORDS_PER_PASS)
+        n_draws = F.floor(expected + self._uniform(F.lit("noise"), F.lit(turn)))
+        draws = words.where(n_draws > 0).withColumn("draw", F.explode(F.sequence(F.lit(1), n_draws)))
+        shard = F.pmod(F.xxhash64("word", F.lit(turn)) % n_shards + F.col("draw"), F.lit(n_shards)).cast("int")
+        return draws.select(shard.alias("shard"), "word", F.lit(True).alias("is_noise"))
 
     def _count(self, corpus: DataFrame) -> DataFrame:
         """The `weight` of each unordered pair, nearer words weighing more; with a null `context`, a word's count."""
@@ -130,25 +127,18 @@ class SkipGram:
         found = windows.select(F.stack(F.lit(self.window + 1), *entries).alias("word", "context", "weight"))
         return found.dropna(subset="weight").groupBy("word", "context").agg(F.sum("weight").alias("weight"))
 
-    def _deal(self, counts: DataFrame, words: DataFrame, n_words: int, n_shards: int) -> DataFrame:
+    def _deal(self, counts: DataFrame, words: DataFrame, n_shards: int) -> DataFrame:
         """The pairs of frequent words in both directions, each with the `shard` of its centre word.
 
-        A word that may have more contexts than one shard holds is cut into parts. A weightless pair
-        with itself keeps a word that has no frequent neighbour in the model.
+        A weightless pair with itself keeps a word that has no frequent neighbour in the model.
         """
         mirrored = counts.select(F.col("context").alias("word"), F.col("word").alias("context"), "weight")
         alone = words.select("word", F.col("word").alias("context"), F.lit(0).alias("weight"))
-        pairs = lookup(counts.union(mirrored).union(alone), words, ["word"])
+        pairs = lookup(counts.union(mirrored).union(alone), words, ["word"], "left_semi")
         pairs = lookup(pairs, words.select(F.col("word").alias("context")), ["context"], "left_semi")
-        parts = F.ceil(F.least(2 * self.window * F.col("occurrences"), F.lit(n_words)) / self.shard_pairs)
-        shard = F.pmod(F.xxhash64("word", F.pmod(F.xxhash64("context"), parts)), F.lit(n_shards)).cast("int")
+        shard = F.pmod(F.xxhash64("word"), F.lit(n_shards)).cast("int")
         return pairs.select(shard.alias("shard"), "word", "context", "weight")
 
-    def _join_parts(self, parts: DataFrame) -> DataFrame:
-        """Average what the parts of a word arrived at."""
-        vectors = [F.first("fixed").alias("fixed"), mean_vector("moving", self.dimensions).alias("moving")]
-        return parts.groupBy("word", "noise_draws").agg(*vectors)
-
     def _uniform(self, *purpose: Column) -> Column:
         """A number from 0 to 1 that depends only on the word, the seed and the purpose."""
         return F.xxhash64("word", F.lit(self.seed), *purpose) / 2.0**64 + 0.5
