@@ -5,7 +5,7 @@ often the others bear it out (Dawid and Skene, 1979), and a document stays if it
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -65,31 +65,36 @@ _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-9
 
 
+def _windows(words: Column, steps: range, describe: Callable[[list[Column], Column], Column]) -> Column:
+    """For each window, what `describe` makes of its words at `steps` and of its start.
+
+    Shifted lists are zipped, because a slice inside a lambda copies the whole list every time.
+    """
+    shifted = [F.slice(words, step + 1, F.size(words) - REPEAT_WINDOW + 1).alias(str(step)) for step in steps]
+    return F.transform(F.arrays_zip(*shifted), lambda own, start: describe([own[str(step)] for step in steps], start))
+
+
 def _repeated_words(words: Column) -> Column:
     """How many of `words` lie in a window that occurs twice or more among them."""
 
-    def shifted(size: int, step: int) -> list[Column]:
-        return [F.slice(words, first + 1, F.size(words) - size + 1) for first in range(0, size, step)]
+    def spelled(own: list[Column], start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *own).alias("text"), start.alias("start"))
 
-    def covered(windows: Column) -> Column:
+    def starts_of_twins(windows: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
             before, after = F.get(windows, index - 1), F.get(windows, index + 1)
             return window["text"].eqNullSafe(before["text"]) | window["text"].eqNullSafe(after["text"])
 
-        return bind(F.sort_array(F.filter(windows, has_twin)["start"]), added_words)
+        return F.sort_array(F.filter(windows, has_twin)["start"])
 
-    def added_words(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(size)))
+    def covered(starts: Column) -> Column:
+        gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def window_at(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start, size), " ").alias("text"), start.alias("start"))
-
-    size = REPEAT_WINDOW
     # Equal windows agree in every second word. Few texts have two such windows, and only those are sorted.
-    glimpses = F.transform(F.arrays_zip(*shifted(size, 2)), lambda glimpse: F.xxhash64(glimpse))
-    n_windows = F.size(words) - size + 1
-    exact = bind(F.sort_array(F.transform(F.sequence(F.lit(1), n_windows), window_at)), covered)
+    glimpses = _windows(words, range(0, REPEAT_WINDOW, 2), lambda own, _: F.xxhash64(*own))
+    exact = bind(bind(F.sort_array(_windows(words, range(REPEAT_WINDOW), spelled)), starts_of_twins), covered)
+    n_windows = F.size(words) - REPEAT_WINDOW + 1
     return F.when(n_windows < 2, 0).when(F.size(F.array_distinct(glimpses)) == n_windows, 0).otherwise(exact)
 
 
