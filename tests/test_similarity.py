@@ -10,6 +10,7 @@ from tests.plain.corpora import unit_vectors
 from tests.plain.geometry import all_cosines, best_matches
 from tests.support.compare import assert_same_rows, ranked_lists, rows_of
 from wokflow.operators import neighbours
+from wokflow.operators.cones import contenders_by_cone, directions
 from wokflow.operators.similar_texts import similar_documents
 from wokflow.plans import embeddings, keywords
 from wokflow.sources.tables import read_table
@@ -102,6 +103,23 @@ def test_greatest_products_leave_out_excluded_pairs(spark, tile_rows):
     assert_same_rows(found, best_matches(scores, 5))
 
 
+def test_cones_spare_most_pairs_and_no_best_one():
+    chance = np.random.default_rng(6)
+    units, vectors = directions(chance.normal(size=(200, 8))), chance.normal(size=(8_000, 8))
+    rows, members, n_scored = contenders_by_cone(units, vectors, (np.empty(0, int), np.empty(0, int)), 5)
+    best = np.argsort(units @ vectors.T, axis=1)[:, -5:]
+    assert set(zip(rows, members)) >= {(row, member) for row in range(200) for member in best[row]}
+    assert n_scored < 0.2 * 200 * 8_000
+
+
+def test_heaviest_terms_finish_what_the_passes_cannot_reach(spark):
+    chance = np.random.default_rng(7)
+    documents = {key: list(map(str, chance.integers(40, size=3))) for key in range(90)}
+    frame = spark.createDataFrame(zip(documents, documents, documents.values()), ["id", "owner", "terms"])
+    best = best_matches(_text_cosines(documents, dict(zip(documents, documents))), 30)
+    assert _total(rows_of(similar_documents(frame, k=30, quality=1, block_rows=13))) == pytest.approx(_total(best))
+
+
 def test_similar_recipes(spark, tables, corpora):
     scores = _text_cosines(corpora.keywords, {key: row["recipe_id"] for key, row in corpora.export.items()})
     found = rows_of(keywords.similar_recipes(spark, tables.folder).toDF(*MATCH_COLUMNS))

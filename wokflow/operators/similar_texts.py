@@ -2,10 +2,12 @@
 
 In each pass, documents are sorted by a weighted min-hash of their terms, which puts those that share
 heavy terms side by side, and are compared within blocks of fixed size (an LSH forest; Bawa, Condie
-and Ganesan, 2005). A pass costs the same per document however common a term or a text is.
+and Ganesan, 2005). A pass costs the same per document however common a term or a text is. If that
+finds too little, documents go on to meet the holders of their heaviest terms, in tiles of bounded size.
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -27,6 +29,7 @@ CALIBRATION_SAMPLE = 300
 
 _PASSES_PER_CHECK = 4
 _SIGNATURE_TERMS = 3
+_CELLS_PER_BLOCK = 8
 _POSTINGS_AT_ONCE = 1 << 16
 
 
@@ -88,30 +91,43 @@ def _merged(k: int, *matches: DataFrame) -> DataFrame:
     return keep_best(reduce(DataFrame.union, pairs).groupBy("id", "match").agg(F.max("score").alias("score")), k)
 
 
-def _completed(found: DataFrame, vectors: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Search exactly for the documents that found fewer than `k`. Their terms are rare, so few others share one."""
-    lacking = materialize(vectors.join(found.where(F.col("rank") == k), "id", "left_anti"))
-    their_terms = lacking.select(F.explode("terms").alias("term")).distinct()
-    sharing = lookup(vectors.select("id", F.explode("terms").alias("term")), their_terms, ["term"], "left_semi")
-    return _merged(k, found, _against_all(lacking, vectors.join(sharing, "id", "left_semi"), k, block_rows))
+def _by_terms(queries: DataFrame, asked: Column, vectors: DataFrame, n_cells: int, k: int, block_rows: int) -> DataFrame:
+    """Match each query with the holders of the terms it has `asked` for. Rare terms share a cell, hot ones are tiled."""
+
+    def filed(side: DataFrame, uses: DataFrame) -> DataFrame:
+        cells = uses.select("id", F.pmod(F.xxhash64("term"), F.lit(n_cells)).alias("cell")).distinct()
+        return materialize(side.join(cells, "id"))
+
+    asks = queries.select("id", F.explode(asked).alias("term"))
+    holdings = vectors.select("id", F.explode("terms").alias("term"))
+    holdings = lookup(holdings, asks.select("term").distinct(), ["term"], "left_semi")
+    return match_in_cells(filed(queries, asks), filed(vectors, holdings), _shared_term_products, k, block_rows)
+
+
+def _rounds(vectors: DataFrame, n_blocks: int, k: int, block_rows: int) -> Iterator[DataFrame]:
+    """Ever more matches: from sorted passes, and then from each document's terms, the heaviest first."""
+    for first_pass in range(0, _PASSES_PER_CHECK * n_blocks.bit_length(), _PASSES_PER_CHECK):
+        yield _sorted_passes(vectors, range(first_pass, first_pass + _PASSES_PER_CHECK), k, block_rows)
+    heaviest_first = F.sort_array(F.arrays_zip("weights", "terms"), asc=False)["terms"]
+    for doubling in range(vectors.agg(F.max(F.array_size("terms"))).first()[0].bit_length()):
+        asked = F.slice(heaviest_first, 2**doubling, 2**doubling)
+        yield _by_terms(vectors, asked, vectors, _CELLS_PER_BLOCK * n_blocks, k, block_rows)
 
 
 def _search(vectors: DataFrame, k: int, quality: float, block_rows: int) -> DataFrame:
-    """Run passes until a sample has `quality` of its best possible cosines, or an exact search would cost no more."""
-    n_blocks = math.ceil(vectors.count() / block_rows)
-    if n_blocks <= _PASSES_PER_CHECK:
-        return keep_best(_against_all(vectors, vectors, k, block_rows), k)
+    """Search until a sample has `quality` of its best possible cosines. Who has fewer than `k` then tries all terms."""
+    n_blocks = max(1, math.ceil(vectors.count() / block_rows))
     sample = materialize(sample_exactly(vectors, "id", CALIBRATION_SAMPLE).drop("draw"))
     best = keep_best(_against_all(sample, vectors, k, block_rows), k).groupBy("id").agg(F.sum("score").alias("best"))
     best, found = materialize(best), []
-    for first_pass in range(0, n_blocks, _PASSES_PER_CHECK):
-        passes = range(first_pass, first_pass + _PASSES_PER_CHECK)
-        found = [materialize(_merged(k, *found, _sorted_passes(vectors, passes, k, block_rows)))]
+    for matches in _rounds(vectors, n_blocks, k, block_rows):
+        found = [materialize(_merged(k, *found, matches))]
         reached = best.join(found[0], "id", "left").groupBy("id", "best").agg(F.sum("score").alias("reached"))
         surplus = F.coalesce("reached", F.lit(0.0)) - quality * F.col("best")
         if (reached.agg(F.sum(surplus)).first()[0] or 0.0) >= 0:
-            return _completed(found[0], vectors, k, block_rows)
-    return keep_best(_against_all(vectors, vectors, k, block_rows), k)
+            break
+    lacking = materialize(vectors.join(found[0].where(F.col("rank") == k), "id", "left_anti"))
+    return _merged(k, *found, _by_terms(lacking, F.col("terms"), vectors, n_blocks, k, block_rows))
 
 
 def _options_by_text(found: DataFrame, searched: DataFrame) -> DataFrame:

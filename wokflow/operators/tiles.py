@@ -5,7 +5,7 @@ its sides into parts, and a task scores one pair of parts with NumPy. Only the b
 query leave a tile, so no table of all pairs ever exists.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,11 +29,13 @@ class TileScores(NamedTuple):
 
     `of_queries` scores a slice of the queries against all candidates, with -inf for pairs that must not
     match. Those scores may be off by up to `error`, if `of_pairs` gives the true score of chosen pairs.
+    A scorer that can rule pairs out unscored gives `contenders`: for a k, the pairs left, in order of query.
     """
 
     of_queries: Callable[[slice], np.ndarray]
     of_pairs: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
     error: float = 0.0
+    contenders: Callable[[int], tuple[np.ndarray, np.ndarray]] | None = None
 
 
 Scorer = Callable[[pa.Table, pa.Table], TileScores]
@@ -60,17 +62,25 @@ def _contenders(scores: np.ndarray, k: int, error: float) -> tuple[np.ndarray, n
     return np.divmod(np.flatnonzero(scores >= np.maximum(floor, np.finfo(scores.dtype).min)), n_columns)
 
 
+def _scored_contenders(scores: TileScores, n_queries: int, n_candidates: int, k: int) -> Iterator[tuple]:
+    if scores.contenders:
+        rows, columns = scores.contenders(k)
+        yield rows, columns, scores.of_pairs(rows, columns)
+        return
+    step = max(1, _SCORES_AT_ONCE // n_candidates)
+    for start in range(0, n_queries, step):
+        rough = scores.of_queries(slice(start, min(start + step, n_queries)))
+        rows, columns = _contenders(rough, k, scores.error)
+        yield rows + start, columns, scores.of_pairs(rows + start, columns) if scores.of_pairs else rough[rows, columns]
+
+
 def best_pairs(queries: pa.Table, candidates: pa.Table, scorer: Scorer, k: int) -> list[np.ndarray]:
     """The query row, candidate row and score of each query's best `k` pairs, in order; the earlier row wins a tie."""
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if len(queries) and len(candidates):
-        scores, step = scorer(queries, candidates), max(1, _SCORES_AT_ONCE // len(candidates))
-        for start in range(0, len(queries), step):
-            rough = scores.of_queries(slice(start, min(start + step, len(queries))))
-            rows, columns = _contenders(rough, k, scores.error)
-            exact = scores.of_pairs(rows + start, columns) if scores.of_pairs else rough[rows, columns]
+        for rows, columns, exact in _scored_contenders(scorer(queries, candidates), len(queries), len(candidates), k):
             kept = np.lexsort((columns, -exact, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-            found.append((rows[kept] + start, columns[kept], exact[kept]))
+            found.append((rows[kept], columns[kept], exact[kept]))
     return list(map(np.concatenate, zip(*found)))
 
 
