@@ -1,13 +1,16 @@
-"""Headed UTF-8 CSV that survives a round trip: quotes, line breaks, padding, and null versus empty text."""
+"""Headed UTF-8 CSV that survives a round trip: quotes, line breaks, padding, and null versus empty text.
 
-from collections.abc import Sequence
+Files, folders and streams are all read one way: as text, split at line feeds, and then typed. So it does
+not matter which rows of which file end in CRLF.
+"""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Collection, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from wokflow.sources import files
-
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -17,59 +20,81 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# Values may span lines, which makes each file one task. Set to "false", very large files are split among tasks.
-MULTILINE_SETTING = "spark.wokflow.csv.multiline"
-
 # A null is written as an empty field and empty text as "". Spark reads both as null unless its
 # null marker is some text that no field holds; the marker itself never reaches a file.
 _NULL_MARKER = "null-3f9c1e7a5b2d4c68"
 
+# Where a line break in a value would be taken for the end of its row, it is written as U+FDD0 and a letter.
+# Unicode sets that code point aside for such use, so no other tool's file has it.
+_ESCAPES = [("\ufdd0", "\ufdd0e"), ("\r", "\ufdd0r"), ("\n", "\ufdd0n")]
+
 
-def read_options(spark: SparkSession) -> dict[str, str]:
-    multiline = spark.conf.get(MULTILINE_SETTING, "true")
-    return {"header": "true", "escape": '"', "multiLine": multiline, "nullValue": _NULL_MARKER}
+def read_options(multiline: bool) -> dict[str, str]:
+    """With `multiline`, values may span lines, which makes each file one task."""
+    options = {"header": "true", "escape": '"', "nullValue": _NULL_MARKER}
+    return options | {"multiLine": "true", "lineSep": "\n"} if multiline else options
 
 
 def _is_nested(field: StructField) -> bool:
     return isinstance(field.dataType, (ArrayType, MapType, StructType))
 
 
-def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write a CSV folder, with lists, maps and structs as JSON text."""
-    flat = frame.withColumns({field.name: F.to_json(field.name) for field in frame.schema if _is_nested(field)})
-    flat.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path, mode=mode)
+def _replace_all(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
+    return reduce(lambda done, pair: F.replace(done, F.lit(pair[0]), F.lit(pair[1])), pairs, text)
 
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """Name the line end of a file whose header has a Windows one; left to detect it, Spark rewrites it inside values.
+def as_written(frame: DataFrame, partition_by: Sequence[str] = (), multiline: bool = True) -> DataFrame:
+    """`frame` with nested columns as JSON text, and without `multiline`, every row fit for a single line."""
+    fields = [field for field in frame.schema if field.name not in partition_by]
+    written = {field.name: F.to_json(field.name) for field in fields if _is_nested(field)}
+    for field in fields:
+        if field.dataType == StringType():
+            text = F.col(field.name)
+            misread = text.endswith("\r") if multiline and field is fields[-1] else F.lit(not multiline)
+            written[field.name] = F.when(misread | text.contains("\ufdd0"), _replace_all(text, _ESCAPES)).otherwise(text)
+    return frame.withColumns(written)
 
-    If some rows end in a bare line feed, they would run together. Such a file is split at line feeds
-    instead, which keeps every row but costs unquoted values their trailing white space.
-    """
-    options = read_options(spark)
-    header = spark.read.text(path, lineSep="\n").first() if files.is_file(spark, path) else None
-    if header is None or not header.value.endswith("\r"):
-        return spark.read.options(**options)
-    windows = spark.read.options(**options, lineSep="\r\n")
-    mixed = spark.read.options(**options, lineSep="\n", ignoreTrailingWhiteSpace="true")
-    return windows if windows.csv(path).count() >= mixed.csv(path).count() else mixed
+
+def write_csv(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite", multiline: bool = True
+) -> None:
+    """Write a CSV folder; see `as_written`."""
+    writer = as_written(frame, partition_by, multiline).write.options(**WRITE_OPTIONS)
+    writer.partitionBy(*partition_by).csv(path, mode=mode)
+
+
+def text_schema(schema: StructType) -> StructType:
+    return StructType([StructField(name, StringType()) for name in schema.names])
+
+
+def as_typed(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Rows or a stream read with `text_schema(schema)`, in their types. A field that does not parse becomes null."""
+    values = [texts[f"`{name}`"] for name in schema.names]
+    # The carriage return of a CRLF is left at the end of an unquoted last field, or is all there is of a blank line.
+    is_blank = values[0].eqNullSafe("\r") & F.coalesce(*values[1:], F.lit(None)).isNull()
+    values[-1] = F.when(values[-1] != "\r", F.regexp_replace(values[-1], r"\r\z", ""))
+
+    def typed(value: Column, field: StructField) -> Column:
+        if field.dataType == StringType():
+            return _replace_all(value, [(escape, plain) for plain, escape in reversed(_ESCAPES)])
+        return F.from_json(value, field.dataType) if _is_nested(field) else value.try_cast(field.dataType)
+
+    return texts.where(~is_blank).select(*[typed(value, field).alias(field.name) for value, field in zip(values, schema)])
+
+
+def infer_schema(spark: SparkSession, path: str, text_columns: Collection[str] = ()) -> StructType:
+    """The header's columns with the types that all their values have. `text_columns` stay text, as 1.20 must."""
+    inferred = spark.read.options(**read_options(True)).csv(path, inferSchema=True, ignoreTrailingWhiteSpace=True)
+    return StructType([StructField(f.name, StringType()) if f.name in text_columns else f for f in inferred.schema])
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None, **options: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | StructType | None = None, multiline: bool = True, **options: str
+) -> DataFrame:
     """Read a CSV file or folder; a byte-order mark is accepted.
 
-    With a `schema`, its nested columns are decoded from JSON text. Without one, Spark infers the
-    types in an extra pass.
+    With a `schema`, its nested columns are decoded from JSON text. Without one, the types are inferred
+    in an extra pass.
     """
-    reader = _reader(spark, path).options(**options)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    stored = StructType([StructField(f.name, StringType() if _is_nested(f) else f.dataType) for f in fields])
-    decoded = {field.name: F.from_json(field.name, field.dataType) for field in fields if _is_nested(field)}
-    return reader.csv(path, schema=stored).withColumns(decoded)
-
-
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Whatever columns the header names, all as text, so that a count of 1.20 does not become 1.2."""
-    return _reader(spark, path).csv(path)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or infer_schema(spark, path)
+    return as_typed(spark.read.options(**read_options(multiline), **options).csv(path, text_schema(schema)), schema)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from wokflow.functions.literals import encode_dictionary
 from wokflow.session import materialize
-from wokflow.sources.csv_files import read_csv_as_text
+from wokflow.sources.csv_files import infer_schema, read_csv
 from wokflow.sources.schemas import SCHEMAS
 
 
@@ -20,12 +20,14 @@ def _as_dictionary(ingredients: Column) -> Column:
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The file or folder as the table `recipes_csv`. Columns are found by name, and others are ignored.
 
+    Types are inferred, but names, descriptions and displayed counts stay text.
     Without a `row_id` column, rows go by their `doc_id`, or else are given ids here.
     """
-    table = read_csv_as_text(spark, path).withColumn("ingredients", _as_dictionary(F.col("ingredients")))
+    fields = StructType.fromDDL(SCHEMAS["recipes_csv"])
+    schema = infer_schema(spark, path, [field.name for field in fields if field.dataType == StringType()])
+    table = read_csv(spark, path, schema).withColumn("ingredients", _as_dictionary(F.col("ingredients")))
     if "row_id" not in table.columns:
         table = table.withColumnRenamed("doc_id", "row_id")
     if "row_id" not in table.columns:
         table = materialize(table.withColumn("row_id", F.monotonically_increasing_id()))
-    fields = StructType.fromDDL(SCHEMAS["recipes_csv"])
     return table.select(*[table[field.name].try_cast(field.dataType).alias(field.name) for field in fields])

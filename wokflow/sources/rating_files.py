@@ -5,9 +5,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wokflow.sources import files
-from wokflow.sources.csv_files import read_csv, read_options, write_csv
+from wokflow.sources.csv_files import as_typed, read_csv, read_options, text_schema, write_csv
 from wokflow.sources.schemas import SCHEMAS
 
 RATING_COLUMNS = ["user_id", "recipe_id", "rating", "ts"]
@@ -15,29 +16,38 @@ RATING_COLUMNS = ["user_id", "recipe_id", "rating", "ts"]
 # By default a file stream skips files that are a week older than the newest one it has seen.
 KEEP_LATE_FILES = {"maxFileAge": "36500d"}
 
+# A rating is one line, so that many tasks can read one file. Set this to "true" if another tool's files
+# have line breaks inside quoted user ids.
+MULTILINE_SETTING = "spark.wokflow.ratings.multiline"
+
 _DATE_IN_NAME = re.compile(r"\d{4}-\d{2}-\d{2}")
 
 
 def write_rating_files(ratings: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Write ratings under `log_date=<date of ts>`; rows without a time get a folder of their own."""
     dated = ratings.select(*RATING_COLUMNS, F.to_date("ts").alias("log_date"))
-    write_csv(dated.hint("rebalance", "log_date"), folder, partition_by=["log_date"], mode=mode)
+    write_csv(dated.hint("rebalance", "log_date"), folder, partition_by=["log_date"], mode=mode, multiline=False)
+
+
+def _is_multiline(spark: SparkSession) -> bool:
+    return spark.conf.get(MULTILINE_SETTING, "false") == "true"
 
 
 def read_rating_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every rating under `folder`. A field that does not parse becomes null and stops nothing."""
-    return read_csv(spark, folder, SCHEMAS["rating_log"], recursiveFileLookup="true").select(*RATING_COLUMNS)
+    return read_csv(spark, folder, SCHEMAS["rating_log"], _is_multiline(spark), recursiveFileLookup="true")
 
 
 def stream_rating_files(spark: SparkSession, folder: str, run_date: datetime.date | None = None) -> DataFrame:
     """The files of `folder` as a stream, so that a checkpoint can remember which were taken.
 
-    With a `run_date`, the previous day's file must have arrived, and the files of that date and
-    later, which may still be growing, are left for later runs.
+    With a `run_date`, the previous day's file must have arrived, and files of that date and later
+    that may still be growing are left for later runs.
     """
     path = folder if run_date is None else _closed_days(spark, folder, run_date)
-    reader = spark.readStream.options(**read_options(spark), **KEEP_LATE_FILES, recursiveFileLookup="true")
-    return reader.csv(path, schema=SCHEMAS["rating_log"]).select(*RATING_COLUMNS)
+    options, schema = read_options(_is_multiline(spark)) | KEEP_LATE_FILES, StructType.fromDDL(SCHEMAS["rating_log"])
+    reader = spark.readStream.options(**options, recursiveFileLookup="true")
+    return as_typed(reader.csv(path, text_schema(schema)), schema)
 
 
 def _closed_days(spark: SparkSession, folder: str, run_date: datetime.date) -> str:
