@@ -4,6 +4,7 @@ import hashlib
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.plain.crawl import Crawl
 from tests.plain.nutrition import current_documents
@@ -11,7 +12,7 @@ from tests.support import pages
 from tests.support.compare import assert_same_rows, grouped, pick, rows_of
 from wokflow.operators.recipe_store import as_stored
 from wokflow.plans import crawl
-from wokflow.sources.documents import fetch_images
+from wokflow.sources.documents import append_to_backup, fetch_images
 from wokflow.sources.tables import Inputs, read_table
 from wokflow.sources.versions import read_snapshot
 
@@ -98,6 +99,31 @@ def test_later_crawl_appends_the_edited_recipe_and_keeps_the_first_image(spark,
     assert [row.image_bytes for row in fetch_images(spark, f"{out_dir}/images", keys).collect()] == [b"first"]
 
 
+def test_second_run_parses_only_the_new_page_and_reads_only_its_backup_folder(spark, scratch, out_dir):
+    crawl.ingest_keyed_recipes(spark, scratch.add("crawl_pages", _one_recipe_crawl()).folder, out_dir)
+    # Made up for the test: a file in another folder that fails whoever reads it.
+    Path(out_dir, "backups/keyed/folder=61").mkdir()
+    Path(out_dir, "backups/keyed/folder=61/part-0.json.gz").write_text("not compressed")
+    parsed = set(Path(out_dir, "parsed_pages/keyed").glob("part-*"))
+
+    scratch.add("crawl_pages", [pages.fetch(5, "keyed", "recipe", "/recipes/1", pages.keyed_recipe("edited"), day=11)])
+    assert crawl.ingest_keyed_recipes(spark, scratch.folder, out_dir).first().description == "edited"
+    newly_parsed = set(Path(out_dir, "parsed_pages/keyed").glob("part-*")) - parsed
+    assert [row.fetch_id for row in spark.read.parquet(*map(str, newly_parsed)).collect()] == [5]
+    assert spark.read.json(f"{out_dir}/backups/keyed/folder=60").count() == 2
+
+
+def test_backup_keeps_every_folder_name_that_fits_and_survives_a_lost_index(spark, out_dir):
+    names = ["湯" * 82, "/" * 82, "湯" * 83, "湯" * 84, "007", "", None]
+    for run in range(2):
+        append_to_backup(spark.createDataFrame(zip(names), "name string"), out_dir, F.col("name"))
+        # As after a stop between writing the backup and its fingerprints.
+        Path(f"{out_dir}.fingerprints").rename(f"{out_dir}.unwritten-{run}")
+    filed = spark.read.json(out_dir, "name string, folder string").collect()
+    assert len(filed) == len(names) and len({row.folder for row in filed if row.name}) == 5
+    assert {row.name for row in filed if row.name == row.folder} == {"湯" * 82, "/" * 82, "007", None}
+
+
 def test_merge_replaces_stored_documents_with_crawled_ones(spark, tables, crawled):
     stored, ingested = current_documents(tables), crawled.documents("keyed")
     listed_at = ["listing_url", "page", "pos", "category", "subcategory"]

@@ -180,13 +180,11 @@ def all_wanted_images(navigation: DataFrame, recipe_pages: DataFrame) -> DataFra
     return _with_image_urls(cards, recipe_pages).select(file.alias("file")).select("file.*")
 
 
-def first_fetched_images(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Each wanted file with the bytes of its earliest fetch. Winners are chosen first, so bytes move only once."""
+def first_fetches(wanted: DataFrame, images: DataFrame) -> DataFrame:
+    """Each wanted file with the `fetch_id` of the earliest of the fetched `images` that can fill it."""
     earliest = ["fetched_at", "fetch_id"]
-    images = fetches.where((F.col("kind") == "image") & F.col("image_bytes").isNotNull())
     per_url = top_k(images.select("site", "url", *earliest), ["site", "url"], earliest, 1).drop("rank")
-    winners = top_k(lookup(wanted, per_url, ["site", "url"]), IMAGE_KEY, earliest, 1).select(*IMAGE_KEY, "fetch_id")
-    return winners.join(images.select("fetch_id", "image_bytes"), "fetch_id").select(*winners.columns, "image_bytes")
+    return top_k(lookup(wanted, per_url, ["site", "url"]), IMAGE_KEY, earliest, 1).select(*IMAGE_KEY, "fetch_id")
 
 
 def pending_fetches(navigation: DataFrame, recipe_pages: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -8,9 +8,13 @@ from wokflow.operators.sites import FLAT, KEYED, SITES
 from wokflow.plans.shared import current_pages
 from wokflow.session import materialize, output_folder, side_by_side
 from wokflow.sources import documents as stores
+from wokflow.sources import files
+from wokflow.sources.appends import append
 from wokflow.sources.tables import Source, read_table, write_table
 from wokflow.sources.versions import read_snapshot, write_snapshot
 
+_ASSEMBLERS = {KEYED: crawl.keyed_documents, FLAT: crawl.flat_documents}
+
 
 def _navigation(spark: SparkSession, inputs: Source, *sites: str) -> DataFrame:
     fetches = read_table(spark, inputs, "crawl_pages")
@@ -18,8 +22,7 @@ def _navigation(spark: SparkSession, inputs: Source, *sites: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, inputs: Source, site: str) -> DataFrame:
-    assemble = crawl.keyed_documents if site == KEYED else crawl.flat_documents
-    return assemble(_navigation(spark, inputs, site), current_pages(spark, inputs, "recipe", site))
+    return _ASSEMBLERS[site](_navigation(spark, inputs, site), current_pages(spark, inputs, "recipe", site))
 
 
 def category_tree(spark: SparkSession, inputs: Source) -> DataFrame:
@@ -66,15 +69,28 @@ def pending_fetches(spark: SparkSession, inputs: Source, out_dir: str | None = N
 
 
 def _ingest(spark: SparkSession, inputs: Source, out_dir: str | None, site: str) -> DataFrame:
-    """Each of the three stores takes only what it lacks, so a rerun completes whichever a stop left unfinished."""
-    folder = output_folder(spark, out_dir)
-    documents = materialize(_documents(spark, inputs, site))
-    images = crawl.first_fetched_images(crawl.wanted_images(documents, site), read_table(spark, inputs, "crawl_pages"))
+    """Each store takes only what it lacks, so a rerun completes whichever a stop left unfinished.
+
+    Parsed pages are kept too, so that a later run parses only its new fetches.
+    """
+    folder, fetches = output_folder(spark, out_dir), read_table(spark, inputs, "crawl_pages")
+    parsed_path, kinds = f"{folder}/parsed_pages/{site}", ["index", "listing", "recipe"]
+    if files.is_complete(spark, parsed_path):
+        earlier = spark.read.parquet(parsed_path)
+        fresh = materialize(pages.parse_new_pages(fetches, kinds, [site], earlier))
+        parsed = materialize(pages.newest_fetches(earlier.unionByName(fresh)))
+    else:
+        parsed = fresh = materialize(pages.parse_current_pages(fetches, kinds, [site]))
+    documents = materialize(_ASSEMBLERS[site](parsed, parsed))
+    if documents.isEmpty():
+        return documents
+
     stored = recipe_store.as_stored(documents) if site == KEYED else documents
     writes = [
         lambda: stores.append_to_collection(stored, f"{folder}/collections/{site}"),
         lambda: stores.append_to_backup(documents, f"{folder}/backups/{site}", crawl.subcategory_folder(site)),
-        lambda: stores.store_images(images, f"{folder}/images"),
+        lambda: stores.store_images(crawl.wanted_images(documents, site), fetches, f"{folder}/images"),
+        lambda: append(fresh, parsed_path),
     ]
     side_by_side(spark, lambda write: write(), writes)
     return documents
@@ -101,8 +117,7 @@ def wanted_images(spark: SparkSession, inputs: Source) -> DataFrame:
 def store_new_images(spark: SparkSession, inputs: Source, out_dir: str | None = None) -> DataFrame:
     """Add both sites' recipe images to the image store, never replacing one, and list the store."""
     path = f"{output_folder(spark, out_dir)}/images"
-    fetches = read_table(spark, inputs, "crawl_pages")
-    stores.store_images(crawl.first_fetched_images(wanted_images(spark, inputs), fetches), path)
+    stores.store_images(wanted_images(spark, inputs), read_table(spark, inputs, "crawl_pages"), path)
     return stores.list_images(spark, path)
 
 

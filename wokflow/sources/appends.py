@@ -10,29 +10,31 @@ from wokflow.session import materialize, no_rows
 from wokflow.sources import files
 
 
-def not_yet_stored(rows: DataFrame, path: str, keys: Sequence[str], file_format: str = "parquet") -> DataFrame:
+def not_yet_stored(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """The rows whose non-null `keys` the table at `path` lacks."""
     if not files.exists(rows.sparkSession, path):
         return rows
-    stored = rows.sparkSession.read.schema(rows.schema).format(file_format).load(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
 
 
-def append_new(
-    rows: DataFrame, path: str, keys: Sequence[str], file_format: str = "parquet", partition_by: Sequence[str] = ()
-) -> None:
+def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append the rows that are `not_yet_stored`.
 
     The table itself is the record of what was written, so there is no second state to fall out of
     step with it. It takes one writer at a time.
     """
-    append(materialize(not_yet_stored(rows, path, keys, file_format)), path, file_format, partition_by)
+    append(materialize(not_yet_stored(rows, path, keys)), path)
 
 
 def append(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Append materialized `rows`; if there are none, write nothing."""
-    if rows.isEmpty():
-        return
+    if not rows.isEmpty():
+        append_rows(rows, path, file_format, partition_by)
+
+
+def append_rows(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    """Append `rows`, computing them once."""
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     # Under its own attempt id, this write cannot commit task output that a killed write left behind.

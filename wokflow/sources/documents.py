@@ -4,12 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wokflow.operators.crawl import IMAGE_KEY
+from wokflow.operators.crawl import IMAGE_KEY, first_fetches
 from wokflow.operators.ranking import number_rows
-from wokflow.sources.appends import append, append_new, not_yet_stored, read_or_empty
+from wokflow.session import materialize
+from wokflow.sources import files
+from wokflow.sources.appends import append, append_rows, not_yet_stored, read_or_empty
 
-# Escaping can triple a name, and file systems allow 255 bytes.
-_MAX_FOLDER_NAME_BYTES = 80
+# File systems allow names of 255 bytes. A folder's starts with "folder=", and Spark writes these characters as three.
+_MAX_FOLDER_NAME_BYTES = 255 - len("folder=")
+_ESCAPED_IN_NAMES = r"""[\x00-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+
+# A batch that touches more backup folders than this is compared with all of them.
+_MAX_LISTED_FOLDERS = 10_000
 
 
 def _fingerprinted(documents: DataFrame) -> DataFrame:
@@ -23,10 +29,29 @@ def append_to_collection(documents: DataFrame, path: str) -> None:
     append(new.withColumn("doc_id", F.coalesce(last_id, F.lit(0)) + 1 + F.col("doc_id")), path)
 
 
+def _folder_name(name: Column) -> Column:
+    """`name` itself if a file system can hold it, and else its beginning with a digest of the whole."""
+    fits = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED_IN_NAMES)) <= _MAX_FOLDER_NAME_BYTES
+    return F.when(fits, name).otherwise(F.concat(F.left(name, F.lit(40)), F.lit("-"), F.sha2(name, 256)))
+
+
 def append_to_backup(documents: DataFrame, path: str, folder: Column) -> None:
-    """Add documents that the JSON backup does not hold yet, each under its `folder`."""
-    name = F.when(F.octet_length(folder) <= _MAX_FOLDER_NAME_BYTES, folder).otherwise(F.sha2(folder, 256))
-    append_new(_fingerprinted(documents).withColumn("folder", name), path, ["fingerprint"], "json", ["folder"])
+    """Add documents that the JSON backup does not hold yet, each under its `folder`.
+
+    A table of fingerprints beside the backup spares parsing it. That table is written last, so the documents
+    it lacks are still looked for in their own folders, where a stopped run may have left them.
+    """
+    spark, index = documents.sparkSession, f"{path}.fingerprints"
+    filed = _fingerprinted(documents).withColumn("folder", _folder_name(folder))
+    new = unlisted = materialize(not_yet_stored(filed, index, ["fingerprint"]))
+    if files.exists(spark, path):
+        touched = [row.folder for row in unlisted.select("folder").distinct().limit(_MAX_LISTED_FOLDERS + 1).collect()]
+        held = spark.read.json(path, "fingerprint string, folder string")
+        if len(touched) <= _MAX_LISTED_FOLDERS:
+            held = held.where(F.coalesce("folder", F.lit("")).isin([name or "" for name in touched]))
+        new = materialize(unlisted.join(held, "fingerprint", "left_anti"))
+    append(new, path, "json", ["folder"])
+    append(unlisted.select("fingerprint"), index)
 
 
 def write_backup(documents: DataFrame, path: str, folder_column: str) -> None:
@@ -42,9 +67,15 @@ def restore_backup(spark: SparkSession, path: str, schema: str | StructType, arr
     return spark.read.json(path, schema=schema, multiLine=arrays, mode="FAILFAST")
 
 
-def store_images(images: DataFrame, path: str) -> None:
-    """Add images whose site, folder and file name are new; a stored image is never replaced."""
-    append_new(images, path, IMAGE_KEY)
+def store_images(wanted: DataFrame, fetches: DataFrame, path: str) -> None:
+    """Add the `wanted` images whose site, folder and file name are new; a stored image is never replaced.
+
+    The new images are chosen by key, so only their bytes move, and only once.
+    """
+    images = fetches.where((F.col("kind") == "image") & F.col("image_bytes").isNotNull())
+    chosen = materialize(first_fetches(not_yet_stored(wanted, path, IMAGE_KEY), images))
+    if not chosen.isEmpty():
+        append_rows(chosen.join(images.select("fetch_id", "image_bytes"), "fetch_id"), path)
 
 
 def read_images(spark: SparkSession, path: str) -> DataFrame:
