@@ -72,7 +72,8 @@ def test_recipes_go_to_the_theme_they_stand_out_for(spark):
     recipes = [usual | nutrients for nutrients in standing_out]
     recipes += [{name: 10 * value for name, value in recipes[2].items()}, dict.fromkeys(usual)]
     frame = spark.createDataFrame([{"recipe_id": index, **recipe} for index, recipe in enumerate(recipes)])
-    assert [row.theme for row in sorted(assign_themes(frame).collect())] == [0, 1, 2, 3, 4, 2, 2]
+    placed = sorted(assign_themes(frame).collect())
+    assert [row.theme for row in placed] == [0, 1, 2, 3, 4, 2, 2] and [row.guessed for row in placed] == [0] * 6 + [1]
 
 
 def test_assigned_themes_cover_every_recipe_and_serve_theme_searches(spark, tables, totals, out_dir):
@@ -80,7 +81,9 @@ def test_assigned_themes_cover_every_recipe_and_serve_theme_searches(spark, tabl
     assert sorted(row["recipe_id"] for row in placed) == sorted(totals)
     assert {row["theme"] for row in placed} == set(range(5))
     inputs = Inputs(tables.folder, tables={"recipe_themes": Inputs(out_dir).path("assigned_themes")})
-    n_shown = sum(min(5, len(rows)) for rows in grouped(placed, "theme").values())
+    known = [row for row in placed if not row.pop("guessed")]
+    assert_same_rows(spark.read.parquet(inputs.path("recipe_themes")), known)
+    n_shown = sum(min(5, len(rows)) for rows in grouped(known, "theme").values())
     assert search.theme_recipes(spark, inputs).count() == n_shown
 
 

@@ -9,7 +9,7 @@ from wokflow.operators.nutrition import NUTRIENTS, finite
 from wokflow.operators.ranking import newest
 from wokflow.operators.sites import FLAT
 from wokflow.plans.shared import current_pages
-from wokflow.session import output_folder
+from wokflow.session import materialize, output_folder
 from wokflow.sources.tables import Source, read_table, write_table
 
 
@@ -46,11 +46,13 @@ def assign_health_themes(spark: SparkSession, inputs: Source, out_dir: str | Non
     """Place every recipe in a health theme by its nutrients.
 
     The table written has the columns of `recipe_themes`, so theme searches can read it in its place.
+    Guessed themes are returned but kept out of that table.
     """
     documents = read_table(spark, inputs, "recipes_keyed").select("recipe_id", "doc_id", "recipe_name")
     names = newest(documents, ["recipe_id"], ["doc_id"]).drop("doc_id")
-    placed = names.join(themes.assign_themes(_totals(spark, inputs)), "recipe_id")
-    return write_table(placed, output_folder(spark, out_dir), "assigned_themes")
+    placed = materialize(names.join(themes.assign_themes(_totals(spark, inputs)), "recipe_id"))
+    write_table(placed.where(~F.col("guessed")).drop("guessed"), output_folder(spark, out_dir), "assigned_themes")
+    return placed
 
 
 def theme_nutrient_profile(spark: SparkSession, inputs: Source) -> DataFrame:
