@@ -1,14 +1,16 @@
 """Replies, questionnaires and photos. All messages and images here are made up for the tests."""
 
+import os
 import struct
 import zlib
 
 import numpy as np
 import pytest
 
-from tests.support.compare import assert_same_rows, grouped, rows_of
+from tests.support.compare import apply_to, assert_same_rows, grouped, rows_of
 from tests.support.tables import march
-from wokflow.operators.vision import FOOD_COLOURS, colour_detector, decode_png
+from wokflow.functions.images import decode_image
+from wokflow.operators.vision import FOOD_COLOURS, colour_detector
 from wokflow.plans import chat
 from wokflow.sources.tables import Inputs
 
@@ -36,26 +38,70 @@ def _photo_of(*labels: str) -> bytes:
     return _png(pixels)
 
 
-@pytest.mark.parametrize("method", range(5))
+def _written_by_java(spark, kind: str, file_format: str, colour: tuple[int, int, int], side: int = 16) -> bytes:
+    """An image of one colour, in one of Java's pixel layouts."""
+    java = spark._jvm.java
+    image = java.awt.image.BufferedImage(side, side, getattr(java.awt.image.BufferedImage, kind))
+    canvas, out = image.createGraphics(), java.io.ByteArrayOutputStream()
+    canvas.setColor(java.awt.Color(int.from_bytes(colour)))
+    canvas.fillRect(0, 0, side, side)
+    spark._jvm.javax.imageio.ImageIO.write(image, file_format, out)
+    return bytes(out.toByteArray())
+
+
+def _decoded(spark, files: list[bytes]) -> list[np.ndarray | str]:
+    """Each file's pixels, or its error."""
+    return [
+        image["error"] or np.frombuffer(image["pixels"], np.uint8).reshape(image["height"], image["width"], 3)
+        for image in apply_to(spark, lambda content: decode_image(spark, content), files, "binary")
+    ]
+
+
 @pytest.mark.parametrize("channels", [3, 4])
-def test_png_round_trip(method, channels):
+def test_png_round_trip_with_every_filter(spark, channels):
     pixels = np.random.default_rng(1).integers(256, size=(5, 7, channels), dtype=np.uint8)
-    assert (decode_png(_png(pixels, method)) == pixels[:, :, :3]).all()
+    assert (np.array(_decoded(spark, [_png(pixels, method) for method in range(5)])) == pixels[:, :, :3]).all()
+
 
+def test_cut_off_or_altered_images_are_refused(spark):
+    whole, jpeg = _photo_of("Tomato"), _written_by_java(spark, "TYPE_3BYTE_BGR", "jpg", (9, 99, 199), side=200)
+    altered = [whole[:size] + bytes([whole[size] ^ 1]) + whole[size + 1 :] for size in range(len(whole))]
+    cut_off = [file[:size] for file in (whole, jpeg[:-10]) for size in range(len(file))]
+    assert all(isinstance(outcome, str) for outcome in _decoded(spark, altered + cut_off))
 
-def test_cut_off_or_altered_png_is_refused():
-    whole = _photo_of("Tomato")
-    for size in range(len(whole)):
-        for damaged in (whole[:size], whole[:size] + bytes([whole[size] ^ 1]) + whole[size + 1 :]):
-            with pytest.raises(ValueError):
-                decode_png(damaged)
 
+def test_grey_levels_are_kept(spark):
+    files = [_written_by_java(spark, "TYPE_BYTE_GRAY", file_format, (90, 90, 90)) for file_format in ("png", "jpg")]
+    assert (np.array(_decoded(spark, files)) == 90).all()
 
-def test_baseline_detector_is_surest_of_the_larger_patch():
-    found = colour_detector()(decode_png(_photo_of("Cheese", "Carrot", "Cheese")))
+
+def test_baseline_detector_is_surest_of_the_larger_patch(spark):
+    found = colour_detector()(*_decoded(spark, [_photo_of("Cheese", "Carrot", "Cheese")]))
     assert [label for label, _ in found] == ["Cheese", "Carrot"]
 
 
+def test_jpeg_palette_and_large_photos_are_scored_against_their_labels(spark, scratch):
+    labelled = [
+        (_written_by_java(spark, "TYPE_3BYTE_BGR", "jpg", FOOD_COLOURS["Tomato"]), ["Tomato", "Tomato", None]),
+        (_written_by_java(spark, "TYPE_BYTE_INDEXED", "png", FOOD_COLOURS["Tomato"]), ["tomato", "Cheese"]),
+        (_png(np.full((1_000, 1_000, 3), FOOD_COLOURS["Cheese"], np.uint8), method=4), ["Cheese"]),
+        (_photo_of(), []),
+        (_photo_of("Carrot"), None),
+        (b"no image", ["Carrot"]),
+    ]
+    scratch.add("labelled_photos", [{"image_bytes": image, "hand_labels": labels} for image, labels in labelled])
+    assert {row.label: row[1:] for row in chat.detector_accuracy(spark, scratch.folder).collect()} == {
+        "Tomato": (4, 1, 2, 1, 0.5, 1.0),
+        "Cheese": (4, 2, 1, 1, 1.0, 0.5),
+        **dict.fromkeys(["Carrot", "Cucumber", "Cabbage"], (4, 0, 0, 0, None, None)),
+    }
+
+
+def test_baseline_detector_is_accurate_on_the_labelled_sample(spark):
+    counts = chat.detector_accuracy(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01").groupBy().sum().first()
+    assert counts["sum(n_correct)"] >= max(0.85 * counts["sum(n_detected)"], 0.75 * counts["sum(n_labelled)"])
+
+
 def test_supplied_detector_sees_each_decodable_photo_once(spark, scratch, out_dir):
     images = {1: _photo_of("Tomato"), 2: _photo_of(), 3: _photo_of("Tomato")[:40], 4: None}
     scratch.add("photo_messages", [{"photo_id": key, "image_bytes": image} for key, image in images.items()] * 2)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from wokflow.operators.joins import broadcast_if_small, lookup
-from wokflow.operators.ranking import number_rows, rank_all, sample_exactly
+from wokflow.operators.ranking import number_rows, rank_all, running_max, sample_exactly
 from wokflow.plans import chat, cleaning, crawl, keywords, nutrition, ratings, search
 from wokflow.session import materialize, shared_folder
 from wokflow.sources.appends import append_new
@@ -132,6 +132,13 @@ def test_ranking_spreads_a_hot_key_over_tasks(spark, as_if_large):
     assert max(row["count"] for row in tasks.collect()) < 50_000
 
 
+def test_running_maximum_carries_across_the_ranges_of_a_hot_key(spark, as_if_large):
+    rows = _skewed(spark).withColumn("value", F.expr("if(id % 7 = 0, hash(id), NULL)"))
+    expected = F.max("given").over(Window.partitionBy("key").orderBy("id"))
+    found = running_max(rows.withColumn("given", F.col("value")), ["key"], ["id"], "value")
+    assert found.withColumn("expected", expected).where("value <=> expected").count() == 300_000
+
+
 def test_sample_is_exact_and_ignores_the_layout(spark):
     sample = sample_exactly(spark.range(5_000), "id", 2_000)
     assert sample.count() == 2_000

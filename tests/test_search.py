@@ -13,6 +13,7 @@ from wokflow.plans import search, streams
 from wokflow.plans.search_sql import INGREDIENT_ANSWERS
 from wokflow.plans.streams_sql import EXACT_SEARCH_REACH
 from wokflow.sources.tables import Inputs
+from wokflow.sources.versions import read_snapshot
 
 STYLES = {"japanese": "['60']", "korean": "['61']", "both": "['60', '61']", "thai": "['62']", "none": "[]"}
 
@@ -96,7 +97,7 @@ def test_searches_can_read_the_streamed_catalogue(spark, tomatoes, out_dir):
 
 def test_flat_serving_tables(spark, tomatoes):
     sizes = {"recipe_ingredients": 7, "recipe_subcategories": 7, "recipe_popularity": 7, "recipe_images": 7}
-    assert {name: spark.read.parquet(f"{tomatoes.catalog}/{name}").count() for name in sizes} == sizes
+    assert {name: read_snapshot(spark, f"{tomatoes.catalog}/{name}").count() for name in sizes} == sizes
 
 
 def test_cards_are_written_as_one_message_per_request(spark, tomatoes, out_dir):

@@ -74,11 +74,28 @@ def build_catalog(documents: DataFrame, codes: DataFrame) -> DataFrame:
     return catalog_entries(documents, codes).select(*CATALOG_COLUMNS)
 
 
+def _totals(documents: DataFrame) -> DataFrame:
+    total = F.max(popularity(F.col("likes_text"), F.col("views_text")))
+    return documents.groupBy("recipe_id").agg(total.alias("total"))
+
+
 def most_popular(documents: DataFrame, n: int) -> DataFrame:
     """The `n` recipes with the most likes plus views in any of their rows."""
-    total = F.max(popularity(F.col("likes_text"), F.col("views_text")))
-    totals = documents.groupBy("recipe_id").agg(total.alias("total"))
-    return top_rows(totals, popular_first(), n).select("rank", "recipe_id", "total")
+    return top_rows(_totals(documents), popular_first(), n).select("rank", "recipe_id", "total")
+
+
+def rank_recipes_by_keyword(keywords: DataFrame, export: DataFrame) -> DataFrame:
+    """Every keyword's complete ranking of recipes, each under the name of its last row that has the keyword."""
+    uses = keywords.withColumn("keyword", F.explode("keywords")).groupBy("keyword", "recipe_id")
+    named = uses.agg(F.max_by("recipe_name", "row_id").alias("recipe_name"))
+    ranked = rank_all(lookup(named, _totals(export), ["recipe_id"], "left"), ["keyword"], popular_first())
+    return ranked.select("keyword", "recipe_id", "rank", "recipe_name", "total")
+
+
+def synonyms(codes: DataFrame, ingredient: str) -> DataFrame:
+    """The rows of `codes` that share a food code with the spelling `ingredient`. Both filters reach the source."""
+    own = codes.where(F.col("ingredient") == ingredient).select("food_code").distinct().collect()
+    return codes.where(F.col("food_code").isin([row.food_code for row in own]))
 
 
 def narrow_to_ingredient(catalog: DataFrame, codes: DataFrame, ingredient: str) -> DataFrame:

@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wokflow.functions.arrays import map_value, sorted_set
+from wokflow.functions.images import decode_image
 from wokflow.functions.messages import most_confident, parse_detector_log
 from wokflow.operators.sizing import spread
 
@@ -20,7 +22,7 @@ Detector = Callable[[np.ndarray], Sequence[tuple[str, int]]]
 # A decoder turns an image file's bytes into such an array, or raises ValueError or OSError.
 Decoder = Callable[[bytes], np.ndarray]
 
-_DETECTED = "photo_id bigint, user_id string, detections array<struct<label string, confidence int>>, error string"
+_DETECTED = "detections array<struct<label string, confidence int>>, error string"
 
 
 def logged_detections(photos: DataFrame) -> DataFrame:
@@ -28,36 +30,53 @@ def logged_detections(photos: DataFrame) -> DataFrame:
     return photos.select("photo_id", "user_id", parse_detector_log("detector_output").alias("detections")).distinct()
 
 
-def detect(photos: DataFrame, load_detector: Callable[[], Detector], decode: Decoder) -> DataFrame:
-    """Each photo once, with the `detections` of a model that every task loads one time.
+def _read_pixels(image: pa.Scalar, decode: Decoder | None) -> np.ndarray:
+    if not image.is_valid:
+        raise ValueError("no image")
+    if decode is not None:
+        return decode(image.as_py())
+    if image["error"].is_valid:
+        raise ValueError(image["error"].as_py())
+    shape = image["height"].as_py(), image["width"].as_py(), 3
+    return np.frombuffer(image["pixels"].as_buffer(), np.uint8).reshape(shape)
 
-    An image that `decode` refuses gets an `error` instead. A failure of the detector itself fails the
-    job, since it says nothing about the photo.
+
+def detect_in(images: DataFrame, load_detector: Callable[[], Detector], decode: Decoder | None = None) -> DataFrame:
+    """Replace `image_bytes` with the `detections` of a model that every task loads one time.
+
+    Images are decoded in the JVM unless `decode` is given. One that cannot be decoded gets an `error`
+    instead. A failure of the detector itself fails the job, since it says nothing about the photo.
     """
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         detector = load_detector()
         entries = pa.list_(pa.struct([("label", pa.string()), ("confidence", pa.int32())]))
 
-        def outcome(content: bytes | None) -> tuple[list | None, str | None]:
-            if content is None:
-                return None, "no image"
+        def outcome(image: pa.Scalar) -> tuple[list | None, str | None]:
             try:
-                image = decode(content)
+                pixels = _read_pixels(image, decode)
             except (ValueError, OSError) as error:
                 return None, str(error)
-            return [(label, int(confidence)) for label, confidence in detector(image)], None
+            return [(label, int(confidence)) for label, confidence in detector(pixels)], None
 
         for batch in batches:
-            outcomes = [outcome(content.as_py()) for content in batch["image_bytes"]]
+            outcomes = [outcome(image) for image in batch["image_bytes"]]
             yield (
                 batch.drop_columns("image_bytes")
                 .append_column("detections", pa.array([found for found, _ in outcomes], entries))
                 .append_column("error", pa.array([error for _, error in outcomes], pa.string()))
             )
 
+    schema, images = StructType([*images.drop("image_bytes").schema, *StructType.fromDDL(_DETECTED)]), spread(images)
+    if decode is None:
+        images = images.withColumn("image_bytes", decode_image(images.sparkSession, "image_bytes"))
+    return images.mapInArrow(examine, schema)
+
+
+def detect(photos: DataFrame, load_detector: Callable[[], Detector], decode: Decoder | None = None) -> DataFrame:
+    """`detect_in` for each photo message once, however often it was delivered."""
     distinct = photos.select("photo_id", "user_id", "image_bytes").dropDuplicates(["photo_id"])
-    return spread(distinct).mapInArrow(examine, _DETECTED)
+    return detect_in(distinct, load_detector, decode)
 
 
 def detection_rows(detected: DataFrame) -> DataFrame:
@@ -88,3 +107,16 @@ def agreement(logged: DataFrame, detected: DataFrame) -> DataFrame:
     both = old.toDF("photo_id", "logged_label").join(new.toDF("photo_id", "detected_label"), "photo_id")
     counts = both.groupBy("logged_label", "detected_label").agg(F.count("*").alias("n_photos"))
     return counts.withColumn("agree", F.col("logged_label").eqNullSafe(F.col("detected_label")))
+
+
+def accuracy(detected: DataFrame, labels: Sequence[str] = tuple(LABEL_INGREDIENTS)) -> DataFrame:
+    """For each of `labels`, the precision and recall of the decoded photos' `detections` against `hand_labels`."""
+
+    def tally(label: str) -> Column:
+        labelled, found = F.array_contains("hand_labels", label), F.array_contains("detections.label", label)
+        cases = {"n_photos": F.lit(True), "n_labelled": labelled, "n_detected": found, "n_correct": labelled & found}
+        return F.struct(F.lit(label).alias("label"), *[F.count_if(case).alias(name) for name, case in cases.items()])
+
+    tallies = detected.where(F.col("error").isNull()).agg(F.array(*map(tally, labels)).alias("tallies"))
+    ratios = {"precision": F.try_divide("n_correct", "n_detected"), "recall": F.try_divide("n_correct", "n_labelled")}
+    return tallies.select(F.inline("tallies")).withColumns(ratios)

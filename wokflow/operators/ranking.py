@@ -71,3 +71,17 @@ def rank_all(frame: DataFrame, keys: Sequence[str], order: Order, rank: str = "r
     last_rank = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range"))
     ranked = placed.join(broadcast_if_small(runs.select(*run, (last_rank - F.col("_last")).alias("_shift"))), run)
     return ranked.select(*frame.columns, (F.col("_place") + F.col("_shift")).alias(rank))
+
+
+def running_max(frame: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Replace the column `name` with its greatest value among the rows of the same non-null key up to this one.
+
+    A hot key's rows stay spread over many ranges; each range takes over one value from those before it.
+    """
+    placed, run = _sorted_in_ranges(frame, [*keys, *order]), [*keys, "_range"]
+    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = placed.groupBy(*run).agg(F.max(F.max(name)).over(earlier_ranges).alias("_carried"))
+    within = placed.withColumn(name, F.max(name).over(Window.partitionBy(*run).orderBy("_place")))
+    # Only the first key of a range can have earlier rows, so at most one row per range is broadcast.
+    joined = within.join(F.broadcast(carried.where(F.col("_carried").isNotNull())), run, "left")
+    return joined.withColumn(name, F.greatest(name, "_carried")).select(*frame.columns)

@@ -1,14 +1,10 @@
-"""Defaults for photo inference that need only NumPy: a PNG reader and a colour baseline detector."""
+"""A baseline photo detector that needs only NumPy."""
 
-import struct
-import zlib
 from collections.abc import Mapping
 
 import numpy as np
 
-_PNG_START = b"\x89PNG\r\n\x1a\n\x00\x00\x00\rIHDR"
-_CHANNELS_BY_COLOUR_TYPE = {2: 3, 6: 4}
-_MAX_PIXELS = 100_000_000
+_PIXELS_AT_ONCE = 1 << 16
 
 # The typical RGB colour of each food that the baseline knows.
 FOOD_COLOURS = {
@@ -20,54 +16,6 @@ FOOD_COLOURS = {
 }
 
 
-def _png_chunks(data: bytes):
-    offset, kind = 8, None
-    while kind != b"IEND":
-        length, kind = struct.unpack_from(">I4s", data, offset)
-        body, checksum = struct.unpack_from(f">{length}sI", data, offset + 8)
-        if zlib.crc32(kind + body) != checksum:
-            raise ValueError("damaged PNG")
-        yield kind, body
-        offset += length + 12
-
-
-def _unfiltered(method: int, line: np.ndarray, above: np.ndarray) -> np.ndarray:
-    """Undo a scan line's filter: none, left, above, their average or the Paeth predictor."""
-    if method > 4:
-        raise ValueError("damaged PNG")
-    if method < 3:
-        return line if method == 0 else line.cumsum(axis=0, dtype=np.uint8) if method == 1 else line + above
-    step = line.shape[1]
-    out, upper = [0] * step + line.ravel().tolist(), [0] * step + above.ravel().tolist()
-    for index in range(step, len(out)):
-        left, up, corner = out[index - step], upper[index], upper[index - step]
-        guess = (left + up) // 2 if method == 3 else min(left, up, corner, key=lambda v: abs(left + up - corner - v))
-        out[index] = (out[index] + guess) & 0xFF
-    return np.array(out[step:], np.uint8).reshape(line.shape)
-
-
-def decode_png(data: bytes) -> np.ndarray:
-    """The RGB pixels of a non-interlaced 8-bit colour PNG; ValueError for anything else."""
-    if not data.startswith(_PNG_START):
-        raise ValueError("not a PNG")
-    try:
-        width, height, depth, colour_type, _, _, interlaced = struct.unpack_from(">IIBBBBB", data, len(_PNG_START))
-        channels = _CHANNELS_BY_COLOUR_TYPE.get(colour_type)
-        if depth != 8 or channels is None or interlaced or not 0 < width * height <= _MAX_PIXELS:
-            raise ValueError("unsupported kind of PNG")
-        size = height * (1 + width * channels)
-        compressed = b"".join(body for kind, body in _png_chunks(data) if kind == b"IDAT")
-        raw = zlib.decompressobj().decompress(compressed, size)
-    except (struct.error, zlib.error) as error:
-        raise ValueError("damaged PNG") from error
-    if len(raw) < size:
-        raise ValueError("damaged PNG")
-    pixels = np.zeros((height + 1, width, channels), np.uint8)
-    for row, line in enumerate(np.frombuffer(raw, np.uint8).reshape(height, -1)):
-        pixels[row + 1] = _unfiltered(line[0], line[1:].reshape(width, channels), pixels[row])
-    return pixels[1:, :, :3]
-
-
 def colour_detector(colours: Mapping[str, tuple[int, int, int]] = FOOD_COLOURS, tolerance: float = 50.0):
     """A baseline that needs no weights: it reports each food whose colour covers a hundredth of the photo.
 
@@ -75,14 +23,18 @@ def colour_detector(colours: Mapping[str, tuple[int, int, int]] = FOOD_COLOURS,
     """
 
     def detect(image: np.ndarray) -> list[tuple[str, int]]:
-        pixels = image.reshape(-1, 3).astype(np.float32)
-        found = []
-        for label, colour in colours.items():
-            offsets = np.linalg.norm(pixels - np.float32(colour), axis=1) / tolerance
-            near = offsets[offsets < 1]
-            share = len(near) / len(pixels)
-            if share >= 0.01:
-                found.append((label, int(100 * (1 - near.mean() / 4) * share / (share + 0.02))))
+        pixels, typical = image.reshape(-1, 3), np.array(list(colours.values()), np.float32)
+        n_near, offsets = np.zeros((2, len(colours)))
+        for start in range(0, len(pixels), _PIXELS_AT_ONCE):
+            channels = pixels[start : start + _PIXELS_AT_ONCE].T.astype(np.float32, order="C")
+            away = np.sqrt(((channels - typical[:, :, None]) ** 2).sum(axis=1)) / tolerance
+            n_near += (away < 1).sum(axis=1)
+            offsets += away.sum(axis=1, where=away < 1)
+        found = [
+            (label, int(100 * (1 - offset / count / 4) * share / (share + 0.02)))
+            for label, count, offset, share in zip(colours, n_near, offsets, n_near / len(pixels))
+            if share >= 0.01
+        ]
         return sorted(found, key=lambda entry: -entry[1])
 
     return detect

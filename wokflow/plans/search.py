@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wokflow.operators import catalog, chat, photos, records, search, themes
-from wokflow.plans.shared import answer, derive_catalog, load_catalog, routed_texts
+from wokflow.plans.shared import answer, answer_one, derive_catalog, load_catalog, routed_texts
 from wokflow.session import materialize, output_folder
 from wokflow.sources import serving
-from wokflow.sources.schemas import SCHEMAS
 from wokflow.sources.tables import Source, read_table
 
 
@@ -50,10 +49,8 @@ def recommend_for_requests(
 ) -> DataFrame:
     """Five recipes for one `user` and `ingredient`, or else for every row of the table `search_requests`."""
     if ingredient is None:
-        requests = read_table(spark, inputs, "search_requests")
-    else:
-        requests = spark.createDataFrame([(1, user, ingredient)], SCHEMAS["search_requests"])
-    return search.answer_rows(answer(spark, inputs, requests))
+        return search.answer_rows(answer(spark, inputs, read_table(spark, inputs, "search_requests")))
+    return search.answer_rows(answer_one(spark, inputs, user, ingredient))
 
 
 def recommend_by_photo(spark: SparkSession, inputs: Source) -> DataFrame:

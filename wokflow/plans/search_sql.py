@@ -64,7 +64,7 @@ SUGGESTED_FOOD_CODES = f"""
 """
 
 
-def answers_to(requests: str) -> str:
+def answers_to(requests: str, styles: str = f"({CURRENT_PROFILES}) USING (user_id)") -> str:
     """The SQL for the five best recipes of each `(request_id, user_id, ingredient)` row of the query `requests`."""
     return f"""
         WITH catalog AS ({SEARCH_CATALOG}),
@@ -75,7 +75,7 @@ def answers_to(requests: str) -> str:
             JOIN (SELECT recipe_id, unnest(food_codes) AS food_code FROM catalog) USING (food_code)
         ), judged AS (
             SELECT *, list_min(list_intersect(subcategory_ids, coalesce(styles, []))) AS liked
-            FROM candidates JOIN catalog USING (recipe_id) LEFT JOIN ({CURRENT_PROFILES}) USING (user_id)
+            FROM candidates JOIN catalog USING (recipe_id) LEFT JOIN {styles}
         )
         SELECT request_id,
                (row_number() OVER by_merit)::INT AS rank,
@@ -184,3 +184,19 @@ CHAT_REPLIES = f"""
            recipe_ids
     FROM ({PHOTO_REPLIES})
 """
+
+ATTRIBUTED_FEEDBACK = f"""
+    WITH taps AS (
+        SELECT DISTINCT event_id, user_id, ts,
+               split_part(payload, '_', 1)::BIGINT AS recipe_id, split_part(payload, '_', 2)::INT AS rating
+        FROM bot_events
+        WHERE kind = 'postback' AND user_id IS NOT NULL AND regexp_full_match(payload, '[0-9]{{1,18}}_[1-5]')
+    ), messages AS (
+        SELECT 'text' AS source, event_id AS message_id, ts, intent AS channel
+        FROM ({ROUTED_MESSAGES}) JOIN bot_events USING (event_id)
+        UNION SELECT 'photo', photo_id, ts, 'photo' FROM photo_messages
+    ), sent AS (FROM ({CHAT_REPLIES}) JOIN messages USING (source, message_id))
+    SELECT event_id, taps.user_id, recipe_id, rating, channel, message_id, list_position(recipe_ids, recipe_id) AS rank
+    FROM taps LEFT JOIN sent ON sent.user_id = taps.user_id AND sent.ts <= taps.ts AND recipe_id IN recipe_ids
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY sent.ts DESC, source DESC, message_id DESC) = 1
+"""

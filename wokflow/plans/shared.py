@@ -1,13 +1,16 @@
 """Steps that jobs of several modules start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wokflow.operators import catalog, chat, pages, profiles, search
 from wokflow.operators.segmentation import Segmenter
 from wokflow.operators.sites import SITES
 from wokflow.sources import serving
-from wokflow.sources.tables import Inputs, Source, read_dictionary_words, read_stop_words, read_table
-from wokflow.streaming.upserts import catalog_table
+from wokflow.sources.database import Database
+from wokflow.sources.schemas import SCHEMAS
+from wokflow.sources.tables import IN_DATABASE, Inputs, Source, read_dictionary_words, read_stop_words, read_table
+from wokflow.streaming.upserts import catalog_table, style_table
 
 
 def current_pages(spark: SparkSession, inputs: Source, kind: str, *sites: str) -> DataFrame:
@@ -25,20 +28,48 @@ def derive_catalog(spark: SparkSession, inputs: Source) -> DataFrame:
 
 
 def load_catalog(spark: SparkSession, inputs: Source) -> DataFrame:
-    """The built or streamed catalogue that `inputs` names, or else one derived from the recipe store."""
+    """The built, streamed or relational catalogue that `inputs` names, or else one derived from the recipe store."""
     folder = Inputs.of(inputs).catalog
     if folder is None:
         return derive_catalog(spark, inputs)
+    if folder == IN_DATABASE:
+        codes = read_table(spark, inputs, "ingredient_codes")
+        return serving.read_database_catalog(Database.from_settings(spark), codes)
     streamed = catalog_table(spark, folder)
     return streamed.read() if streamed.exists() else serving.read_catalog(spark, folder)
 
 
+def load_styles(spark: SparkSession, inputs: Source) -> DataFrame:
+    """Each user's `styles`, from the streamed table that `inputs` names, or else from the stored profiles."""
+    if path := Inputs.of(inputs).styles:
+        return style_table(spark, path).read()
+    return profiles.current_profiles(read_table(spark, inputs, "user_profiles"))
+
+
 def routed_texts(spark: SparkSession, inputs: Source) -> DataFrame:
     return chat.route_texts(read_table(spark, inputs, "bot_events"), read_table(spark, inputs, "ingredient_codes"))
 
 
 def answer(spark: SparkSession, inputs: Source, requests: DataFrame) -> DataFrame:
     """Add `recipes` to any table of `(user_id, ingredient)` requests."""
-    codes, submissions = read_table(spark, inputs, "ingredient_codes"), read_table(spark, inputs, "user_profiles")
-    shortlisted = search.shortlists(load_catalog(spark, inputs), profiles.mentioned_styles(submissions))
-    return search.answer_requests(requests, shortlisted, codes, profiles.current_profiles(submissions))
+    styles = load_styles(spark, inputs)
+    if Inputs.of(inputs).styles:
+        liked = styles.select(F.explode("styles"))
+    else:
+        liked = profiles.mentioned_styles(read_table(spark, inputs, "user_profiles"))
+    shortlisted = search.shortlists(load_catalog(spark, inputs), liked)
+    return search.answer_requests(requests, shortlisted, read_table(spark, inputs, "ingredient_codes"), styles)
+
+
+def answer_one(spark: SparkSession, inputs: Source, user: str | None, ingredient: str) -> DataFrame:
+    """`answer` for a single request, which reads only that user's profiles and ranks only that food's recipes."""
+    codes = catalog.synonyms(read_table(spark, inputs, "ingredient_codes"), ingredient)
+    styles = load_styles(spark, inputs).where(F.col("user_id") == F.lit(user))
+    if Inputs.of(inputs).catalog == IN_DATABASE:
+        spellings = [row.ingredient for row in codes.select("ingredient").distinct().collect()]
+        recipes = serving.read_database_catalog(Database.from_settings(spark), codes, spellings)
+    else:
+        recipes = catalog.narrow_to_ingredient(load_catalog(spark, inputs), codes, ingredient)
+    request = spark.createDataFrame([(1, user, ingredient)], SCHEMAS["search_requests"])
+    shortlisted = search.shortlists(recipes, styles.select(F.explode("styles")))
+    return search.answer_requests(request, shortlisted, codes, styles)

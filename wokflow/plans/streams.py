@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wokflow.operators import records, search
-from wokflow.plans.chat import current_profiles
-from wokflow.plans.shared import load_catalog, load_segmenter
+from wokflow.plans.shared import load_catalog, load_segmenter, load_styles
 from wokflow.session import output_folder
 from wokflow.sources.tables import Inputs, Source, read_table, stream_table
 from wokflow.streaming import answers, upserts
+from wokflow.streaming.live_answers import LiveAnswers
 from wokflow.streaming.ratings import log_feedback
 from wokflow.streaming.sinks import to_kafka, to_table
 
-# Where under their `out_dir` the two publishing jobs leave records for the topics.
-OUTBOXES = {"events": "event_outbox", "results": "result_outbox/batch-*"}
+# Where under their `out_dir` the publishing jobs leave records for the topics.
+OUTBOXES = {"events": "event_outbox", "results": "result_outbox/batch-*", "live": "live_outbox/batch-*"}
 
 _PUBLISHED_RESULT = (
-    "request_id bigint, recipes array<struct<"
+    "request_id bigint, form_event_id bigint, recipes array<struct<"
     "recipe_id bigint, recipe_name string, subcategory_id bigint, image_url string, preferred boolean>>"
 )
 
@@ -27,7 +27,12 @@ def _path(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 def _recommender(spark: SparkSession, inputs: Source) -> answers.Recommender:
     codes = read_table(spark, inputs, "ingredient_codes")
-    return answers.Recommender(load_catalog(spark, inputs), codes, current_profiles(spark, inputs))
+    return answers.Recommender(load_catalog(spark, inputs), codes, load_styles(spark, inputs))
+
+
+def _decoded(published: DataFrame) -> DataFrame:
+    message = F.from_json(F.col("msg_value").cast("string"), _PUBLISHED_RESULT)
+    return published.select(F.col("msg_key").cast("string").alias("user_id"), F.inline(F.array(message)))
 
 
 def stream_publish_events(spark: SparkSession, inputs: Source, out_dir: str | None = None) -> DataFrame:
@@ -48,12 +53,19 @@ def stream_recommend(spark: SparkSession, inputs: Source, out_dir: str | None =
     """Answer each search on the search topic with five personalised recipes, published as one JSON record."""
     topic_records, path = stream_table(spark, inputs, "topic_records"), _path(spark, out_dir, "result_outbox")
     published = answers.answer_searches(topic_records, _recommender(spark, inputs), path)
-    message = F.from_json(F.col("msg_value").cast("string"), _PUBLISHED_RESULT)
-    answered = published.select(F.col("msg_key").cast("string").alias("user_id"), F.inline(F.array(message)))
-    rows = search.answer_rows(answered).withColumnRenamed("request_id", "record_id")
+    rows = search.answer_rows(_decoded(published)).withColumnRenamed("request_id", "record_id")
     return rows.select("record_id", "rank", "user_id", *search.ANSWER_COLUMNS)
 
 
+def stream_live_answers(spark: SparkSession, inputs: Source, out_dir: str | None = None) -> DataFrame:
+    """Answer the bot's ingredient searches from the recipes and questionnaires that arrived before each one."""
+    codes, folder = read_table(spark, inputs, "ingredient_codes"), output_folder(spark, out_dir)
+    live = LiveAnswers(lambda: read_table(spark, inputs, "recipes_keyed"), codes, folder)
+    published = live.run(stream_table(spark, inputs, "bot_events"), read_table(spark, inputs, "user_profiles"))
+    answered = _decoded(published).select("request_id", "user_id", "form_event_id", "recipes.recipe_id")
+    return answered.toDF("event_id", "user_id", "form_event_id", "recipe_ids")
+
+
 def stream_decode_results(spark: SparkSession, inputs: Source, out_dir: str | None = None) -> DataFrame:
     """Decode the recipe lists on the result topic, each with the user it belongs to; malformed ones give nothing."""
     results = records.result_rows(stream_table(spark, inputs, "topic_records")).select(

@@ -6,13 +6,19 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from wokflow.session import materialize
 
-_SETTINGS_PREFIX = "spark.wokflow.database."
+SETTINGS_PREFIX = "spark.wokflow.database."
 
 # Appended rows are dealt evenly over this many shards, so that readers can split a table that has no numeric key.
 _SHARDS = 1024
+_MARKS = ["append_id", "line", "shard"]
+
+
+def _is_marked(table: DataFrame) -> bool:
+    return set(_MARKS) <= set(table.columns)
 
 
 @dataclass(frozen=True)
@@ -27,29 +33,52 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> "Database":
         """Read `spark.wokflow.database.url`, `.connections` and any JDBC properties, such as `.user`."""
         settings = {
-            key.removeprefix(_SETTINGS_PREFIX): value
+            key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
-            if key.startswith(_SETTINGS_PREFIX)
+            if key.startswith(SETTINGS_PREFIX)
         }
         if "url" not in settings:
-            raise ValueError(f"set {_SETTINGS_PREFIX}url to the JDBC address of the database")
+            raise ValueError(f"set {SETTINGS_PREFIX}url to the JDBC address of the database")
         url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
         return cls(url, settings, connections)
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add `rows` to `table`, creating it if need be. Each connection commits its share as one transaction.
 
-        A task that is lost just after its commit writes its share again. So every row first gets a
-        lasting `append_id` and `line`, by which `read` tells such copies from rows that are merely equal.
+        A task that is lost just after its commit writes its share again. So in a table made here, every
+        row gets a lasting `append_id` and `line`, by which `read` tells such copies from rows that are
+        merely equal. Another tool's table keeps its columns, and may then hold a share twice.
         """
         marks = {"append_id": F.lit(secrets.randbits(63)).cast("bigint"), "line": F.monotonically_increasing_id()}
         marked = materialize(rows.withColumns(marks)).withColumn("shard", F.pmod(F.xxhash64("line"), F.lit(_SHARDS)))
-        marked.repartition(self.connections, "line").write.jdbc(self.url, table, "append", dict(self.properties))
+        marked.limit(0).write.jdbc(self.url, table, "ignore", dict(self.properties))
+        fitted = marked.repartition(self.connections, "line")
+        if not _is_marked(self._whole(rows.sparkSession, table)):
+            fitted = fitted.drop(*_MARKS)
+        fitted.write.jdbc(self.url, table, "append", dict(self.properties))
+
+    def _whole(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.read.jdbc(self.url, table, properties=dict(self.properties))
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """A table that `append` wrote, read over all connections."""
-        marks = ["append_id", "line", "shard"]
-        return self.scan(spark, table, "shard", 0, _SHARDS).dropDuplicates(marks).drop(*marks)
+        """Any table, over all connections if it has an integer column to split by. Filters reach the database."""
+        whole = self._whole(spark, table)
+        if _is_marked(whole):
+            return self.scan(spark, table, "shard", 0, _SHARDS).distinct().drop(*_MARKS)
+        column = next((field.name for field in whole.schema if isinstance(field.dataType, IntegralType)), None)
+        if column is None:
+            return whole
+        name = self._quoted(spark, column)
+        low, high = self._whole(spark, f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) limits").first()
+        return self.scan(spark, table, column, low, high) if low is not None and high - low < 2**63 else whole
+
+    def read_joined(self, spark: SparkSession, table: str, other: str, key: str, column: str) -> DataFrame:
+        """`table` with one `column` of the rows of `other` that share its `key`, so the database can filter by that."""
+        key, column = self._quoted(spark, key), self._quoted(spark, column)
+        return self._whole(spark, f"(SELECT a.*, b.{column} FROM {table} a JOIN {other} b ON a.{key} = b.{key}) joined")
 
     def scan(self, spark: SparkSession, table: str, column: str, low: int, high: int) -> DataFrame:
         """Any whole table, read in parallel ranges of a numeric `column` that mostly lies from `low` to `high`."""

@@ -37,6 +37,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder that did not exist before and have it removed when the application ends."""
     system, location = _locate(spark, folder)

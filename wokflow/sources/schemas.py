@@ -26,6 +26,7 @@ SCHEMAS = {
         " form_pairs array<struct<question string, answer string>>"
     ),
     "photo_messages": "photo_id bigint, user_id string, ts timestamp_ntz, image_bytes binary, detector_output string",
+    "labelled_photos": "sample_id bigint, image_bytes binary, hand_labels array<string>",
     "topic_records": "record_id bigint, topic string, msg_key binary, msg_value binary, ts timestamp_ntz",
     "rating_log": "user_id string, recipe_id bigint, rating int, ts timestamp_ntz",
     "ingredient_codes": "ingredient string, food_code string",

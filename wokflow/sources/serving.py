@@ -1,9 +1,15 @@
 """The serving catalogue on disk: one narrow table per thing a search looks up, each keyed by recipe."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wokflow.operators.catalog import CATALOG_COLUMNS, with_food_codes
 from wokflow.session import side_by_side
+from wokflow.sources.database import Database
+from wokflow.sources.versions import read_snapshot, write_snapshot
 
 CATALOG_SCHEMA = (
     "recipe_id bigint, recipe_name string, image_url string, total bigint,"
@@ -11,22 +17,50 @@ CATALOG_SCHEMA = (
 )
 
 
-def write_catalog(catalog: DataFrame, folder: str) -> None:
-    """Replace the catalogue: the nested table that Spark searches read, and flat ones for a relational store."""
-    catalog.write.parquet(f"{folder}/recipes", mode="overwrite")
-    stored = read_catalog(catalog.sparkSession, folder)
-    flat_tables = {
+def flat_tables(catalog: DataFrame) -> dict[str, DataFrame]:
+    """The catalogue as the tables of a relational store, by name."""
+    columns = {
         "recipe_ingredients": ["recipe_name", F.explode("ingredients").alias("ingredient")],
         "recipe_subcategories": [F.explode("subcategory_ids").alias("subcategory_id")],
         "recipe_popularity": ["total"],
         "recipe_images": ["image_url"],
     }
+    return {name: catalog.select("recipe_id", *own) for name, own in columns.items()}
 
-    def write(name: str) -> None:
-        stored.select("recipe_id", *flat_tables[name]).write.parquet(f"{folder}/{name}", mode="overwrite")
 
-    side_by_side(catalog.sparkSession, write, flat_tables)
+def write_catalog(catalog: DataFrame, folder: str) -> None:
+    """Write the next version of the nested table that Spark searches read, and of the flat ones.
+
+    Until a table is written whole, readers keep getting its last version.
+    """
+    flat = flat_tables(write_snapshot(catalog, f"{folder}/recipes"))
+    side_by_side(catalog.sparkSession, lambda name: write_snapshot(flat[name], f"{folder}/{name}"), flat)
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(CATALOG_SCHEMA).parquet(f"{folder}/recipes")
+    catalog = read_snapshot(spark, f"{folder}/recipes")
+    if catalog is None:
+        raise FileNotFoundError(f"{folder} holds no completely written catalogue")
+    return catalog
+
+
+def read_database_catalog(database: Database, codes: DataFrame, spellings: Sequence[str] | None = None) -> DataFrame:
+    """The catalogue from its `flat_tables` in a database; with `spellings`, only the recipes that have one are fetched."""
+    spark, main = codes.sparkSession, "recipe_ingredients"
+
+    def fetch(table: str) -> DataFrame:
+        if spellings is None:
+            return database.read(spark, table)
+        if table == main:
+            return database.read(spark, table).where(F.col("ingredient").isin(spellings))
+        joined = database.read_joined(spark, table, main, "recipe_id", "ingredient")
+        return joined.where(F.col("ingredient").isin(spellings)).drop("ingredient")
+
+    tables = map(fetch, [main, "recipe_subcategories", "recipe_popularity", "recipe_images"])
+    recipes = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables).groupBy("recipe_id")
+    nested = recipes.agg(
+        *[F.max(name).alias(name) for name in ("recipe_name", "image_url", "total")],
+        F.sort_array(F.collect_set("ingredient")).alias("ingredients"),
+        F.sort_array(F.collect_set("subcategory_id")).alias("subcategory_ids"),
+    )
+    return with_food_codes(nested, codes).select(*CATALOG_COLUMNS)

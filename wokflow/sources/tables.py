@@ -18,8 +18,7 @@ from wokflow.sources.topics import stream_kafka
 # A backlog is worked off in micro-batches of about this many bytes per core.
 _BATCH_BYTES_PER_CORE = 512 << 20
 
-
-_IN_DATABASE = "database:"
+IN_DATABASE = "database:"
 
 
 def _location(purpose: str):
@@ -44,7 +43,8 @@ class Inputs:
     kafka_servers: str | None = _location("Kafka brokers for streams to consume, instead of the table topic_records")
     backup: str | None = _location("a JSON backup of the recipe store to restore")
     keywords_csv: str | None = _location("keywords written by an earlier run, so that they are not computed again")
-    catalog: str | None = _location("a search catalogue written by an earlier run, so that it is not built again")
+    catalog: str | None = _location("a search catalogue written by an earlier run, or database: for its flat tables")
+    styles: str | None = _location("the table that stream_current_profiles keeps, instead of the table user_profiles")
     rating_model: str | None = _location("a rating model saved by an earlier run, so that it is not trained again")
     word_model: str | None = _location("word vectors saved by an earlier run, so that they are not trained again")
 
@@ -77,8 +77,8 @@ def read_table(spark: SparkSession, inputs: Source, table: str) -> DataFrame:
     if table == "photo_messages" and inputs.photo_files:
         return read_photo_files(spark, inputs.photo_files)
     path = inputs.path(table)
-    if path.startswith(_IN_DATABASE):
-        return Database.from_settings(spark).read(spark, path.removeprefix(_IN_DATABASE))
+    if path.startswith(IN_DATABASE):
+        return Database.from_settings(spark).read(spark, path.removeprefix(IN_DATABASE))
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 

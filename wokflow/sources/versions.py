@@ -67,6 +67,9 @@ class MergedTable:
     def exists(self) -> bool:
         return _newest_finished(self._spark, self.path) is not None
 
+    def has_batch(self, batch_id: int) -> bool:
+        return (_newest_finished(self._spark, self.path) or 0) > batch_id
+
     def read(self) -> DataFrame:
         versions = self._covering(_newest_finished(self._spark, self.path) or 0)
         versions += [0] if files.is_complete(self._spark, _folder(self.path, 0)) else []

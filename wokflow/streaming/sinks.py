@@ -39,6 +39,19 @@ def to_table(stream: DataFrame, path: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], path: str) -> None:
+    """Give each micro-batch, cached, and its number to `handle`, which must bear a replay of the last one."""
+
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    _run(stream, stream.writeStream.foreachBatch(handle_cached), path)
+
+
 def to_batch_folders(stream: DataFrame, transform: Transform, path: str, schema: str) -> DataFrame:
     """Apply a batch-only `transform` to each micro-batch and return all its results so far.
 
@@ -46,13 +59,9 @@ def to_batch_folders(stream: DataFrame, transform: Transform, path: str, schema:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            transform(batch).write.parquet(f"{path}/batch-{batch_id}", mode="overwrite")
-        finally:
-            batch.unpersist()
+        transform(batch).write.parquet(f"{path}/batch-{batch_id}", mode="overwrite")
 
-    _run(stream, stream.writeStream.foreachBatch(write), path)
+    for_each_batch(stream, write, path)
     return read_or_empty(stream.sparkSession, path, schema)
 
 

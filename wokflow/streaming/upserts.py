@@ -54,14 +54,7 @@ def keep_ratings_current(log: DataFrame, path: str) -> DataFrame:
 def keep_styles_current(events: DataFrame, stored_profiles: DataFrame, path: str) -> DataFrame:
     """Apply posted forms to a table that starts out as the stored profiles."""
     table = style_table(events.sparkSession, path)
-    start = profiles.current_profiles(stored_profiles).select(
-        "user_id",
-        F.lit(None).cast("bigint").alias("event_id"),
-        "submitted",
-        "styles",
-        F.lit(None).cast("timestamp_ntz").alias("ts"),
-    )
-    table.start_from(start)
+    table.start_from(profiles.stored_styles(stored_profiles))
     return to_merged_table(profiles.style_updates(events), table)
 
 
