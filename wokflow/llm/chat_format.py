@@ -22,7 +22,7 @@ from wokflow.session import store
 PART_ITEMS = 256
 
 _OPTIONAL_COLUMNS = {"tool_calls": "array<struct<id string, name string, arguments string>>", "tool_call_id": "string"}
-_REFERENCE = r'\{"\$ref":"([^"\\]*)"\}'
+_DEPENDENCY = r'\{"\$ref":"([^"\\]*)"\}'
 _LAST_TURN = 2**63 - 1
 
 # The kinds of item, in their order within a wave.
@@ -58,7 +58,7 @@ def _tidy(turns: DataFrame) -> DataFrame:
 
 
 def _waves(calls: Column) -> Column:
-    """Kahn's algorithm on one turn's calls: the round in which each has all it needs, or null behind a cycle."""
+    """Kahn's algorithm on one turn's calls: the wave in which each has all it needs, or null behind a cycle."""
 
     def place_ready(waves: Column, wave: Column) -> Column:
         def place(waiting: Column) -> Column:
@@ -67,15 +67,15 @@ def _waves(calls: Column) -> Column:
 
         return bind(F.filter(calls["id"], lambda name, index: name.isNotNull() & waves[index].isNull()), place)
 
-    rounds = F.sequence(F.lit(0), F.size(F.filter(calls, lambda call: F.size(call["needs"]) > 0)))
-    return F.aggregate(rounds, F.array_repeat(F.lit(None).cast("int"), F.size(calls)), place_ready)
+    possible = F.sequence(F.lit(0), F.size(F.filter(calls, lambda call: F.size(call["needs"]) > 0)))
+    return F.aggregate(possible, F.array_repeat(F.lit(None).cast("int"), F.size(calls)), place_ready)
 
 
 def _checked_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per call, with its slot, its JSON, the ids it `needs`, and the problems that it has on its own."""
 
     def parsed(call: Column) -> Column:
-        needs = F.regexp_extract_all(F.to_json(F.try_parse_json(call["arguments"])), F.lit(_REFERENCE), 1)
+        needs = F.regexp_extract_all(F.to_json(F.try_parse_json(call["arguments"])), F.lit(_DEPENDENCY), 1)
         return call.withField("needs", F.array_distinct(or_empty(needs)))
 
     listed = turns.where(F.size("calls") > 0).withColumn("calls", F.transform("calls", parsed))
@@ -120,7 +120,7 @@ def _linked_items(calls: DataFrame, results: DataFrame) -> list[DataFrame]:
     link_problems = _problems(
         repeated_id=own & (F.col("n_calls") > 1),
         no_result=own & (F.col("n_results") == 0),
-        unresolved_reference=~own & ~((called_at < F.col("slot")) & (F.col("n_results") > 0)).eqNullSafe(True),
+        unmet_dependency=~own & ~((called_at < F.col("slot")) & (F.col("n_results") > 0)).eqNullSafe(True),
     )
     faults = mentioned.select("conversation", "slot", F.explode(link_problems).alias("problem"))
     faults = faults.groupBy("conversation", "slot").agg(F.collect_set("problem").alias("link_problems"))

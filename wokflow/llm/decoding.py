@@ -46,7 +46,7 @@ _HEX = re.compile(r"[0-9A-Fa-f]{28,}")
 _READABLE = re.compile(rb"(?:[\x00\t-\r -~]|[\xe2\xe3\xef][\x80-\xbf]{2}){14,}+")
 
 # How the streams of each compression begin, and their decompressors.
-_COMPRESSED = re.compile(rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ)")
+_COMPRESSED = re.compile(rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>x[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ)")
 _DECOMPRESSORS = {
     "gzip": lambda: zlib.decompressobj(31),
     "zlib": zlib.decompressobj,

@@ -16,7 +16,7 @@ from wokflow.llm.quality import assess_quality
 from wokflow.llm.repeats import remove_repeats
 from wokflow.llm.secret_scan import SECRETS, find_secrets
 from wokflow.llm.token_counts import count_document_tokens
-from wokflow.llm.token_shards import read_token_shards, write_token_shards
+from wokflow.llm.token_shards import checksum_token_shards, write_token_shards
 from wokflow.operators.sizing import spread
 from wokflow.session import output_folder
 from wokflow.sources.tables import Inputs, Source
@@ -52,7 +52,7 @@ def token_shards(
     """Write all documents as Simple-8b token shards, read them back, and report each one's place and checksum."""
     folder = f"{output_folder(spark, out_dir)}/token_shards"
     write_token_shards(_read(spark, inputs, "documents"), folder, tokenizer_file(SHARD_TOKENIZER, tokenizer_dir))
-    return read_token_shards(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return checksum_token_shards(spark, folder)
 
 
 def near_duplicates(spark: SparkSession, inputs: Source) -> DataFrame:

@@ -167,3 +167,8 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     one_each = manifest.repartition(max(1, manifest.count()))
     return one_each.mapInArrow(read_shards, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def checksum_token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_token_shards` with the CRC-32 of each document's `ids`, `ids_crc32`, in their place."""
+    return read_token_shards(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
