@@ -5,7 +5,6 @@ lost executors cost no more than the stage they were in.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wokflow.llm import jobs
 from wokflow.llm.decontamination import drop_contaminated
@@ -13,7 +12,8 @@ from wokflow.llm.mixing import cyclic_weights, mix_sources
 from wokflow.llm.near_duplicates import drop_near_duplicates
 from wokflow.llm.pretokens import tokenizer_file
 from wokflow.llm.quality import keep_good_documents
-from wokflow.llm.token_shards import read_token_shards, write_token_shards
+from wokflow.llm.token_shards import checksum_token_shards, write_token_shards
+from wokflow.operators.sizing import spread
 from wokflow.session import output_folder
 
 # The Spark setting that names a new folder for the token shards. Without it they last as long as the application.
@@ -44,7 +44,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token shards, and report from them each document's place, length and checksum."""
     folder = output_folder(spark, spark.conf.get(SHARD_FOLDER, None))
     write_token_shards(docs, folder, tokenizer_file(jobs.SHARD_TOKENIZER))
-    return read_token_shards(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return checksum_token_shards(spark, folder)
 
 
 STAGES = [
@@ -58,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the table `documents` in `sf_dir`. Each result goes to a new folder under `out_dir`."""
-    folder, docs = output_folder(spark, out_dir), spark.read.parquet(f"{sf_dir}/documents.parquet")
+    folder, docs = output_folder(spark, out_dir), spread(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
