@@ -51,7 +51,7 @@ def test_csv_with_a_byte_order_mark_and_inferred_types(spark, tmp_path):
 def test_csv_with_mixed_line_ends_loses_no_row_and_no_padding(spark, tmp_path):
     (tmp_path / "mixed.csv").write_bytes(b'id,name\r\n1,a \n2,b \r\n\r\n3,"c\r\nd"\r\n4,\r\n5,""\r\n6,e\n')
     expected = [(1, "a "), (2, "b "), (3, "c\r\nd"), (4, None), (5, ""), (6, "e")]
-    assert read_csv(spark, str(tmp_path / "mixed.csv")).collect() == read_csv(spark, str(tmp_path)).collect() == expected
+    assert all(read_csv(spark, str(path)).collect() == expected for path in (tmp_path / "mixed.csv", tmp_path))
 
 
 @pytest.mark.parametrize("multiline", ["false", "true"])

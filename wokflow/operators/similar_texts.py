@@ -91,8 +91,10 @@ def _merged(k: int, *matches: DataFrame) -> DataFrame:
     return keep_best(reduce(DataFrame.union, pairs).groupBy("id", "match").agg(F.max("score").alias("score")), k)
 
 
-def _by_terms(queries: DataFrame, asked: Column, vectors: DataFrame, n_cells: int, k: int, block_rows: int) -> DataFrame:
-    """Match each query with the holders of the terms it has `asked` for. Rare terms share a cell, hot ones are tiled."""
+def _by_terms(
+    queries: DataFrame, asked: Column, vectors: DataFrame, n_cells: int, k: int, block_rows: int
+) -> DataFrame:
+    """Match each query with the holders of its `asked` terms. Rare terms share a cell, hot ones are tiled."""
 
     def filed(side: DataFrame, uses: DataFrame) -> DataFrame:
         cells = uses.select("id", F.pmod(F.xxhash64("term"), F.lit(n_cells)).alias("cell")).distinct()
@@ -104,7 +106,7 @@ def _by_terms(queries: DataFrame, asked: Column, vectors: DataFrame, n_cells: in
     return match_in_cells(filed(queries, asks), filed(vectors, holdings), _shared_term_products, k, block_rows)
 
 
-def _rounds(vectors: DataFrame, n_blocks: int, k: int, block_rows: int) -> Iterator[DataFrame]:
+def _widening_matches(vectors: DataFrame, n_blocks: int, k: int, block_rows: int) -> Iterator[DataFrame]:
     """Ever more matches: from sorted passes, and then from each document's terms, the heaviest first."""
     for first_pass in range(0, _PASSES_PER_CHECK * n_blocks.bit_length(), _PASSES_PER_CHECK):
         yield _sorted_passes(vectors, range(first_pass, first_pass + _PASSES_PER_CHECK), k, block_rows)
@@ -120,7 +122,7 @@ def _search(vectors: DataFrame, k: int, quality: float, block_rows: int) -> Data
     sample = materialize(sample_exactly(vectors, "id", CALIBRATION_SAMPLE).drop("draw"))
     best = keep_best(_against_all(sample, vectors, k, block_rows), k).groupBy("id").agg(F.sum("score").alias("best"))
     best, found = materialize(best), []
-    for matches in _rounds(vectors, n_blocks, k, block_rows):
+    for matches in _widening_matches(vectors, n_blocks, k, block_rows):
         found = [materialize(_merged(k, *found, matches))]
         reached = best.join(found[0], "id", "left").groupBy("id", "best").agg(F.sum("score").alias("reached"))
         surplus = F.coalesce("reached", F.lit(0.0)) - quality * F.col("best")

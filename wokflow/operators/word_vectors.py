@@ -76,7 +76,7 @@ def _fit_shards(pairs: DataFrame, copies: DataFrame, n_shards: int, steps: np.nd
 
 @dataclass(frozen=True)
 class SkipGram:
-    """Training settings. A task holds about `shard_pairs` pairs; one word has at most two per word of the vocabulary."""
+    """Training settings. A task holds about `shard_pairs` pairs; a word has at most one per other word."""
 
     dimensions: int = 20
     window: int = 3

@@ -1,5 +1,6 @@
 """The Spark session, and the shared storage where jobs keep intermediate results."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -34,12 +35,16 @@ SETTINGS = {
     ),
 }
 
+# TCP delays the end of every Python task by some 40 ms. A cluster's work folders may be too deep for socket files.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower()}
+
 _CONCURRENT_ACTIONS = 5
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs; without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("wokflow").config(map={**SETTINGS, **(settings or {})})
+    own = SETTINGS | (_LOCAL_SETTINGS if master and master.startswith("local[") else {})
+    builder = SparkSession.builder.appName("wokflow").config(map={**own, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -51,7 +51,8 @@ def as_written(frame: DataFrame, partition_by: Sequence[str] = (), multiline: bo
         if field.dataType == StringType():
             text = F.col(field.name)
             misread = text.endswith("\r") if multiline and field is fields[-1] else F.lit(not multiline)
-            written[field.name] = F.when(misread | text.contains("\ufdd0"), _replace_all(text, _ESCAPES)).otherwise(text)
+            escaped = F.when(misread | text.contains("\ufdd0"), _replace_all(text, _ESCAPES))
+            written[field.name] = escaped.otherwise(text)
     return frame.withColumns(written)
 
 
@@ -79,7 +80,7 @@ def as_typed(texts: DataFrame, schema: StructType) -> DataFrame:
             return _replace_all(value, [(escape, plain) for plain, escape in reversed(_ESCAPES)])
         return F.from_json(value, field.dataType) if _is_nested(field) else value.try_cast(field.dataType)
 
-    return texts.where(~is_blank).select(*[typed(value, field).alias(field.name) for value, field in zip(values, schema)])
+    return texts.where(~is_blank).select(*map(typed, values, schema)).toDF(*schema.names)
 
 
 def infer_schema(spark: SparkSession, path: str, text_columns: Collection[str] = ()) -> StructType:

@@ -45,7 +45,7 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_database_catalog(database: Database, codes: DataFrame, spellings: Sequence[str] | None = None) -> DataFrame:
-    """The catalogue from its `flat_tables` in a database; with `spellings`, only the recipes that have one are fetched."""
+    """The catalogue from its `flat_tables` in a database; with `spellings`, only recipes with one are fetched."""
     spark, main = codes.sparkSession, "recipe_ingredients"
 
     def fetch(table: str) -> DataFrame:
