@@ -31,6 +31,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return (joined.where(packed.eqNullSafe(F.col("_key"))) if how == "inner" else joined).drop("_key")
 
 
+def broadcast_if_measured(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a table that is cheap to read, and mark it for broadcast only if it turns out small."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct(*stored.columns))))).first()[0]
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute and measure a summary of large data, and mark it for broadcast only if it turns out small.
 
@@ -39,9 +45,7 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     """
     if estimated_bytes(table) <= _PLAINLY_SMALL_BYTES:
         return table
-    stored = materialize(table)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct(*stored.columns))))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+    return broadcast_if_measured(materialize(table), max_bytes)
 
 
 def lookup_each(
