@@ -10,7 +10,7 @@ from tests.plain.corpora import unit_vectors
 from tests.plain.geometry import all_cosines, best_matches
 from tests.support.compare import assert_same_rows, ranked_lists, rows_of
 from wokflow.operators import neighbours
-from wokflow.operators.cones import contenders_by_cone, directions
+from wokflow.operators.cones import ConeIndex, directions
 from wokflow.operators.similar_texts import similar_documents
 from wokflow.plans import embeddings, keywords
 from wokflow.sources.tables import read_table
@@ -106,10 +106,24 @@ def test_greatest_products_leave_out_excluded_pairs(spark, tile_rows):
 def test_cones_spare_most_pairs_and_no_best_one():
     chance = np.random.default_rng(6)
     units, vectors = directions(chance.normal(size=(200, 8))), chance.normal(size=(8_000, 8))
-    rows, members, n_scored = contenders_by_cone(units, vectors, (np.empty(0, int), np.empty(0, int)), 5)
-    best = np.argsort(units @ vectors.T, axis=1)[:, -5:]
-    assert set(zip(rows, members)) >= {(row, member) for row in range(200) for member in best[row]}
-    assert n_scored < 0.2 * 200 * 8_000
+    index, scores = ConeIndex(vectors), units @ vectors.T
+    floors = np.sort(scores, axis=1)[:, -5]
+    reached = {pair for band in range(len(index.bands)) for pair in zip(*index.reaching(band, units, floors))}
+    assert reached == {pair for pair in zip(*np.nonzero(scores >= floors[:, None])) if pair[1] not in index.longest}
+    assert index.n_scored < 0.2 * scores.size
+
+
+def test_greatest_products_among_many_candidates_of_which_a_third_are_copies(spark):
+    queries, candidates = _random_vectors(40, 6, seed=8) | {40: [0.0] * 6}, _random_vectors(3_000, 6, seed=9)
+    candidates.update(dict.fromkeys(range(0, 3_000, 3), queries[0]))
+    excluded = {(query, match) for query in queries for match in range(query, 3_000, 7)}
+    scores = {
+        query: {key: float(np.dot(left, right)) for key, right in candidates.items() if (query, key) not in excluded}
+        for query, left in queries.items()
+    }
+    skipped = spark.createDataFrame(list(excluded), "id bigint, match bigint")
+    found = neighbours.greatest_products(_frame(spark, queries), _frame(spark, candidates), 5, skipped, tile_rows=700)
+    assert_same_rows(found, best_matches(scores, 5))
 
 
 def test_heaviest_terms_finish_what_the_passes_cannot_reach(spark):

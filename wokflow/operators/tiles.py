@@ -5,7 +5,8 @@ its sides into parts, and a task scores one pair of parts with NumPy. Only the b
 query leave a tile, so no table of all pairs ever exists.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ TILE_ROWS = 16_384
 
 # A tile's queries are scored a few at a time, so that the score matrix stays this small.
 _SCORES_AT_ONCE = 1 << 21
+_SEARCHES_AT_ONCE = 1 << 11
 _FEWEST_QUERIES_PER_TILE = 256
 
 
@@ -29,13 +31,13 @@ class TileScores(NamedTuple):
 
     `of_queries` scores a slice of the queries against all candidates, with -inf for pairs that must not
     match. Those scores may be off by up to `error`, if `of_pairs` gives the true score of chosen pairs.
-    A scorer that can rule pairs out unscored gives `contenders`: for a k, the pairs left, in order of query.
+    A scorer that can rule pairs out unscored gives `search`: for a slice and k, what `best_pairs` would.
     """
 
     of_queries: Callable[[slice], np.ndarray]
     of_pairs: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
     error: float = 0.0
-    contenders: Callable[[int], tuple[np.ndarray, np.ndarray]] | None = None
+    search: Callable[[slice, int], list[np.ndarray]] | None = None
 
 
 Scorer = Callable[[pa.Table, pa.Table], TileScores]
@@ -52,7 +54,7 @@ def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def _contenders(scores: np.ndarray, k: int, error: float) -> tuple[np.ndarray, np.ndarray]:
+def contenders(scores: np.ndarray, k: int, error: float) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns of a few finite scores that surely include each row's `k` greatest."""
     # The k-th greatest among the maxima of column groups is a cheap lower bound for the k-th greatest score.
     n_rows, n_columns = scores.shape
@@ -62,25 +64,28 @@ def _contenders(scores: np.ndarray, k: int, error: float) -> tuple[np.ndarray, n
     return np.divmod(np.flatnonzero(scores >= np.maximum(floor, np.finfo(scores.dtype).min)), n_columns)
 
 
-def _scored_contenders(scores: TileScores, n_queries: int, n_candidates: int, k: int) -> Iterator[tuple]:
-    if scores.contenders:
-        rows, columns = scores.contenders(k)
-        yield rows, columns, scores.of_pairs(rows, columns)
-        return
-    step = max(1, _SCORES_AT_ONCE // n_candidates)
-    for start in range(0, n_queries, step):
-        rough = scores.of_queries(slice(start, min(start + step, n_queries)))
-        rows, columns = _contenders(rough, k, scores.error)
-        yield rows + start, columns, scores.of_pairs(rows + start, columns) if scores.of_pairs else rough[rows, columns]
+def leading(rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, k: int) -> list[np.ndarray]:
+    """Of scored pairs, the best `k` of each row, in order; the lower column wins a tie."""
+    order = np.lexsort((columns, -scores, rows))
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
+    return [rows[kept], columns[kept], scores[kept]]
+
+
+def _scan(scores: TileScores, queries: slice, k: int) -> list[np.ndarray]:
+    rough = scores.of_queries(queries)
+    rows, columns = contenders(rough, k, scores.error)
+    exact = scores.of_pairs(rows + queries.start, columns) if scores.of_pairs else rough[rows, columns]
+    return leading(rows + queries.start, columns, exact, k)
 
 
 def best_pairs(queries: pa.Table, candidates: pa.Table, scorer: Scorer, k: int) -> list[np.ndarray]:
     """The query row, candidate row and score of each query's best `k` pairs, in order; the earlier row wins a tie."""
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if len(queries) and len(candidates):
-        for rows, columns, exact in _scored_contenders(scorer(queries, candidates), len(queries), len(candidates), k):
-            kept = np.lexsort((columns, -exact, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-            found.append((rows[kept], columns[kept], exact[kept]))
+        scores = scorer(queries, candidates)
+        step = _SEARCHES_AT_ONCE if scores.search else max(1, _SCORES_AT_ONCE // len(candidates))
+        search = scores.search or partial(_scan, scores)
+        found += [search(slice(start, min(start + step, len(queries))), k) for start in range(0, len(queries), step)]
     return list(map(np.concatenate, zip(*found)))
 
 
