@@ -84,7 +84,7 @@ def test_costly_python_stages_run_once(spark, tables, plan_of):
 def test_scans_read_only_what_is_needed(spark, tables, plan_of):
     pages = plan_of(crawl.flat_page_fields(spark, tables.folder))
     assert "EqualTo(site,flat)" in pages and "EqualTo(kind,recipe)" in pages and "image_bytes" not in pages
-    answers = plan_of(search.recommend_by_photo(spark, tables.folder))
+    answers = "".join(plan_of(job(spark, tables.folder)) for job in (chat.best_detection, search.recommend_by_photo))
     assert not re.search("image_bytes|description|steps|amount", answers)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wokflow.operators import catalog, chat, pages, profiles, search
 from wokflow.operators.segmentation import Segmenter
 from wokflow.operators.sites import SITES
+from wokflow.session import store
 from wokflow.sources import serving
 from wokflow.sources.database import Database
 from wokflow.sources.schemas import SCHEMAS
@@ -52,13 +53,9 @@ def routed_texts(spark: SparkSession, inputs: Source) -> DataFrame:
 
 def answer(spark: SparkSession, inputs: Source, requests: DataFrame) -> DataFrame:
     """Add `recipes` to any table of `(user_id, ingredient)` requests."""
-    styles = load_styles(spark, inputs)
-    if Inputs.of(inputs).styles:
-        liked = styles.select(F.explode("styles"))
-    else:
-        liked = profiles.mentioned_styles(read_table(spark, inputs, "user_profiles"))
-    shortlisted = search.shortlists(load_catalog(spark, inputs), liked)
-    return search.answer_requests(requests, shortlisted, read_table(spark, inputs, "ingredient_codes"), styles)
+    asked = store(search.with_styles(requests, load_styles(spark, inputs)))
+    shortlisted = search.shortlists(load_catalog(spark, inputs), asked.select(F.explode("styles")))
+    return search.answer_styled(asked, shortlisted, read_table(spark, inputs, "ingredient_codes"))
 
 
 def answer_one(spark: SparkSession, inputs: Source, user: str | None, ingredient: str) -> DataFrame:
