@@ -97,8 +97,9 @@ def test_jpeg_palette_and_large_photos_are_scored_against_their_labels(spark, sc
     }
 
 
-def test_baseline_detector_is_accurate_on_the_labelled_sample(spark):
-    counts = chat.detector_accuracy(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01").groupBy().sum().first()
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_baseline_detector_is_accurate_on_the_labelled_sample(spark, sample):
+    counts = chat.detector_accuracy(spark, f"{os.environ['TEST_DATA_DIR']}/{sample}").groupBy().sum().first()
     assert counts["sum(n_correct)"] >= max(0.85 * counts["sum(n_detected)"], 0.75 * counts["sum(n_labelled)"])
 
 

@@ -28,8 +28,10 @@ def colour_detector(colours: Mapping[str, tuple[int, int, int]] = FOOD_COLOURS,
         for start in range(0, len(pixels), _PIXELS_AT_ONCE):
             channels = pixels[start : start + _PIXELS_AT_ONCE].T.astype(np.float32, order="C")
             away = np.sqrt(((channels - typical[:, :, None]) ** 2).sum(axis=1)) / tolerance
-            n_near += (away < 1).sum(axis=1)
-            offsets += away.sum(axis=1, where=away < 1)
+            # A pale food's colour is close to grey, so a pixel must also be nearer to it than to any grey.
+            near = away < np.minimum(1, np.linalg.norm(channels - channels.mean(axis=0), axis=0) / tolerance)
+            n_near += near.sum(axis=1)
+            offsets += away.sum(axis=1, where=near)
         found = [
             (label, int(100 * (1 - offset / count / 4) * share / (share + 0.02)))
             for label, count, offset, share in zip(colours, n_near, offsets, n_near / len(pixels))
