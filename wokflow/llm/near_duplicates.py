@@ -17,7 +17,7 @@ from wokflow.llm.batches import Batches, Words, as_bytes, binary_array, rebatch,
 from wokflow.llm.components import connected_components
 from wokflow.llm.pair_tiles import BLOCK_SHINGLES, Similarity, link_within_groups
 from wokflow.llm.text import document_id, whole_text
-from wokflow.operators.joins import broadcast_if_small, lookup
+from wokflow.operators.joins import broadcast_if_measured, broadcast_if_small, lookup
 from wokflow.session import store
 
 # Small batches stay in the processor's cache. Filling a sketch costs as much as this many bytes of text.
@@ -88,7 +88,7 @@ def _suspects(docs: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFram
     wanted = nodes.join(buckets.select("node").distinct(), "node", "left_semi")
     wanted = store(wanted.select(F.struct("doc_id", "digest").alias("key"), "node", "n_shingles", "registers"))
     texts = as_bytes(docs).select(_text_key().alias("key"), "text")
-    texts = texts.join(broadcast_if_small(wanted.select("key")), "key", "left_semi").dropDuplicates(["key"])
+    texts = texts.join(broadcast_if_measured(wanted.select("key")), "key", "left_semi").dropDuplicates(["key"])
     return store(wanted.join(texts, "key").drop("key"))
 
 
@@ -160,8 +160,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdicts = found.groupBy(F.struct("doc_id", "digest").alias("key"), "kept").count()
     exceptions = store(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     rows = docs.select(F.struct("*").alias("row"), _text_key().alias("key"))
-    kept = rows.join(broadcast_if_small(exceptions.select("key")), "key", "left_anti")
+    kept = rows.join(broadcast_if_measured(exceptions.select("key")), "key", "left_anti")
     repeated = exceptions.where("kept").select("key")
     if not repeated.isEmpty():
-        kept = kept.unionByName(rows.join(broadcast_if_small(repeated), "key", "left_semi").dropDuplicates(["key"]))
+        kept = kept.unionByName(rows.join(broadcast_if_measured(repeated), "key", "left_semi").dropDuplicates(["key"]))
     return kept.select("row.*")
