@@ -58,9 +58,11 @@ class Similarity:
 def _deal_into_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Number a group's blocks with those of its probes first, and copy each member to the tiles of its block."""
     weight, probe = F.col("n_shingles") + _SHINGLES_PER_TEXT, F.col("probe")
+    probing, other = F.sum(F.when(probe, weight)), F.sum(F.when(probe, 0).otherwise(weight))
+    # Few probes are cheap to copy, so the rest of their group is spread over more and smaller blocks.
+    other_block = F.least(F.lit(block_shingles), F.greatest(F.lit(block_shingles / 16), 2 * probing))
     sizes = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(probe, weight)) / block_shingles).alias("n_probing"),
-        F.ceil(F.sum(F.when(probe, 0).otherwise(weight)) / block_shingles).alias("n_other"),
+        F.ceil(probing / block_shingles).alias("n_probing"), F.ceil(other / other_block).alias("n_other")
     )
     n_probing, n_other, lot = F.col("n_probing"), F.col("n_other"), F.xxhash64("node")
     sized = lookup(members, sizes.where(n_probing > 0), ["group"])
