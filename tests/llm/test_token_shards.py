@@ -17,7 +17,7 @@ from wokflow.llm.pretokens import ByteLevelEncoder, tokenizer_file
 from wokflow.llm.token_shards import read_token_shards, write_token_shards
 
 PATH = tokenizer_file(jobs.SHARD_TOKENIZER)
-TOKENIZER, ENCODER = Tokenizer.from_file(PATH), ByteLevelEncoder(ByteLevelEncoder.read(PATH))
+TOKENIZER, ENCODER = Tokenizer.from_file(PATH), ByteLevelEncoder(Path(PATH).read_bytes(), remembered=20)
 
 RUNS = st.integers(0, 64).flatmap(lambda bits: st.lists(st.integers(0, 2**bits - 1), max_size=70))
 BLOCKS = st.lists(st.lists(RUNS | st.just([0] * 250), max_size=4).map(lambda runs: sum(runs, [])), max_size=5)
@@ -93,6 +93,6 @@ def test_empty_table_gives_no_shards_and_nothing_is_overwritten(spark, out_dir):
         write_token_shards(documents(spark, []), out_dir, PATH)
 
 
-def test_tokenizer_that_changes_its_input_is_refused():
+def test_tokenizer_that_changes_its_input_is_refused(spark, out_dir):
     with pytest.raises(ValueError, match="byte-level"):
-        ByteLevelEncoder.read(tokenizer_file("word_bpe_49k.json"))
+        write_token_shards(documents(spark, []), out_dir, tokenizer_file("word_bpe_49k.json"))

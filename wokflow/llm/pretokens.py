@@ -5,7 +5,6 @@ Both kinds of tokenizer here give the same tokens for a text as for its pre-toke
 check that of their file when it is loaded.
 """
 
-import json
 import os
 import re
 from pathlib import Path
@@ -15,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wokflow.llm.batches import binary_array, bytes_of, offsets_of
 
@@ -28,6 +28,10 @@ _WIDE_SPACE_ENDINGS = np.array([int.from_bytes(space.encode()[-2:]) for space in
 # One call of the tokenizer gets this many pre-tokens, joined.
 _PRETOKENS_PER_CALL = 256
 
+# So many pre-tokens of up to so many bytes are remembered, which for ordinary words takes about 30 MB.
+_REMEMBERED_PRETOKENS = 750_000
+_REMEMBERED_BYTES = 24
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -54,40 +58,47 @@ def split_pretokens(texts: pa.Array) -> pa.ListArray:
 
 
 class ByteLevelEncoder:
-    """A byte-level BPE file of the `tokenizers` library."""
+    """A byte-level BPE file of the `tokenizers` library, with a memory of the pre-tokens that it met last."""
 
-    @staticmethod
-    def read(path: str) -> bytes:
-        """The file's content, to send to the executors. Raises ValueError if its tokens could span pre-tokens."""
-        content = Path(path).read_bytes()
-        settings = json.loads(content)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        altering = splitter.get("add_prefix_space") or any(map(settings.get, ["normalizer", "truncation", "padding"]))
-        spanning = any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
-        if not plain or altering or spanning:
-            raise ValueError(f"{path} is not a byte-level BPE that leaves its input unchanged")
-        return content
+    def __init__(self, content: bytes, remembered: int = _REMEMBERED_PRETOKENS):
+        """Raises ValueError if the file's tokens could span pre-tokens."""
+        self._tokenizer = tokenizer = Tokenizer.from_buffer(content)
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+        plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        spanning = any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added.values())
+        if not plain or spanning or tokenizer.normalizer or tokenizer.truncation or tokenizer.padding:
+            raise ValueError("the tokenizer is not a byte-level BPE that leaves its input unchanged")
 
-    def __init__(self, content: bytes):
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_buffer(content)
         # The vocabulary writes one character for each byte, except in added tokens.
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(token or "") for token in tokens], np.int32)
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+        for token_id, token in added.items():
             self._token_bytes[token_id] = len(token.content.encode())
+        self._known = pa.RecordBatch.from_pylist([], pa.schema({"pretoken": pa.binary(), "ids": pa.list_(pa.uint32())}))
+        self._remembered = remembered
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, end to end, and the offsets of the texts among them."""
         pretokens = split_pretokens(texts)
         coded = pretokens.values.dictionary_encode()
-        ids = self._encode_each(coded.dictionary).take(coded.indices)
+        ids = self._recall_or_encode(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[pretokens.offsets.to_numpy()].astype(np.int64)
 
+    def _recall_or_encode(self, distinct: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._known["pretoken"], distinct)
+        recalled = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), recalled)
+        ids = pa.concat_arrays([self._known["ids"].filter(places.is_valid()), self._encode_each(distinct.take(new))])
+        ids = ids.take(np.argsort(np.concatenate([recalled, new])))
+        is_short = pc.less_equal(pc.binary_length(distinct), _REMEMBERED_BYTES)
+        latest = pa.record_batch([distinct, ids], self._known.schema).filter(is_short)
+        self._known = pa.concat_batches([latest, self._known.filter(places.is_null())])[: self._remembered]
+        return ids
+
     def _encode_each(self, pretokens: pa.Array) -> pa.ListArray:
         """Few long calls are faster than many short ones, so pre-tokens are joined wherever a text could be cut."""
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         data, offsets = bytes_of(pretokens)
         apart = ~_may_cut(data, offsets[:-1])
         apart[::_PRETOKENS_PER_CALL] = True

@@ -13,8 +13,9 @@ when it is whole, so a task that is lost or run twice leaves nothing that a read
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,7 @@ _TRAILER_NUMBERS = 6
 _MANIFEST = "file string, n_documents long, n_tokens long, n_bytes long"
 
 # A larger batch of text repeats more pre-tokens, and fewer ids at a time stay in the processor's cache.
-_TOKENIZED_BYTES = 8 << 20
+_TOKENIZED_BYTES = 6 << 20
 _CODED_IDS = 1 << 18
 
 
@@ -57,6 +58,21 @@ def _open_folder(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
+def _share_encoder(spark: SparkSession, path: str) -> Callable[[], ByteLevelEncoder]:
+    """A Python worker keeps a broadcast value from task to task, so an encoder left in it keeps its memory too."""
+    content = Path(path).read_bytes()
+    # An unfit file is refused before any task starts.
+    ByteLevelEncoder(content)
+    shared = spark.sparkContext.broadcast({"content": content})
+
+    def workers_encoder() -> ByteLevelEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = ByteLevelEncoder(shared.value["content"])
+        return shared.value["encoder"]
+
+    return workers_encoder
+
+
 def _code_documents(batches: Batches, encoder: ByteLevelEncoder, end_id: int) -> Iterator[_Coded]:
     for batch in rebatch(batches, _TOKENIZED_BYTES):
         all_ids, bounds = encoder.encode(batch["text"])
@@ -104,10 +120,10 @@ def write_token_shards(
     folder = files.full_name(spark, folder)
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    tokenizer = spark.sparkContext.broadcast(ByteLevelEncoder.read(tokenizer_path))
+    workers_encoder = _share_encoder(spark, tokenizer_path)
 
     def write_range(batches: Batches) -> Batches:
-        coded = _code_documents(batches, ByteLevelEncoder(tokenizer.value), end_id)
+        coded = _code_documents(batches, workers_encoder(), end_id)
         for number, first in enumerate(coded):
             name = f"shard-{TaskContext.get().partitionId():08d}-{number:05d}.s8b"
             yield pa.RecordBatch.from_pylist([_write_shard(folder, name, chain([first], coded), shard_bytes)])
