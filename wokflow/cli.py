@@ -82,7 +82,8 @@ def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, parents=[common], help=purpose.splitlines()[0], description=purpose)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, parents=[common], help=summary, description=purpose)
         for parameter in _own_parameters(job):
             flag, settings = _JOB_OPTIONS.get(parameter.name, (_flag(parameter.name), {}))
             command.add_argument(flag, dest=parameter.name, default=parameter.default, **settings)
