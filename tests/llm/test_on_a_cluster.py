@@ -22,6 +22,12 @@ def test_job_needs_no_python_on_the_executors(spark, corpus, texts, without_pyth
     assert len(job(spark, corpus).collect()) == len(texts)
 
 
+def test_help_lists_every_job(capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"], jobs_in(jobs))
+    assert jobs_in(jobs).keys() <= set(capsys.readouterr().out.split())
+
+
 def test_transcripts_from_the_command_line_need_no_python_on_the_executors(without_python, tmp_path, out_dir):
     # This conversation is made up.
     turns = {"conv_id": [1], "turn": [0], "role": ["user"], "text": ["Hi"]}
