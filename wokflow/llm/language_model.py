@@ -174,8 +174,8 @@ def train_language_model(
     lexicon = store(count_tokens(texts, split_words))
     n_tokens, n_distinct = lexicon.agg(F.sum("occurrences"), F.count("*")).first()
     # A word seen once says nothing about the states in which it will occur again.
-    words = frequent_tokens(lexicon.where(F.col("occurrences") > 1), own_lifts)["token"]
-    alphabet = Alphabet(words.combine_chunks())
+    words = frequent_tokens(lexicon.where(F.col("occurrences") > 1), own_lifts).toArrow()["token"]
+    alphabet = Alphabet(words.combine_chunks().sort())
     shares, corpus = _symbol_shares(lexicon, alphabet), _encode_corpus(texts, alphabet)
 
     transitions = _INITIAL_STAY * np.eye(n_states) + (1 - _INITIAL_STAY) / n_states

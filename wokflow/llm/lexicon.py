@@ -42,7 +42,10 @@ class Tokens(NamedTuple):
 
     def find_in(self, tokens: pa.Array) -> np.ndarray:
         """Where each distinct token stands in `tokens`; just past their end if it does not."""
-        return pc.index_in(self.distinct, tokens).fill_null(len(tokens)).to_numpy()
+        # The hash table is built of the smaller side, and the extra place takes the tokens that the batch lacks.
+        places = np.full(len(self.distinct) + 1, len(tokens))
+        places[pc.index_in(tokens, self.distinct).fill_null(-1).to_numpy()] = np.arange(len(tokens))
+        return places[:-1]
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         """Each text's total, given one value per distinct token."""
@@ -72,14 +75,13 @@ def count_tokens(texts: DataFrame, split: Splitter) -> DataFrame:
     return counted.repartition("token").groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
 
-def frequent_tokens(lexicon: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` rows of `lexicon`, the most frequent first. A histogram of the counts sets the cut-off."""
+def frequent_tokens(lexicon: DataFrame, limit: int) -> DataFrame:
+    """The most frequent rows of `lexicon`, at most `limit`. A histogram of the counts sets the cut-off."""
     short = lexicon.where(F.octet_length("token") <= _BROADCAST_TOKEN_BYTES)
     level = F.floor(8 * F.log2("occurrences"))
     levels = sorted(short.groupBy(level).count().collect(), reverse=True)
     n_fitting = np.searchsorted(np.cumsum([size for _, size in levels]), limit, "right")
-    frequent = short.where(level > (levels[n_fitting][0] if n_fitting < len(levels) else -1)).toArrow()
-    return frequent.sort_by([("occurrences", "descending"), ("token", "ascending")]).combine_chunks()
+    return short.where(level > (levels[n_fitting][0] if n_fitting < len(levels) else -1))
 
 
 def sum_over_tokens(
@@ -96,7 +98,7 @@ def sum_over_tokens(
     one double for each of the `measures`, which see a batch's tokens in order.
     """
     measures = dict(measures or {})
-    frequent = frequent_tokens(lexicon, broadcast_tokens).select(["token", *values])
+    frequent = frequent_tokens(lexicon, broadcast_tokens).select("token", *values).toArrow().combine_chunks()
     frequent = texts.sparkSession.sparkContext.broadcast(frequent)
     kinds = {name: lexicon.schema[name].dataType.simpleString() for name in values}
     kinds |= {"n_bytes": "bigint"} | dict.fromkeys(measures, "double")

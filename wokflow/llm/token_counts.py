@@ -5,13 +5,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wokflow.llm.batches import Batches
-from wokflow.llm.lexicon import BROADCAST_TOKENS, count_tokens, sum_over_tokens
+from wokflow.llm.lexicon import count_tokens, sum_over_tokens
 from wokflow.llm.pretokens import PieceCounter
 from wokflow.llm.text import document_id, whole_text
 from wokflow.session import store
 
+# At most 46 MB. Case and punctuation make pre-tokens more varied than words, so more of them are sent.
+BROADCAST_PRETOKENS = 1 << 20
 
-def count_document_tokens(docs: DataFrame, model_path: str, broadcast_tokens: int = BROADCAST_TOKENS) -> DataFrame:
+
+def count_document_tokens(docs: DataFrame, model_path: str, broadcast_tokens: int = BROADCAST_PRETOKENS) -> DataFrame:
     """`(doc_id, n_bytes, n_tokens)`, exactly as the model would encode each whole text, without begin or end tokens.
 
     The model sees each distinct pre-token of the corpus once. Its counts are joined to the documents'
