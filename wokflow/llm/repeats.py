@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wokflow.functions.arrays import collect_in_order
 from wokflow.llm.batches import (
     Batches,
     Words,
@@ -44,7 +45,7 @@ _TEXT_BYTES_PER_SHARD = 16 << 20
 
 _BLOCK, _PROBE = 0, 1
 _PACKETS = "shard long, kind long, payload binary"
-_REPLIES = "chunk long, payload binary"
+_REPLIES = "chunk long, shard long, payload binary"
 _RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start long, end long>>, text binary"
 
 # What a chunk says about a window: a fingerprint of 96 bits, beside those that chose its shard, and its first id.
@@ -88,10 +89,6 @@ class _Chunk:
         return {"shard": shards, "kind": np.full(len(shards), kind), "payload": payloads}
 
 
-def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
-
-
 def _cover(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     """Marks `width` positions from each of the distinct `starts`, which may lie up to `width` before 0."""
     steps = np.zeros(size + 2 * width, np.int32)
@@ -140,14 +137,14 @@ def _first_occurrences(keys: np.ndarray, addresses: np.ndarray) -> np.ndarray:
     return order[is_first]
 
 
-def _extend_hits(chunk: _Chunk, anchors: np.ndarray) -> np.ndarray:
+def _extend_hits(chunk: _Chunk, anchors: bytes) -> np.ndarray:
     """The starts of all windows in whose first half an anchor starts. Every repeated window is among them."""
-    hits = np.flatnonzero(_is_in(chunk.address(chunk.block_hashes), anchors))
+    hits = np.flatnonzero(pc.is_in(chunk.address(chunk.block_hashes), pa.array(np.frombuffer(anchors, np.uint64))))
     reached = _cover(hits - chunk.block + 1, chunk.block, len(chunk.remaining))
     return np.flatnonzero(reached & (chunk.remaining >= chunk.window))
 
 
-def _offer_windows(chunk: _Chunk, anchors: np.ndarray) -> Iterator[dict]:
+def _offer_windows(chunk: _Chunk, anchors: bytes) -> Iterator[dict]:
     """The distinct windows around the chunk's hits, each with the first id that has it here."""
     starts = _extend_hits(chunk, anchors)
     keys, addresses = chunk.fingerprints(starts)
@@ -159,22 +156,20 @@ def _offer_windows(chunk: _Chunk, anchors: np.ndarray) -> Iterator[dict]:
 
 
 def _compare_windows(_: int, packets: Iterator[dict]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each chunk, the keys of its windows that another chunk has earlier."""
+    """For each chunk, and each window that it offered, whether another chunk has that window earlier."""
     chunks, parts = zip(*((packet["chunk"], np.frombuffer(packet["payload"], _WINDOW)) for packet in packets))
     windows = np.concatenate(parts)
     by_id = np.argsort(windows["doc_id"], kind="stable")
     is_later = np.ones(len(windows), bool)
     is_later[by_id[_first_occurrences(windows["key"][by_id], windows["check"][by_id])]] = False
-    for chunk, part, later in zip(chunks, parts, np.split(is_later, offsets_of([len(part) for part in parts])[1:-1])):
-        yield chunk, part["key"][later]
+    return zip(chunks, np.split(is_later, offsets_of([len(part) for part in parts])[1:-1]))
 
 
-def _cut_repeats(chunk: _Chunk, anchors: np.ndarray, seen_before: np.ndarray) -> Iterator[dict]:
+def _cut_repeats(chunk: _Chunk, anchors: bytes, seen_before: bytes) -> Iterator[dict]:
     """Merge the windows that started earlier, here or in another chunk, into maximal repeats and cut those."""
     starts, words = _extend_hits(chunk, anchors), chunk.words
-    keys, addresses = chunk.fingerprints(starts)
-    is_repeat, first = np.ones(len(starts), bool), _first_occurrences(keys, addresses)
-    is_repeat[first] = _is_in(keys[first], seen_before)
+    is_repeat, first = np.ones(len(starts), bool), _first_occurrences(*chunk.fingerprints(starts))
+    is_repeat[first] = np.frombuffer(seen_before, bool)
     removed = _cover(starts[is_repeat], chunk.window, len(chunk.remaining))
     goes_on = removed & np.roll(removed, -1) & (chunk.remaining > 1)
     begins, ends = np.flatnonzero(removed & ~np.roll(goes_on, 1)), np.flatnonzero(removed & ~goes_on) + 1
@@ -212,16 +207,16 @@ def _pack_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
 
 
 def _ask_shards(packets: DataFrame, answer: Callable, name: str) -> DataFrame:
-    """Bring each shard's packets together, blocks first, and gather each chunk's answers in the column `name`."""
+    """Bring each shard's packets together, blocks first, and list each chunk's answers by shard as `name`."""
 
     def answer_shards(batches: Batches) -> Batches:
         for shard, own in groupby(python_rows(batches, at_once=64), itemgetter("shard")):
-            replies = [{"chunk": chunk, "payload": found.tobytes()} for chunk, found in answer(shard, own) if len(found)]
-            if replies:
-                yield pa.RecordBatch.from_pylist(replies)
+            if replies := [(chunk, shard, found.tobytes()) for chunk, found in answer(shard, own) if len(found)]:
+                yield pa.record_batch(list(zip(*replies)), names=["chunk", "shard", "payload"])
 
     ordered = packets.repartition("shard").sortWithinPartitions("shard", "kind", "chunk")
-    return ordered.mapInArrow(answer_shards, _REPLIES).groupBy("chunk").agg(F.collect_list("payload").alias(name))
+    answers = ordered.mapInArrow(answer_shards, _REPLIES)
+    return answers.groupBy("chunk").agg(collect_in_order("payload", "shard").alias(name))
 
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -245,7 +240,7 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, chunk_byte
     def on_chunks(rows: DataFrame, step: Callable, replies: list[str], schema: str) -> DataFrame:
         def run(batches: Batches) -> Batches:
             for row in python_rows(batches, at_once=1):
-                answers = [np.frombuffer(b"".join(row[name] or []), np.uint64) for name in replies]
+                answers = [b"".join(row[name] or []) for name in replies]
                 for columns in step(_Chunk(row["packed"], window_words, n_shards), *answers):
                     batch = pa.record_batch(columns)
                     yield batch.append_column("chunk", pa.array(np.full(len(batch), row["chunk"])))
