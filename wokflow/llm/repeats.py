@@ -1,6 +1,6 @@
 """Removing passages that occurred before, found through fixed-block anchors.
 
-Each document is cut into blocks of half a window, so every window holds exactly one block in its first
+Each document is cut into blocks of half a window, so every window holds a whole block that starts in its first
 half. The blocks are indexed, and the rolling block at every word of the corpus probes that index. A hit
 is extended, word by word to either side, into all the windows that could hold it. Only these windows are
 compared across the corpus, and those that started earlier merge into maximal repeats. Hits are grouped by
@@ -83,10 +83,10 @@ class _Chunk:
 
     def packets(self, kind: int, addresses: np.ndarray, records: np.ndarray) -> dict:
         """`records`, which are in order of their `addresses`, as one payload per shard."""
-        bounds = np.searchsorted(addresses, np.arange(self.n_shards + 1, dtype=np.uint64) << _HALF)
-        shards = np.flatnonzero(np.diff(bounds))
-        payloads = binary_array(records, np.append(bounds[shards], len(records)))
-        return {"shard": shards, "kind": np.full(len(shards), kind), "payload": payloads}
+        shards = (addresses >> _HALF).view(np.int64)
+        starts = np.flatnonzero(np.diff(shards, prepend=-1))
+        payloads = binary_array(records, np.append(starts, len(records)))
+        return {"shard": shards[starts], "kind": np.full(len(starts), kind), "payload": payloads}
 
 
 def _cover(starts: np.ndarray, width: int, size: int) -> np.ndarray:
