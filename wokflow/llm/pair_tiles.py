@@ -19,9 +19,9 @@ from wokflow.llm.batches import Batches, bounded_ranges, bytes_of, offsets_of, p
 from wokflow.llm.set_sketch import JointLikelihood
 from wokflow.operators.joins import lookup
 
-# A block holds about this many shingles, counting each text as so many more than it has. A tile is two blocks.
+# A tile is two blocks. A block's shingles bound its memory, and its texts the pairs that it can make.
 BLOCK_SHINGLES = 400_000
-_SHINGLES_PER_TEXT = 200
+_BLOCK_TEXTS = 256
 
 # A pair at the threshold falls this many standard deviations short about three times in ten million.
 _DEVIATIONS = 5
@@ -57,7 +57,7 @@ class Similarity:
 
 def _deal_into_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """Number a group's blocks with those of its probes first, and copy each member to the tiles of its block."""
-    weight, probe = F.col("n_shingles") + _SHINGLES_PER_TEXT, F.col("probe")
+    weight, probe = F.greatest("n_shingles", F.lit(block_shingles / _BLOCK_TEXTS)), F.col("probe")
     probing, other = F.sum(F.when(probe, weight)), F.sum(F.when(probe, 0).otherwise(weight))
     # Few probes are cheap to copy, so the rest of their group is spread over more and smaller blocks.
     other_block = F.least(F.lit(block_shingles), F.greatest(F.lit(block_shingles / 16), 2 * probing))
