@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from wokflow.llm import set_sketch
 from wokflow.llm.batches import Batches, Words, as_bytes, binary_array, rebatch, sorted_distinct, window_hashes
 from wokflow.llm.components import connected_components
+from wokflow.llm.id_filter import FILTER_BYTES, IdFilter
 from wokflow.llm.pair_tiles import BLOCK_SHINGLES, Similarity, link_within_groups
 from wokflow.llm.text import document_id, whole_text
-from wokflow.operators.joins import broadcast_if_measured, broadcast_if_small, lookup
+from wokflow.operators.joins import broadcast_if_small, lookup
 from wokflow.session import store
 
 # Small batches stay in the processor's cache. Filling a sketch costs as much as this many bytes of text.
@@ -83,13 +84,17 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return store(lookup(shared.drop("mates"), pivots, ["bucket"]))
 
 
-def _suspects(docs: DataFrame, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+def _fetch_rows(docs: DataFrame, wanted: DataFrame, filter_bytes: int) -> DataFrame:
+    """Add one `row` of `docs` to each stored `doc_id` and `digest`. Only rows that may be wanted are shuffled."""
+    rows = IdFilter.of(wanted, filter_bytes).hits(docs).select(F.struct("*").alias("row"), _text_key().alias("key"))
+    return wanted.withColumn("key", F.struct("doc_id", "digest")).join(rows.dropDuplicates(["key"]), "key")
+
+
+def _suspects(docs: DataFrame, nodes: DataFrame, buckets: DataFrame, filter_bytes: int) -> DataFrame:
     """The nodes that share a bucket, with their sketches and texts."""
-    wanted = nodes.join(buckets.select("node").distinct(), "node", "left_semi")
-    wanted = store(wanted.select(F.struct("doc_id", "digest").alias("key"), "node", "n_shingles", "registers"))
-    texts = as_bytes(docs).select(_text_key().alias("key"), "text")
-    texts = texts.join(broadcast_if_measured(wanted.select("key")), "key", "left_semi").dropDuplicates(["key"])
-    return store(wanted.join(texts, "key").drop("key"))
+    wanted = store(nodes.join(buckets.select("node").distinct(), "node", "left_semi"))
+    fetched = _fetch_rows(as_bytes(docs), wanted, filter_bytes)
+    return store(fetched.select("node", "n_shingles", "registers", "row.text"))
 
 
 def _stars(buckets: DataFrame) -> DataFrame:
@@ -112,10 +117,12 @@ def _leftovers(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _roots(
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_shingles: int, filter_bytes: int
+) -> DataFrame:
     """`(node, root)` for every node that is linked to a smaller one, directly or not."""
     buckets = _shared_buckets(nodes, similarity)
-    suspects = _suspects(docs, nodes, buckets)
+    suspects = _suspects(docs, nodes, buckets, filter_bytes)
 
     def link(members: DataFrame) -> DataFrame:
         sketched = members.join(suspects.drop("text"), "node", "left")
@@ -127,10 +134,10 @@ def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_shin
     return connected_components(roots.union(link(unsettled)))
 
 
-def _components(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _components(docs: DataFrame, similarity: Similarity, block_shingles: int, filter_bytes: int) -> DataFrame:
     sketches = store(sketch_documents(docs, similarity))
     nodes = _distinct_texts(sketches)
-    rooted = nodes.join(_roots(docs, nodes, similarity, block_shingles), "node", "left")
+    rooted = nodes.join(_roots(docs, nodes, similarity, block_shingles, filter_bytes), "node", "left")
     rooted = rooted.select("digest", "doc_id", F.coalesce("root", "node").alias("root"))
     named = lookup(rooted, rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), ["root"])
     found = lookup(sketches.drop("registers"), named.select("digest", "component_id"), ["digest"], "left")
@@ -139,29 +146,33 @@ def _components(docs: DataFrame, similarity: Similarity, block_shingles: int) ->
 
 
 def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_shingles: int = BLOCK_SHINGLES,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Per row: `(doc_id, n_shingles, component_id, kept)`.
 
     Two documents are linked if the Jaccard similarity of their sets of word shingles, with A-Z in lower
     case, reaches `similarity.percent`. `component_id` is the smallest id reachable over links, and the
-    document with that id is kept. `block_shingles` bounds a task's memory and changes no result.
+    document with that id is kept. `block_shingles` bounds a task's memory, and `filter_bytes` the broadcast
+    that spares most texts a shuffle. Neither changes a result.
 
     A text shorter than a shingle is one shingle. A null text or one without words has none and is linked
     with nothing; a long one is compared whole. Rows are linked by their texts, so repeated rows get the
     same answer, and a row without an id is kept only if its whole component has none. An empty table gives no rows.
     """
-    return _components(docs, similarity, block_shingles).select("doc_id", "n_shingles", "component_id", "kept")
+    found = _components(docs, similarity, block_shingles, filter_bytes)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), filter_bytes: int = FILTER_BYTES
+) -> DataFrame:
     """The rows of `docs` that `find_near_duplicates` keeps, unchanged. Of rows with one id and text, one stays."""
-    found = _components(docs, similarity, BLOCK_SHINGLES)
-    verdicts = found.groupBy(F.struct("doc_id", "digest").alias("key"), "kept").count()
-    exceptions = store(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
-    rows = docs.select(F.struct("*").alias("row"), _text_key().alias("key"))
-    kept = rows.join(broadcast_if_measured(exceptions.select("key")), "key", "left_anti")
-    repeated = exceptions.where("kept").select("key")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(rows.join(broadcast_if_measured(repeated), "key", "left_semi").dropDuplicates(["key"]))
-    return kept.select("row.*")
+    found = _components(docs, similarity, BLOCK_SHINGLES, filter_bytes)
+    verdicts = store(found.groupBy("doc_id", "digest", "kept").count())
+    # Rows are dropped where they are read. The few that the filter takes by mistake are then fetched back.
+    surplus = IdFilter.of(verdicts.where(~F.col("kept") | (F.col("count") > 1)), filter_bytes)
+    mistaken = store(surplus.hits(verdicts.where("kept")))
+    return surplus.misses(docs).union(_fetch_rows(docs, mistaken, filter_bytes).select("row.*"))
