@@ -12,10 +12,10 @@ results, then the calls that needed these.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wokflow.functions.arrays import bind, collect_in_order, or_empty
+from wokflow.functions.arrays import bind, or_empty
 from wokflow.llm.json_schema import schema_violations
 from wokflow.llm.text import whole_text
-from wokflow.operators.joins import broadcast_if_small, lookup
+from wokflow.operators.joins import broadcast_if_measured, broadcast_if_small, lookup
 from wokflow.operators.ranking import rank_all
 from wokflow.session import store
 
@@ -27,6 +27,7 @@ _LAST_TURN = 2**63 - 1
 
 # The kinds of item, in their order within a wave.
 _MESSAGE, _CALL, _RESULT = 0, 1, 2
+_ORDER = ["turn", "tie", "wave", "kind", "index", "json"]
 
 
 def _json(**fields: Column) -> Column:
@@ -139,6 +140,17 @@ def _linked_items(calls: DataFrame, results: DataFrame) -> list[DataFrame]:
     return [call_items, result_items]
 
 
+def _with_parts(items: DataFrame, turns: DataFrame, part_items: int) -> DataFrame:
+    """Add each item's `part`. Only conversations that may need several parts are sorted across tasks for that."""
+    sizes = turns.groupBy("conversation").agg(F.sum(F.size("calls") + 1).alias("most_items"))
+    long = broadcast_if_measured(store(sizes.where(F.col("most_items") > part_items).select("conversation")))
+    short = items.join(long, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    if long.isEmpty():
+        return short
+    ranked = rank_all(items.join(long, "conversation", "left_semi"), ["conversation"], _ORDER)
+    return short.unionByName(ranked.withColumn("part", F.expr(f"(rank - 1) div {int(part_items)}")).drop("rank"))
+
+
 def format_conversations(turns: DataFrame, tools: DataFrame, part_items: int = PART_ITEMS) -> DataFrame:
     """`(conv_id, part, n_items, n_calls, problems, json)`; `tools` has a `name` and a JSON Schema as `parameters`.
 
@@ -166,12 +178,11 @@ def format_conversations(turns: DataFrame, tools: DataFrame, part_items: int = P
         items.select("conversation", "slot.*", "kind", "json", labelled)
         for items in (messages, *_linked_items(store(_checked_calls(turns, tools)), turns.where(is_result)))
     )
-    order = ["turn", "tie", "wave", "kind", "index", "json"]
-    ranked = rank_all(messages.union(calls).union(results), ["conversation"], order)
-    parts = ranked.groupBy("conversation.conv_id", F.expr(f"(rank - 1) div {int(part_items)}").alias("part")).agg(
+    placed = _with_parts(messages.union(calls).union(results), turns, part_items)
+    parts = placed.groupBy("conversation.conv_id", "part").agg(
         F.count("*").alias("n_items"),
         F.count_if(F.col("kind") == _CALL).alias("n_calls"),
         F.sort_array(F.flatten(F.collect_list("problems"))).alias("problems"),
-        F.array_join(collect_in_order("json", "rank"), ",").alias("json"),
+        F.array_join(F.sort_array(F.collect_list(F.struct(*_ORDER)))["json"], ",").alias("json"),
     )
     return parts.withColumn("json", F.concat(F.lit('{"items":['), "json", F.lit("]}")))
