@@ -82,17 +82,19 @@ def _checked_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     listed = turns.where(F.size("calls") > 0).withColumn("calls", F.transform("calls", parsed))
     placed = F.posexplode(F.arrays_zip("calls", _waves(F.col("calls")).alias("wave"))).alias("index", "placed")
     calls = listed.select("conversation", "turn", "tie", placed).select("*", "placed.wave", "placed.calls.*")
-    schemas = tools.groupBy("name").agg(F.max(F.coalesce("parameters", F.lit("{}"))).alias("parameters"))
+    schema = F.try_parse_json(F.max(F.coalesce("parameters", F.lit("{}"))))
+    schemas = tools.groupBy("name").agg(schema.alias("schema"), F.count("*").alias("n_declared"))
     calls = calls.join(broadcast_if_small(schemas), "name", "left").withColumn("value", F.try_parse_json("arguments"))
 
     value, wave = F.col("value"), F.col("wave")
     problems = _problems(
         missing_id=F.col("id").isNull(),
-        unknown_tool=F.col("parameters").isNull(),
+        unknown_tool=F.col("n_declared").isNull(),
+        malformed_schema=F.col("n_declared").isNotNull() & F.col("schema").isNull(),
         malformed_arguments=value.isNull(),
         dependency_cycle=wave.isNull(),
     )
-    violations = F.when(value.isNotNull(), schema_violations(value, F.try_parse_json("parameters")))
+    violations = F.when(value.isNotNull(), schema_violations(value, F.col("schema")))
     arguments = F.coalesce(value, F.col("arguments").cast("variant"))
     return calls.select(
         "conversation",

@@ -1,7 +1,7 @@
 """Checking JSON values against JSON Schemas, both held in variant columns, with built-in functions only.
 
-Understood at any depth: type, enum, minimum, maximum, minLength, maxLength, required, properties,
-additionalProperties and items. Other keywords are ignored.
+Understood at any depth: type, const, enum, minimum, maximum, exclusiveMinimum, exclusiveMaximum, minLength,
+maxLength, minItems, maxItems, required, properties, additionalProperties and items. Other keywords are ignored.
 """
 
 from pyspark.sql import Column
@@ -20,20 +20,30 @@ def _keyword(node: Column, name: str, kind: str) -> Column:
     return F.try_variant_get(node["schema"], f"$.{name}", kind)
 
 
+def _bound(node: Column, name: str) -> Column:
+    """A keyword's value if it is a number. Older schemas have flags there, which a cast would read as 0 or 1."""
+    return F.to_json(_keyword(node, name, "variant")).try_cast("double")
+
+
 def _own_violations(node: Column, text: Column) -> Column:
     """What is wrong with a value itself, whose JSON is `text`, leaving its members aside."""
     value = node["value"]
     kind = F.coalesce(map_value(text.substr(1, 1), _TYPES), F.lit("number"))
     number = F.when(kind == "number", value.try_cast("double"))
     length = F.when(kind == "string", F.length(value.try_cast("string")))
+    n_items = F.when(kind == "array", F.array_size(value.try_cast("array<variant>")))
     allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
     is_whole = F.array_contains(allowed, "integer") & (number % 1).eqNullSafe(0)
+    too_low = (number < _bound(node, "minimum")) | (number <= _bound(node, "exclusiveMinimum"))
+    too_high = (number > _bound(node, "maximum")) | (number >= _bound(node, "exclusiveMaximum"))
     broken = {
         "unexpected": F.to_json(node["schema"]) == "false",
         "wrong_type": ~(F.array_contains(allowed, kind) | is_whole),
+        "wrong_constant": F.to_json(_keyword(node, "const", "variant")) != text,
         "not_in_enum": ~F.exists(_keyword(node, "enum", "array<variant>"), lambda choice: F.to_json(choice) == text),
-        "out_of_range": ~number.between(_keyword(node, "minimum", "double"), _keyword(node, "maximum", "double")),
-        "wrong_length": ~length.between(_keyword(node, "minLength", "long"), _keyword(node, "maxLength", "long")),
+        "out_of_range": too_low | too_high,
+        "wrong_length": ~length.between(_bound(node, "minLength"), _bound(node, "maxLength")),
+        "wrong_size": ~n_items.between(_bound(node, "minItems"), _bound(node, "maxItems")),
     }
     found = F.array(*[F.when(fails, F.concat(F.lit(f"{name} "), node["path"])) for name, fails in broken.items()])
     absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(value.try_cast(_OBJECT)))
