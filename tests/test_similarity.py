@@ -126,6 +126,24 @@ def test_greatest_products_among_many_candidates_of_which_a_third_are_copies(spa
     assert_same_rows(found, best_matches(scores, 5))
 
 
+@pytest.mark.parametrize("tile_rows, most_visits", [(None, 50), (20_000, 55)])
+def test_greatest_products_send_a_query_to_few_tiles(spark, monkeypatch, tile_rows, most_visits):
+    queries, candidates = _random_vectors(50, 10, seed=10), _random_vectors(50_000, 10, seed=11)
+    order = np.argsort(-np.array(list(queries.values())) @ np.array(list(candidates.values())).T)
+    excluded = [(query, match) for query in queries for match in order[query, :3].tolist()]
+    visits, match_in_cells = [], neighbours.match_in_cells
+
+    def counted(asking, *others):
+        visits.append(asking.count())
+        return match_in_cells(asking, *others)
+
+    monkeypatch.setattr(neighbours, "match_in_cells", counted)
+    skipped = spark.createDataFrame(excluded, "id bigint, match bigint")
+    found = neighbours.greatest_products(_frame(spark, queries), _frame(spark, candidates), 5, skipped, tile_rows)
+    assert [row.match for row in sorted(found.collect())] == order[:, 3:8].ravel().tolist()
+    assert sum(visits) <= most_visits
+
+
 def test_heaviest_terms_finish_what_the_passes_cannot_reach(spark):
     chance = np.random.default_rng(7)
     documents = {key: list(map(str, chance.integers(40, size=3))) for key in range(90)}
